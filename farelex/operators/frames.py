@@ -1,4 +1,4 @@
-"""Small ways to combine DataFrames."""
+"""Small helpers for combining DataFrames and constants."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,3 +29,8 @@ def with_overall(
     if not within:
         return rows.withColumn(name, overall(rows, aggregate))
     return rows.join(F.broadcast(rows.groupBy(*within).agg(aggregate.alias(name))), list(within))
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of whole numbers, built in one call however many there are."""
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")

@@ -1,6 +1,6 @@
 """Ranks and top-k lists that never sort a whole group in one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, groupby
 from numbers import Integral
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farelex.operators.checkpoints import checkpoint
+from farelex.operators.frames import long_array
 
 Order = Sequence[Column | str]
 
@@ -90,16 +91,12 @@ def _rank(runs: list[Row], within: Sequence[str]) -> Column:
     if not within:
         return position + 1
     groups = groupby(zip(runs, starts), key=lambda pair: [pair[0][name] for name in within])
-    group_starts = _long_array(next(members)[1] for _, members in groups)
+    group_starts = long_array(next(members)[1] for _, members in groups)
     return position - F.array_max(F.filter(group_starts, lambda start: start <= position)) + 1
 
 
 def _per_part(runs: list[Row], values: Sequence[int]) -> Column:
     """For each row, the value given for the runs of its partition."""
     by_part = {run["_part"]: value for run, value in zip(runs, values)}
-    dense = _long_array(by_part.get(part, 0) for part in range(max(by_part, default=0) + 1))
+    dense = long_array(by_part.get(part, 0) for part in range(max(by_part, default=0) + 1))
     return F.get(dense, "_part")
-
-
-def _long_array(values: Iterable[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
