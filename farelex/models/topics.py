@@ -16,7 +16,7 @@ VOCABULARY_SIZE = 1 << 18
 FEWEST_PASSAGES = 2
 COMMON_SHARE = 0.3
 
-BATCH_PASSAGES = 1_000
+BATCH_PASSAGES = 400
 
 _SCHEMA = "work_id long, topic int, share double, leading_words string"
 
@@ -24,9 +24,9 @@ _SCHEMA = "work_id long, topic int, share double, leading_words string"
 def work_topics(
     lines: DataFrame,
     lemmatizer: Lemmatizer,
-    topics: int = 10,
+    topics: int = 12,
     leading_words: int = 10,
-    iterations: int = 20,
+    iterations: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """The ``share`` of each ``topic`` in each work, with the topic's ``leading_words``.
@@ -54,8 +54,8 @@ def work_topics(
         maxIter=iterations,
         subsamplingRate=min(1.0, max(BATCH_PASSAGES / count, 1 / iterations)),
         learningOffset=0.01,
-        docConcentration=[1.0],
-        topicConcentration=0.1,
+        docConcentration=[3.0],
+        topicConcentration=0.2,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(bags)

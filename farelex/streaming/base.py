@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelex.sources.store import TableStore
 
+PROGRESS_FOLDER = "_progress"
+
 # Spark keeps a stream's id, which lasts as long as its saved progress, in this thread property.
 _STREAM_ID = "sql.streaming.queryId"
 
@@ -35,7 +37,7 @@ class StreamJob(ABC):
         """The stream with its sink."""
 
     def _resuming(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.path}/_progress")
+        return self._writer(stream).option("checkpointLocation", f"{self.path}/{PROGRESS_FOLDER}")
 
 
 class FoldingJob(StreamJob):

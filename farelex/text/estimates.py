@@ -41,10 +41,11 @@ def frequent_words(
             F.count("*").alias("total"),
         )
     )
-    merged = groups.agg(
+    # Combining no sketches is an error, which a constant key spares empty partitions and texts.
+    merged = groups.groupBy(F.col("total") > 0).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total")
     )
-    leaders = merged.where(F.col("total") > 0).selectExpr(
+    leaders = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most_words})) AS (word, estimated_count)", "total"
     )
     return leaders.where(
