@@ -207,7 +207,7 @@ def _deliver(name: str, rows: DataFrame, store: str | None, shown: int) -> None:
 
 def _deliver_reports(reports: trip_reports.Reports, args: Arguments) -> None:
     if args.store:
-        trip_reports.save_reports(reports, TableStore(build_session(), args.store))
+        reports.save(TableStore(build_session(), args.store))
         return
     for (scenario, name), report in reports.items():
         _deliver(f"{name} ({scenario})", report, None, args.rows)

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 Number = int | float | str | Decimal | Fraction
 
+FINEST_FRACTION = 1_000_000
+
 
 def exact(number: Number) -> Fraction:
     """The value that a parameter spells out: ``0.02`` is exactly one fiftieth."""
-    return Fraction(str(number))
+    value = Fraction(str(number))
+    if value.denominator > FINEST_FRACTION:
+        raise ValueError(f"{number} has too many decimal places for exact 64-bit arithmetic")
+    return value
 
 
 def hundredths(reading: str) -> Column:

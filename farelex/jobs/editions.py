@@ -14,12 +14,12 @@ from farelex.operators.checkpoints import checkpoint
 from farelex.operators.lookup import Lookup
 from farelex.sources.store import Table, TableStore
 from farelex.sources.text_files import distinct_uploads, split_lines
-from farelex.sources.upserts import add_totals
+from farelex.sources.upserts import add_totals, merge
 from farelex.text.lexicon import Lemmatizer
 from farelex.text.works import work_word_counts
 
 CORPUS = Table("corpus", bucket_by=("work_id",))
-WORK_WORDS = Table("work_words", bucket_by=("work_id",))
+EDITION_WORDS = Table("edition_words", bucket_by=("work_id",))
 WORD_COUNTS = Table("word_counts", bucket_by=("word",))
 
 
@@ -45,27 +45,23 @@ class EditionTable(ABC):
         if not buckets:
             return
         texts = distinct_uploads(uploads).join(newer.table, "upload_id", "left_semi")
-        editions = newer.table
-        if self.store.has(self.editions):
-            editions = _latest(self.store.read(self.editions, buckets).unionByName(editions))
+        editions = newer.table.drop("replaced_id")
         with self.store.update():
             self._replace_works(newer, buckets, split_lines(texts.drop("uploaded_at")))
-            self.store.replace(self.editions, editions, buckets)
+            merge(self.store, self.editions, editions, _latest, buckets)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.store.read(self.table)
 
     def _newer_editions(self, uploads: DataFrame) -> DataFrame:
-        """Found from ids and times alone, without reading any text."""
-        offered = _latest(uploads).alias("offered")
+        """Each with the ``replaced_id`` of the upload before it. No text is read to find them."""
+        offered = _latest(uploads)
         if not self.store.has(self.editions):
-            return offered
-        outdated = F.expr(
-            "offered.work_id = saved.work_id AND "
-            "(offered.uploaded_at, offered.upload_id) <= (saved.uploaded_at, saved.upload_id)"
-        )
-        return offered.join(self.store.read(self.editions).alias("saved"), outdated, "left_anti")
+            return offered.withColumn("replaced_id", F.lit(None).cast("long"))
+        saved = self.store.read(self.editions).toDF("work_id", "replaced_at", "replaced_id")
+        is_newer = "replaced_id IS NULL OR (uploaded_at, upload_id) > (replaced_at, replaced_id)"
+        return offered.join(saved, "work_id", "left").where(is_newer).drop("replaced_at")
 
     @abstractmethod
     def _save_original(self, lines: DataFrame) -> None:
@@ -82,18 +78,18 @@ class SavedCorpus(EditionTable):
     table = CORPUS
 
     def _save_original(self, lines: DataFrame) -> None:
-        self.store.replace(CORPUS, lines.withColumn("upload_id", F.lit(None).cast("long")))
+        self.store.replace(CORPUS, _as_original(lines))
 
     def _replace_works(self, works: Lookup, buckets: list[int], lines: DataFrame) -> None:
-        unchanged = works.attach(self.store.read(CORPUS, buckets), "left_anti")
-        self.store.replace(CORPUS, unchanged.unionByName(lines), buckets)
+        self.store.retain(CORPUS, buckets, lambda saved: works.attach(saved, "left_anti"))
+        self.store.append(CORPUS, lines.select(*self.read().columns))
 
 
 class SavedWordCounts(EditionTable):
     """Each word's ``count`` and its number of ``works``.
 
-    The counts of each work are saved too. A new edition takes its work's old counts off the totals
-    and adds its own, so no other text is read again.
+    The counts of every edition are appended to a second table. A new edition takes the counts of
+    the one it replaces off the totals and adds its own, so no other text is read again.
     """
 
     table = WORD_COUNTS
@@ -103,15 +99,20 @@ class SavedWordCounts(EditionTable):
         self.lemmatizer = lemmatizer
 
     def _save_original(self, lines: DataFrame) -> None:
-        self.store.replace(WORK_WORDS, work_word_counts(lines, self.lemmatizer))
-        self.store.replace(WORD_COUNTS, _word_totals(_signed(self.store.read(WORK_WORDS), 1)))
+        self.store.replace(EDITION_WORDS, _as_original(work_word_counts(lines, self.lemmatizer)))
+        self.store.replace(WORD_COUNTS, _word_totals(_signed(self.store.read(EDITION_WORDS), 1)))
 
     def _replace_works(self, works: Lookup, buckets: list[int], lines: DataFrame) -> None:
-        saved = self.store.read(WORK_WORDS, buckets)
-        fresh = checkpoint(work_word_counts(lines, self.lemmatizer))
-        changes = _signed(fresh, 1).unionByName(_signed(works.attach(saved, "left_semi"), -1))
-        add_totals(self.store, WORD_COUNTS, _word_totals(changes), ["word"], F.col("count") > 0)
-        self.store.replace(WORK_WORDS, works.attach(saved, "left_anti").unionByName(fresh), buckets)
+        saved = self.store.read(EDITION_WORDS, buckets).withColumnRenamed("upload_id", "saved_id")
+        replaced = works.attach(saved).where(F.equal_null("saved_id", "replaced_id"))
+        fresh = checkpoint(work_word_counts(lines, self.lemmatizer, "upload_id"))
+        changes = _word_totals(_signed(fresh, 1).unionByName(_signed(replaced, -1)))
+        add_totals(self.store, WORD_COUNTS, changes, ["word"], keep=F.col("count") > 0)
+        self.store.append(EDITION_WORDS, fresh)
+
+
+def _as_original(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("upload_id", F.lit(None).cast("long"))
 
 
 def _latest(editions: DataFrame) -> DataFrame:

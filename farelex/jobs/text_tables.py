@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelex.sources.store import BUCKET, Table, TableStore
+from farelex.sources.store import Table, TableStore
 from farelex.text.frequency import tagged_tokens
 from farelex.text.lexicon import Lemmatizer, WordLists, lemma_forms
 from farelex.text.works import join_pages, posting_pages
@@ -26,16 +26,14 @@ def publish_tagged_tokens(lines: DataFrame, lemmatizer: Lemmatizer, store: Table
 def publish_word_index(lines: DataFrame, lemmatizer: Lemmatizer, store: TableStore) -> DataFrame:
     """Replace the concordance, with the lines of each word in each work, and return its rows.
 
-    One range shuffle both joins the pages of an entry and lays the entries out by word. A frequent
-    word is split by work over as many files as it needs.
+    Entries are saved in pages of bounded size, so that even the commonest word of the longest work
+    never makes one huge row in the table.
     """
-    layout = [BUCKET, "word", "work_id"]
-    pages = posting_pages(lines, lemmatizer).withColumn(BUCKET, store.bucket(WORD_INDEX))
-    entries = join_pages(pages.repartitionByRange(*layout)).sortWithinPartitions(*layout)
-    return store.publish(WORD_INDEX, entries)
+    return join_pages(store.publish(WORD_INDEX, posting_pages(lines, lemmatizer)))
 
 
 def look_up_word(store: TableStore, word: str) -> DataFrame:
     """The concordance entries of one lemma, read from its own bucket only."""
     wanted = store.spark.range(1).select(F.lit(word).alias("word"))
-    return store.read(WORD_INDEX, store.buckets_of(WORD_INDEX, wanted)).where(F.col("word") == word)
+    pages = store.read(WORD_INDEX, store.buckets_of(WORD_INDEX, wanted))
+    return join_pages(pages.where(F.col("word") == word))

@@ -1,6 +1,8 @@
 """The vendor report jobs: five reports, each without and with the card surcharge."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from farelex.functions.amounts import Number
 from farelex.functions.trips import SURCHARGE_RATE
 from farelex.operators.checkpoints import checkpoint
+from farelex.operators.concurrency import side_by_side
 from farelex.operators.frames import union_all
 from farelex.sources.store import Table, TableStore
 from farelex.sources.trip_files import load_monthly_trips
@@ -27,7 +30,41 @@ REPORT_FIGURES = {
     "vendor_ranking_month": "average_gains",
 }
 
-Reports = dict[tuple[str, str], DataFrame]
+SCENARIOS = (BASE, SURCHARGED)
+
+
+class Reports(Mapping[tuple[str, str], DataFrame]):
+    """The ten reports by ``(scenario, report)``, each complete and in its own order."""
+
+    def __init__(self, by_name: Mapping[str, DataFrame]):
+        self.by_name = by_name
+
+    def __getitem__(self, key: tuple[str, str]) -> DataFrame:
+        scenario, name = key
+        if scenario not in SCENARIOS:
+            raise KeyError(scenario)
+        return self.by_name[name].where(F.col("scenario") == scenario).drop("scenario")
+
+    def __iter__(self) -> Iterator[tuple[str, str]]:
+        return product(SCENARIOS, self.by_name)
+
+    def __len__(self) -> int:
+        return len(SCENARIOS) * len(self.by_name)
+
+    def stacked(self) -> DataFrame:
+        """One long table of scenario, report, vendor, month, ``value`` and ``rank``."""
+        rows = union_all(
+            report.selectExpr("*", f"'{name}' AS report", f"double({REPORT_FIGURES[name]}) AS value")
+            for name, report in self.by_name.items()
+        )
+        month = "month_label" if "month_label" in rows.columns else "file_month"
+        return rows.select("scenario", "report", "vendor_id", month, "value", "rank")
+
+    def save(self, store: TableStore) -> None:
+        """Publish all reports together, as tables named ``SCENARIO_REPORT``."""
+        with store.update():
+            for (scenario, name), report in self.items():
+                store.replace(Table(f"{scenario}_{name}"), report)
 
 
 def yearly_reports(
@@ -43,55 +80,29 @@ def quick_look_reports(
     spark: SparkSession, paths: Mapping[str, str], rate: Number = SURCHARGE_RATE
 ) -> Reports:
     """Report on a few trip files as they are, uncleaned, with their labels in ``month_label``."""
-    reports = vendor_reports(load_monthly_trips(spark, paths), rate)
-    return {
-        key: report.withColumnRenamed("file_month", "month_label")
-        for key, report in reports.items()
-    }
+    reports = vendor_reports(load_monthly_trips(spark, paths), rate).by_name
+    return Reports(
+        {name: rows.withColumnRenamed("file_month", "month_label") for name, rows in reports.items()}
+    )
 
 
 def vendor_reports(trips: DataFrame, rate: Number = SURCHARGE_RATE) -> Reports:
-    """The ten reports by ``(scenario, report)``, each complete and in its own order.
+    """All reports from one scan of the trips.
 
-    The trips are scanned once. Both scenarios then run side by side on the vendor-month totals,
-    and each finds its own above-average cohort.
+    Both scenarios run together on the vendor-month totals, and each finds its own cohort.
     """
     by = ["scenario"]
     totals = checkpoint(surcharge_totals(trips, rate))
-    canceled = checkpoint(canceled_trips_per_month(totals, by))
-    rankings = vendor_rankings(totals, by)
-    reports = {
-        "earnings_per_month": earnings_per_month(totals, by),
-        "canceled_trips_per_month": canceled,
-        "average_canceled_trips": average_canceled_trips(canceled, by),
-        "vendor_ranking_year": rankings.where(F.isnull("file_month")).drop("file_month"),
-        "vendor_ranking_month": rankings.where(F.isnotnull("file_month")),
-    }
-    scenarios = {scenario: F.col("scenario") == scenario for scenario in (BASE, SURCHARGED)}
-    return {
-        (scenario, name): report.where(in_scenario).drop("scenario")
-        for scenario, in_scenario in scenarios.items()
-        for name, report in reports.items()
-    }
-
-
-def stack_reports(reports: Reports) -> DataFrame:
-    """All reports in one long table: scenario, report, vendor, month, ``value`` and ``rank``."""
-    stacked = union_all(
-        report.selectExpr(
-            f"'{scenario}' AS scenario",
-            f"'{name}' AS report",
-            f"double({REPORT_FIGURES[name]}) AS value",
-            "*",
-        )
-        for (scenario, name), report in reports.items()
+    canceled, rankings = side_by_side(
+        trips.sparkSession,
+        [partial(canceled_trips_per_month, totals, by), partial(vendor_rankings, totals, by)],
+    )
+    return Reports(
+        {
+            "earnings_per_month": earnings_per_month(totals, by),
+            "canceled_trips_per_month": canceled,
+            "average_canceled_trips": average_canceled_trips(canceled, by),
+            "vendor_ranking_year": rankings.where(F.isnull("file_month")).drop("file_month"),
+            "vendor_ranking_month": rankings.where(F.isnotnull("file_month")),
+        }
     )
-    month = "month_label" if "month_label" in stacked.columns else "file_month"
-    return stacked.select("scenario", "report", "vendor_id", month, "value", "rank")
-
-
-def save_reports(reports: Reports, store: TableStore) -> None:
-    """Publish all reports together, as tables named ``SCENARIO_REPORT``."""
-    with store.update():
-        for (scenario, name), report in reports.items():
-            store.replace(Table(f"{scenario}_{name}"), report)

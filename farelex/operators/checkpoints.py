@@ -40,10 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_as_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into a Parquet table, so that the optimizer learns their true size.
+    """Compute ``rows`` now into a Parquet table: slower to write, but faster to read many times.
 
-    A plain checkpoint inherits the size estimate of its plan. In a loop of self-joins that
-    estimate is multiplied by itself in every pass, until planning takes longer than the work.
+    The optimizer also learns the table's true size, whereas a plain checkpoint inherits the
+    estimate of its plan. In a loop of self-joins that estimate is multiplied by itself in every
+    pass, until planning takes longer than the work.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")

@@ -12,7 +12,9 @@ from farelex.operators.frames import long_array
 
 Order = Sequence[Column | str]
 
+# Longer lists than these are not left to Spark's own top-k operators.
 LARGEST_LIMIT = 100_000
+LARGEST_GROUP_LIMIT = 1_000
 
 
 def require_count(name: str, value: object) -> int:
@@ -34,13 +36,17 @@ def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
 def top_per_group(rows: DataFrame, k: int, order: Order, within: Sequence[str]) -> DataFrame:
     """The first ``k`` rows by ``order`` of each group, numbered in ``rank``.
 
-    Every task cuts its share of a group to ``k`` rows before the shuffle, so a large group costs
-    no more than a small one. Spark does so up to ``spark.sql.optimizer.windowGroupLimitThreshold``
-    rows, 1,000 by default; raise that setting for longer lists.
+    Every partition's share of a group is cut to ``k`` rows before the group is brought together,
+    so a large group costs no more than a small one. For short lists Spark does that by itself.
     """
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    best = rows.withColumn("rank", place).where(F.col("rank") <= require_count("k", k))
-    return best.withColumn("rank", F.col("rank").cast("long"))
+
+    def cut(candidates: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("rank", place).where(F.col("rank") <= k)
+
+    if require_count("k", k) > LARGEST_GROUP_LIMIT:
+        rows = cut(rows.withColumn("_part", F.spark_partition_id()), *within, "_part").drop("_part")
+    return cut(rows, *within).withColumn("rank", F.col("rank").cast("long"))
 
 
 def ranked(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
@@ -88,11 +94,12 @@ def _rank(runs: list[Row], within: Sequence[str]) -> Column:
     starts = list(accumulate((run["_size"] for run in runs), initial=0))
     shifts = [start - run["_first_id"] for run, start in zip(runs, starts)]
     position = F.col("_id") + _per_part(runs, shifts)
-    if not within:
+    if not within or not runs:
         return position + 1
     groups = groupby(zip(runs, starts), key=lambda pair: [pair[0][name] for name in within])
-    group_starts = long_array(next(members)[1] for _, members in groups)
-    return position - F.array_max(F.filter(group_starts, lambda start: start <= position)) + 1
+    heads = [next(members) for _, members in groups]
+    cases = " ".join(f"WHEN _id >= {run['_first_id']} THEN {start}" for run, start in heads[::-1])
+    return position - F.expr(f"CASE {cases} END") + 1
 
 
 def _per_part(runs: list[Row], values: Sequence[int]) -> Column:

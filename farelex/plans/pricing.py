@@ -73,8 +73,7 @@ SURCHARGED_RANKING_MONTH_SQL = VENDOR_RANKING_MONTH_OF.format(trips=SURCHARGED_T
 
 def all_vendor_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vendor reports without and with the surcharge, from one scan of the trip table."""
-    reports = trip_reports.vendor_reports(inputs.cleaned_trips(spark, data_dir))
-    return trip_reports.stack_reports(reports)
+    return trip_reports.vendor_reports(inputs.cleaned_trips(spark, data_dir)).stacked()
 
 
 FIVE_REPORTS_OF = f"""

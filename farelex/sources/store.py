@@ -13,7 +13,7 @@ Nothing is ever deleted. A store has one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -93,13 +93,9 @@ class TableStore:
             rows = self.spark.range(0).select(*nulls).limit(0)
         return rows.drop(BUCKET) if table.bucket_by else rows
 
-    def bucket(self, table: Table) -> Column:
-        """The hash bucket of a row."""
-        return F.pmod(F.xxhash64(*table.bucket_by), F.lit(self._state["buckets"])).cast("int")
-
     def buckets_of(self, table: Table, rows: DataFrame) -> list[int]:
         """The buckets in which the keys of ``rows`` fall; at most the store's number of them."""
-        return [row[0] for row in rows.select(self.bucket(table)).distinct().collect()]
+        return [row[0] for row in rows.select(self._bucket(table)).distinct().collect()]
 
     @contextmanager
     def update(self) -> Iterator[None]:
@@ -119,25 +115,24 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given parts, inside ``update``."""
-        if not self._updating:
-            raise RuntimeError("Tables change only inside `with store.update():`")
-        kept: dict[str, list[str]] = {}
-        if parts is not None and self.has(table):
-            replaced = set(map(str, parts))
-            saved = self._state["tables"][table.name]["parts"]
-            kept = {part: folders for part, folders in saved.items() if part not in replaced}
-        if table.bucket_by and BUCKET not in rows.columns:
+        if table.bucket_by:
             # Rebalancing gives few files per bucket, yet splits a hot bucket over many tasks.
-            rows = rows.withColumn(BUCKET, self.bucket(table)).hint("rebalance", BUCKET)
-        schema = _widened(self._schema(table), rows.schema) if kept else rows.schema
-        for part, folder in self._write(table, rows).items():
-            kept[part] = [*kept.get(part, []), folder]
-        self._state["tables"][table.name] = {"schema": schema.jsonValue(), "parts": kept}
+            rows = rows.withColumn(BUCKET, self._bucket(table)).hint("rebalance", BUCKET)
+        self._save(table, rows, parts)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to the table, inside ``update``."""
         self.replace(table, rows, parts=())
 
+    def retain(
+        self, table: Table, parts: Collection[int], keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Reduce some parts to the rows that ``keep`` returns, unshuffled, inside ``update``."""
+        rows = keep(self.read(table, parts))
+        if table.bucket_by:
+            rows = rows.withColumn(BUCKET, self._bucket(table))
+        self._save(table, rows, parts)
+
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table in an update of its own, and return the saved rows."""
         with self.update():
@@ -155,6 +150,22 @@ class TableStore:
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._state["tables"][table.name]["schema"])
 
+    def _bucket(self, table: Table) -> Column:
+        return F.pmod(F.xxhash64(*table.bucket_by), F.lit(self._state["buckets"])).cast("int")
+
+    def _save(self, table: Table, rows: DataFrame, parts: Collection[int] | None) -> None:
+        if not self._updating:
+            raise RuntimeError("Tables change only inside `with store.update():`")
+        kept: dict[str, list[str]] = {}
+        if parts is not None and self.has(table):
+            replaced = set(map(str, parts))
+            saved = self._state["tables"][table.name]["parts"]
+            kept = {part: folders for part, folders in saved.items() if part not in replaced}
+        schema = _widened(self._schema(table), rows.schema) if kept else rows.schema
+        for part, folder in self._write(table, rows).items():
+            kept[part] = [*kept.get(part, []), folder]
+        self._state["tables"][table.name] = {"schema": schema.jsonValue(), "parts": kept}
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the subfolder of each part."""
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"

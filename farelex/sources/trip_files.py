@@ -1,8 +1,8 @@
 """Monthly trip files, whose column names, order and types drift from one file to the next."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.errors import AnalysisException
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
+from farelex.operators.concurrency import side_by_side
 from farelex.operators.frames import union_all
 from farelex.sources.tables import REPORT_COLUMNS, TRIP_TYPES
 
@@ -89,14 +90,16 @@ def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
     return conform_trips(raw, f"The trip file {path}")
 
 
-def load_monthly_trips(spark: SparkSession, paths: Mapping[int | str, str]) -> DataFrame:
-    """One table from a mapping of month numbers, or of month labels, to trip files.
+def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
+    """Read each file by itself, because one read of all files cannot reconcile their types."""
+    return side_by_side(spark, (partial(read_trip_file, spark, path) for path in paths))
+
 
-    Each file is read by itself, because a single read of all files cannot reconcile their types.
-    """
+def load_monthly_trips(spark: SparkSession, paths: Mapping[int | str, str]) -> DataFrame:
+    """One table from a mapping of month numbers, or of month labels, to trip files."""
     if len({type(tag) for tag in paths}) != 1:
         raise ValueError("Give at least one file, and tag all files by number or all by label")
-    months = (tag_month(read_trip_file(spark, path), tag) for tag, path in paths.items())
+    months = map(tag_month, read_trip_files(spark, paths.values()), paths)
     return in_standard_order(union_all(months))
 
 
@@ -141,13 +144,13 @@ class Delivery:
     @classmethod
     def of_files(cls, spark: SparkSession, paths: Mapping[tuple[int, int], str]) -> "Delivery":
         """Offer files by ``(month, issue_no)``. A file is opened only if it is loaded."""
+        if not paths:
+            raise ValueError("Give at least one file")
 
         def load(issues: Issues) -> DataFrame:
-            files = (
-                tag_issue(tag_month(read_trip_file(spark, paths[month, issue]), month), issue)
-                for month, issue in issues.items()
-            )
-            return in_standard_order(union_all(files))
+            files = read_trip_files(spark, (paths[key] for key in issues.items()))
+            months = map(tag_month, files, issues)
+            return in_standard_order(union_all(map(tag_issue, months, issues.values())))
 
         return cls(dict(sorted(paths)), load)
 

@@ -1,6 +1,5 @@
 """The batch jobs over trip files, including reruns and stops."""
 
-from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -60,7 +59,7 @@ def test_the_yearly_job_delivers_ten_reports_in_their_order(spark, month_files,
     assert rows(reports["base", "average_canceled_trips"]) == [(1, 1.5)]
     assert rows(reports["surcharged", "canceled_trips_per_month"]) == [(2, 2, 1)]
 
-    trip_reports.save_reports(reports, store)
+    reports.save(store)
     assert len(reports) == 10
     for (scenario, name), report in reports.items():
         assert bag(store.read(Table(f"{scenario}_{name}"))) == bag(report)
