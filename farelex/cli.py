@@ -18,8 +18,9 @@ from farelex.session import build_session
 from farelex.sources.store import Table, TableStore
 from farelex.sources.tables import SCHEMAS, stream_table
 from farelex.sources.trip_files import Delivery
+from farelex.sources.word_lists import WordLists
+from farelex.sources.wordnet import read_wordnet
 from farelex.streaming import text, trips
-from farelex.text.lexicon import WordLists
 
 Arguments = argparse.Namespace
 
@@ -55,6 +56,11 @@ def top_words(args: Arguments) -> None:
     _deliver("top_tagged_words" if args.tagged else "top_words", words, args.store, args.n)
 
 
+def import_wordnet(args: Arguments) -> None:
+    """Turn a WordNet database and a stop list into the word lists for English."""
+    read_wordnet(build_session(), args.database, args.stop_list).write(args.data_dir)
+
+
 def apply_files(args: Arguments) -> None:
     """Bring the saved trips and vendor-month totals up to date with monthly files."""
     spark = build_session()
@@ -158,6 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("-n", type=int, default=100, help="how many words to list")
     options.add_argument("--tagged", action="store_true", help="count each category apart")
 
+    options = command(import_wordnet)
+    options.add_argument("database", help="the folder with index.noun, noun.exc and so on")
+    options.add_argument("stop_list", help="a text file with one stop word per line")
+    options.add_argument("data_dir", help="the folder to write the word lists into")
+
     options = command(apply_files)
     options.add_argument("store")
     options.add_argument("files", nargs="+", type=issued_path, metavar="MONTH:ISSUE=PATH")
@@ -197,9 +208,11 @@ def _without_repeats(pairs: list[tuple]) -> dict:
     return paths
 
 
-def _deliver(name: str, rows: DataFrame, store: str | None, shown: int) -> None:
-    if store:
-        TableStore(rows.sparkSession, store).publish(Table(name), rows)
+def _deliver(name: str, rows: DataFrame, store_path: str | None, shown: int) -> None:
+    if store_path:
+        store = TableStore(rows.sparkSession, store_path)
+        store.publish(Table(name), rows)
+        print(f"Saved {name} in", *store.paths(Table(name)))
     else:
         print(name)
         rows.show(shown, truncate=False)

@@ -16,6 +16,7 @@ SURCHARGE_RATE = "0.02"
 # Beyond these readings a trip is taken to be a meter fault by the estimates and models.
 PLAUSIBLE_MILES = 100
 PLAUSIBLE_AMOUNT = 1000
+PLAUSIBLE_MINUTES = 180
 
 
 def cents() -> Column:
@@ -28,6 +29,11 @@ def centimiles() -> Column:
     return hundredths("trip_distance")
 
 
+def metered_seconds() -> Column:
+    """The whole seconds from pickup to drop-off by the meter's clock, which knows no time zone."""
+    return (F.col("dropoff_ts") - F.col("pickup_ts")).cast("long")
+
+
 def surcharged_cents(rate: Number = SURCHARGE_RATE, payment_type: int = CARD) -> Column:
     """The charge in cents once trips of one payment type pay ``rate`` on top."""
     factor = 1 + exact(rate)
@@ -57,6 +63,11 @@ def has_plausible_amount() -> Column:
     return (amount > 0) & (amount <= PLAUSIBLE_AMOUNT)
 
 
+def has_plausible_duration() -> Column:
+    """The meter ran, and was not left on."""
+    return metered_seconds().between(1, PLAUSIBLE_MINUTES * 60)
+
+
 def has_route() -> Column:
     """Both zones of the trip are known."""
     return F.isnotnull("pu_location_id") & F.isnotnull("do_location_id")

@@ -54,8 +54,8 @@ class Reports(Mapping[tuple[str, str], DataFrame]):
     def stacked(self) -> DataFrame:
         """One long table of scenario, report, vendor, month, ``value`` and ``rank``."""
         rows = union_all(
-            report.selectExpr("*", f"'{name}' AS report", f"double({REPORT_FIGURES[name]}) AS value")
-            for name, report in self.by_name.items()
+            self.by_name[name].selectExpr("*", f"'{name}' AS report", f"double({figure}) AS value")
+            for name, figure in REPORT_FIGURES.items()
         )
         month = "month_label" if "month_label" in rows.columns else "file_month"
         return rows.select("scenario", "report", "vendor_id", month, "value", "rank")
@@ -81,9 +81,8 @@ def quick_look_reports(
 ) -> Reports:
     """Report on a few trip files as they are, uncleaned, with their labels in ``month_label``."""
     reports = vendor_reports(load_monthly_trips(spark, paths), rate).by_name
-    return Reports(
-        {name: rows.withColumnRenamed("file_month", "month_label") for name, rows in reports.items()}
-    )
+    as_label = {"file_month": "month_label"}
+    return Reports({name: rows.withColumnsRenamed(as_label) for name, rows in reports.items()})
 
 
 def vendor_reports(trips: DataFrame, rate: Number = SURCHARGE_RATE) -> Reports:

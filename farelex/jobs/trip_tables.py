@@ -61,7 +61,8 @@ def upsert_month_totals(delivery: Delivery, store: TableStore) -> Issues:
 def _issue_totals(raw_trips: DataFrame) -> DataFrame:
     keys = [*VENDOR_MONTH, "issue_no"]
     totals = trip_totals(clean_trips(raw_trips), keys)
-    return totals.select(*keys, "trips", *earnings_columns(), "canceled_trips").drop("average_gains")
+    gains, distance, _ = earnings_columns()
+    return totals.select(*keys, "trips", gains, distance, "canceled_trips")
 
 
 def _apply_newer_issues(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelex.operators.ranking import require_count
 from farelex.sources.text_files import read_lines
+from farelex.sources.word_lists import WordLists
 from farelex.text.frequency import top_tagged_words, top_words
-from farelex.text.lexicon import Lemmatizer, WordLists
+from farelex.text.lexicon import Lemmatizer
 
 
 def top_words_in_files(spark: SparkSession, text_path: str, lists: WordLists, n: int) -> DataFrame:

@@ -7,14 +7,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelex.functions.trips import CARD, has_plausible_amount, has_plausible_distance
+from farelex.functions.trips import (
+    CARD,
+    has_plausible_amount,
+    has_plausible_distance,
+    has_plausible_duration,
+    metered_seconds,
+)
 from farelex.models.fitting import LAST_TRAINING_MONTH, Correction, in_training_months
 from farelex.operators.checkpoints import checkpoint
 from farelex.sources.trip_files import report_columns
 
-# A meter that ran for longer than this was left on, and says nothing about the trip.
-PLAUSIBLE_MINUTES = 180
-
 # A vendor's own price level is trusted by half once it has charged this much.
 VENDOR_PRIOR_AMOUNT = 50.0
 
@@ -97,11 +100,10 @@ def predict_trip_amounts(
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
-    minutes = F.ceil((F.col("dropoff_ts") - F.col("pickup_ts")).cast("long") / 60)
     return trips.withColumns(
         {
             "miles": F.rint(F.col("trip_distance") * 10) / 10,
-            "minutes": F.when(minutes.between(1, PLAUSIBLE_MINUTES), minutes),
+            "minutes": F.when(has_plausible_duration(), F.ceil(metered_seconds() / 60)),
             "by_card": F.equal_null("payment_type", F.lit(CARD)),
         }
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from farelex.operators.frames import union_all
 from farelex.operators.lookup import Lookup
 from farelex.operators.ranking import ranked
+from farelex.sources.word_lists import WordLists
 from farelex.text.frequency import vocabulary
-from farelex.text.lexicon import PARTS_OF_SPEECH, Lemmatizer, WordLists
+from farelex.text.lexicon import PARTS_OF_SPEECH, Lemmatizer
 
 LONGEST_ENDING = 5
 TEST_EVERY = 5

@@ -48,7 +48,7 @@ def work_topics(
     if not vocabulary:
         return lines.sparkSession.createDataFrame([], _SCHEMA)
     bags = counter.transform(texts)
-    # Online learning (Hoffman et al., 2010) in batches that together cover the corpus at least once.
+    # Online learning (Hoffman et al., 2010) in batches that add up to the corpus or more.
     model = LDA(
         k=topics,
         maxIter=iterations,
@@ -69,11 +69,11 @@ def _labels(model: LDAModel, vocabulary: list[str], length: int) -> list[str]:
 
 
 def _work_mixes(rated: DataFrame) -> DataFrame:
-    mixes = rated.select(
-        "work_id", F.size("words").alias("length"), vector_to_array("topicDistribution").alias("mix")
-    )
+    mixes = rated.withColumn("mix", vector_to_array("topicDistribution"))
     # The model gives a passage without known words a mix of all zeros; it must carry no weight.
-    weight = F.col("length") * F.signum(F.array_max("mix"))
-    shares = mixes.select("work_id", weight.alias("weight"), F.posexplode("mix").alias("topic", "p"))
+    weight = (F.size("words") * F.signum(F.array_max("mix"))).alias("weight")
+    shares = mixes.select("work_id", weight, "mix").select(
+        "work_id", "weight", F.posexplode("mix").alias("topic", "p")
+    )
     share = F.try_divide(F.sum(F.col("weight") * F.col("p")), F.sum("weight"))
     return shares.groupBy("work_id", "topic").agg(share.alias("share")).dropna(subset="share")

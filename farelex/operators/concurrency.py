@@ -10,7 +10,7 @@ MOST_JOBS_AT_ONCE = 12
 
 
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """The results of all steps in their order. The steps inherit the caller's job group and tags."""
+    """The results of all steps in their order. Steps inherit the caller's job group and tags."""
     with ThreadPoolExecutor(MOST_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,5 +1,6 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
 Where a result can be stated exactly, a ``..._SQL`` constant beside the query states it a second
-time, as plain DuckDB SQL over views named after the tables. The tests compare the two.
+time, as plain DuckDB SQL over views named after the tables. The tests compare the two. A ``..._OF``
+constant is such SQL with a gap for its input, to be filled by ``format``.
 """

@@ -6,7 +6,8 @@ from farelex.operators.checkpoints import scratch_folder
 from farelex.sources.store import TableStore
 from farelex.sources.tables import read_table, table_path
 from farelex.sources.trip_files import union_deliveries
-from farelex.text.lexicon import Lemmatizer, WordLists
+from farelex.sources.word_lists import WordLists
+from farelex.text.lexicon import Lemmatizer
 from farelex.trips.cleaning import clean_trips
 from farelex.trips.totals import trip_totals
 
@@ -72,7 +73,7 @@ EARNINGS_SQL = f"{SUMS_SQL}, {PER_MILE_SQL} AS average_gains"
 IS_CANCELED_SQL = "pickup_ts = dropoff_ts AND trip_distance = 0 AND pu_location_id = do_location_id"
 CANCELED_COUNT_SQL = f"count(*) FILTER ({IS_CANCELED_SQL})"
 
-CLEANED_TRIPS_SQL = """
+CLEANED_TRIPS_OF = """
 SELECT * REPLACE (
     if(payment_type = 0, 2, payment_type) AS payment_type,
     if(payment_type = 3, 0, abs(total_amount)) AS total_amount,
@@ -80,8 +81,9 @@ SELECT * REPLACE (
     if(pickup_ts > dropoff_ts, pickup_ts, dropoff_ts) AS dropoff_ts,
     if(pickup_ts = dropoff_ts, 0, trip_distance) AS trip_distance,
     if(pickup_ts = dropoff_ts, pu_location_id, do_location_id) AS do_location_id)
-FROM taxi_trips
+FROM ({trips})
 """
+CLEANED_TRIPS_SQL = CLEANED_TRIPS_OF.format(trips="FROM taxi_trips")
 
 CONFORMED_REISSUES_SQL = """
 SELECT vendorid AS vendor_id, file_month, tpep_pickup_datetime AS pickup_ts,

@@ -129,7 +129,8 @@ WORDS_SQL = f"WITH found AS ({TOKENS_SQL}) {ANNOTATED_SQL}"
 
 def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent tokens as they stand, which are the candidates for a stop list."""
-    return top(tokens.token_counts(inputs.lines(spark, data_dir)), TOP_N, [F.desc("count"), "token"])
+    counts = tokens.token_counts(inputs.lines(spark, data_dir))
+    return top(counts, TOP_N, [F.desc("count"), "token"])
 
 
 TOP_TOKENS_SQL = f"""
@@ -144,7 +145,9 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.remove_stop_words(tokenize(spark, data_dir), stop_words)
 
 
-CONTENT_TOKENS_SQL = f"SELECT * FROM ({TOKENS_SQL}) WHERE token NOT IN (SELECT word FROM stop_words)"
+CONTENT_TOKENS_SQL = f"""
+SELECT * FROM ({TOKENS_SQL}) WHERE token NOT IN (SELECT word FROM stop_words)
+"""
 
 
 def lemmatize_nouns(spark: SparkSession, data_dir: str) -> DataFrame:

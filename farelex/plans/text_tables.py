@@ -7,7 +7,7 @@ from farelex.jobs import text_tables
 from farelex.jobs.editions import SavedCorpus, SavedWordCounts
 from farelex.plans import inputs
 from farelex.plans.text_steps import ANNOTATED_SQL, LINE_TOKENS_SQL, UPLOADED_LINES_SQL, WORDS_SQL
-from farelex.text.lexicon import WordLists
+from farelex.sources.word_lists import WordLists
 
 
 def lemma_forms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,18 @@ from farelex.plans.inputs import (
     AMOUNT_SQL,
     CANCELED_COUNT_SQL,
     CLEANED_TRIPS_SQL,
+    DISTANCE_SQL,
     IS_CANCELED_SQL,
     PER_MILE_SQL,
 )
 from farelex.trips import activity, estimates, routes
 
-PRICED_MOVES_SQL = f"FROM ({CLEANED_TRIPS_SQL}) WHERE trip_distance > 0 AND total_amount IS NOT NULL"
-ROUTED_MOVES_SQL = f"{PRICED_MOVES_SQL} AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL"
+PRICED_MOVES_SQL = f"""
+FROM ({CLEANED_TRIPS_SQL}) WHERE trip_distance > 0 AND total_amount IS NOT NULL
+"""
+ROUTED_MOVES_SQL = f"""
+{PRICED_MOVES_SQL} AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+"""
 
 
 def vendor_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +83,21 @@ FROM chain WHERE step = 10
 """
 
 
+def earnings_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an hour on the meter earns, and how far it gets, in each hour of the week."""
+    return activity.earnings_per_hour(inputs.cleaned_trips(spark, data_dir))
+
+
+EARNINGS_PER_HOUR_SQL = f"""
+SELECT isodow(pickup_ts)::INT AS weekday, hour(pickup_ts)::INT AS pickup_hour, count(*) AS trips,
+    {PER_MILE_SQL} AS average_gains,
+    sum({AMOUNT_SQL})::DOUBLE / (sum(seconds) / 3600) AS gains_per_hour,
+    sum({DISTANCE_SQL})::DOUBLE / (sum(seconds) / 3600) AS miles_per_hour
+FROM (SELECT *, date_sub('second', pickup_ts, dropoff_ts) AS seconds {PRICED_MOVES_SQL})
+WHERE trip_distance <= 100 AND seconds BETWEEN 1 AND 10800 GROUP BY ALL
+"""
+
+
 def vendor_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips that each vendor had under way at once, which tells fleets from taxis."""
     return activity.vendor_peak_load(inputs.cleaned_trips(spark, data_dir))

@@ -6,6 +6,7 @@ from farelex.plans import inputs
 from farelex.plans.inputs import (
     AMOUNT_SQL,
     CANCELED_COUNT_SQL,
+    CLEANED_TRIPS_OF,
     CLEANED_TRIPS_SQL,
     DISTANCE_SQL,
     REPORT_COLUMNS_SQL,
@@ -120,6 +121,21 @@ WHERE r.amount < 0 GROUP BY ALL
 """
 
 
+def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each vendor and month were sent more than once, and what they add."""
+    return quality.repeated_trips(inputs.raw_trips(spark, data_dir))
+
+
+NUMBERED_COPIES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY {", ".join(TRIP_TYPES)}) AS copy_no FROM taxi_trips
+"""
+REPEATED_TRIPS_SQL = f"""
+SELECT vendor_id, file_month, count(*) AS trips, count(*) FILTER (copy_no > 1) AS repeated_trips,
+    coalesce(sum({AMOUNT_SQL}) FILTER (copy_no > 1), 0)::DOUBLE AS repeated_gains
+FROM ({CLEANED_TRIPS_OF.format(trips=NUMBERED_COPIES_SQL)}) GROUP BY ALL
+"""
+
+
 def reissue_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest issue of each reissued month keeps, removes and adds, per vendor."""
     return quality.reissue_differences(inputs.deliveries(spark, data_dir))

@@ -185,7 +185,9 @@ def count_by_vendor_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.monthly_totals(spark, data_dir).select(*VENDOR_MONTH, "trips")
 
 
-VENDOR_MONTH_COUNTS_SQL = "SELECT vendor_id, file_month, count(*) AS trips FROM taxi_trips GROUP BY ALL"
+VENDOR_MONTH_COUNTS_SQL = """
+SELECT vendor_id, file_month, count(*) AS trips FROM taxi_trips GROUP BY ALL
+"""
 
 
 def sum_by_vendor_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +234,9 @@ def overall_average_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_overall_average(spark, data_dir).agg(F.max("total_avg").alias("total_avg"))
 
 
-OVERALL_AVERAGE_GAINS_SQL = f"SELECT favg(average_gains) AS total_avg FROM ({EARNINGS_PER_MONTH_SQL})"
+OVERALL_AVERAGE_GAINS_SQL = f"""
+SELECT favg(average_gains) AS total_avg FROM ({EARNINGS_PER_MONTH_SQL})
+"""
 
 
 def join_cohort_trips(spark: SparkSession, data_dir: str) -> DataFrame:

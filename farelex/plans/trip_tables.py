@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from farelex.jobs import trip_tables
 from farelex.plans import inputs
-from farelex.plans.inputs import CANCELED_COUNT_SQL, CLEANED_TRIPS_SQL, DELIVERIES_SQL, SUMS_SQL
+from farelex.plans.inputs import (
+    CANCELED_COUNT_SQL,
+    CLEANED_TRIPS_OF,
+    CLEANED_TRIPS_SQL,
+    DELIVERIES_SQL,
+    SUMS_SQL,
+)
 from farelex.sources.tables import table_path
 from farelex.sources.trip_files import FIRST_ISSUE, Delivery, in_standard_order, read_trip_file
 
@@ -68,7 +74,7 @@ def upsert_vendor_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 NEWEST_ISSUE_TOTALS_SQL = f"""
 SELECT vendor_id, file_month, issue_no, count(*) AS trips, {SUMS_SQL},
     {CANCELED_COUNT_SQL} AS canceled_trips
-FROM ({CLEANED_TRIPS_SQL.replace("taxi_trips", f"({NEWEST_ISSUES_SQL})")}) GROUP BY ALL
+FROM ({CLEANED_TRIPS_OF.format(trips=NEWEST_ISSUES_SQL)}) GROUP BY ALL
 """
 
 

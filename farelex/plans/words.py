@@ -11,7 +11,8 @@ from farelex.plans.text_steps import (
     UNPUNCTUATED_OF,
     WORDS_SQL,
 )
-from farelex.text import estimates, families, frequency, neighbours, works
+from farelex.sources.word_lists import WordLists
+from farelex.text import coverage, estimates, families, frequency, neighbours, works
 
 
 def lemmatize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +49,19 @@ FROM (SELECT word, count(*) AS count, count(DISTINCT token) AS forms
     FROM ({WORDS_SQL}) GROUP BY ALL)
 WINDOW best_first AS (ORDER BY count DESC, word)
 """
+
+
+def top_corpus_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent lemmas, from the table of lines instead of text files."""
+    return frequency.top_words(*inputs.corpus(spark, data_dir), TOP_N)
+
+
 TOP_WORDS_SQL = f"SELECT word, count, rank FROM ({WORD_COUNTS_SQL}) WHERE rank <= {TOP_N}"
 
 
-def top_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most frequent nouns, verbs, adjectives and adverbs."""
-    return frequency.top_words_per_category(*inputs.corpus(spark, data_dir), TOP_N)
+def top_tagged_corpus_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent pairs of lemma and category, from the table of lines."""
+    return frequency.top_tagged_words(*inputs.corpus(spark, data_dir), TOP_N)
 
 
 TAGGED_COUNTS_SQL = f"SELECT word, category, count(*) AS count FROM ({WORDS_SQL}) GROUP BY ALL"
@@ -61,6 +69,13 @@ TOP_TAGGED_WORDS_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY count DESC, word, category) AS rank
 FROM ({TAGGED_COUNTS_SQL}) QUALIFY rank <= {TOP_N}
 """
+
+
+def top_words_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent nouns, verbs, adjectives and adverbs."""
+    return frequency.top_words_per_category(*inputs.corpus(spark, data_dir), TOP_N)
+
+
 TOP_WORDS_PER_CATEGORY_SQL = f"""
 SELECT category, word, count,
     row_number() OVER (PARTITION BY category ORDER BY count DESC, word) AS rank
@@ -70,7 +85,7 @@ FROM ({TAGGED_COUNTS_SQL}) QUALIFY rank <= {TOP_N}
 
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the lexicon lacks, as a guide for work on the word lists."""
-    return frequency.unknown_words(*inputs.corpus(spark, data_dir))
+    return coverage.unknown_words(*inputs.corpus(spark, data_dir))
 
 
 UNKNOWN_WORDS_SQL = f"""
@@ -82,6 +97,18 @@ FROM ({WORDS_SQL}) WHERE sense_type IS NULL GROUP BY token
 """
 
 
+def lexicon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many forms of each lexicon entry the corpus uses, and how often."""
+    return coverage.lexicon_usage(inputs.lines(spark, data_dir), WordLists.read(spark, data_dir))
+
+
+LEXICON_USAGE_SQL = f"""
+SELECT lemma, pos, count(DISTINCT form) AS forms, count(DISTINCT token) AS forms_used,
+    count(token) AS occurrences
+FROM ({LEMMA_FORMS_SQL}) LEFT JOIN ({TOKENS_SQL}) ON token = form GROUP BY ALL
+"""
+
+
 def work_vocabulary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's size, stop words, vocabulary and mix of word categories."""
     return works.work_vocabulary_profile(*inputs.corpus(spark, data_dir))

@@ -26,6 +26,9 @@ from farelex.sources.folders import Folder
 
 BUCKETS_SETTING = "spark.farelex.buckets"
 BUCKET = "bucket"
+FOLDERS_PER_PART = 32
+
+Parts = Collection[int | str]
 
 _VERSIONS = "_versions"
 _UNSPLIT = ""
@@ -76,13 +79,17 @@ class TableStore:
         """Whether the table was ever written."""
         return table.name in self._state["tables"]
 
-    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its parts."""
+    def paths(self, table: Table, parts: Parts | None = None) -> list[str]:
+        """The plain Parquet folders that currently make up a table, or some of its parts."""
         if not self.has(table):
             raise FileNotFoundError(f"{self.folder.path} holds no table {table.name}")
-        saved = self._state["tables"][table.name]["parts"]
+        saved = self._folders_by_part(table)
         wanted = saved if parts is None else map(str, parts)
-        paths = [self.folder.child(name) for part in wanted for name in saved.get(part, [])]
+        return [self.folder.child(name) for part in wanted for name in saved.get(part, [])]
+
+    def read(self, table: Table, parts: Parts | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
+        paths = self.paths(table, parts)
         schema = self._schema(table)
         if paths:
             base = self.folder.child(table.name)
@@ -113,7 +120,7 @@ class TableStore:
         finally:
             self._updating = False
 
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[int] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, parts: Parts | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given parts, inside ``update``."""
         if table.bucket_by:
             # Rebalancing gives few files per bucket, yet splits a hot bucket over many tasks.
@@ -121,12 +128,14 @@ class TableStore:
         self._save(table, rows, parts)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, inside ``update``."""
+        """Add ``rows`` to the table, inside ``update``. Parts in many pieces are written anew."""
         self.replace(table, rows, parts=())
+        saved = self._folders_by_part(table)
+        scattered = [part for part, folders in saved.items() if len(folders) > FOLDERS_PER_PART]
+        if scattered:
+            self.replace(table, self.read(table, scattered), scattered)
 
-    def retain(
-        self, table: Table, parts: Collection[int], keep: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def retain(self, table: Table, parts: Parts, keep: Callable[[DataFrame], DataFrame]) -> None:
         """Reduce some parts to the rows that ``keep`` returns, unshuffled, inside ``update``."""
         rows = keep(self.read(table, parts))
         if table.bucket_by:
@@ -147,19 +156,22 @@ class TableStore:
             unused += [f"{name}/{write}" for write in self.folder.names(name) if write not in used]
         return sorted(map(self.folder.child, unused))
 
+    def _folders_by_part(self, table: Table) -> dict[str, list[str]]:
+        return self._state["tables"][table.name]["parts"]
+
     def _schema(self, table: Table) -> StructType:
         return StructType.fromJson(self._state["tables"][table.name]["schema"])
 
     def _bucket(self, table: Table) -> Column:
         return F.pmod(F.xxhash64(*table.bucket_by), F.lit(self._state["buckets"])).cast("int")
 
-    def _save(self, table: Table, rows: DataFrame, parts: Collection[int] | None) -> None:
+    def _save(self, table: Table, rows: DataFrame, parts: Parts | None) -> None:
         if not self._updating:
             raise RuntimeError("Tables change only inside `with store.update():`")
         kept: dict[str, list[str]] = {}
         if parts is not None and self.has(table):
             replaced = set(map(str, parts))
-            saved = self._state["tables"][table.name]["parts"]
+            saved = self._folders_by_part(table)
             kept = {part: folders for part, folders in saved.items() if part not in replaced}
         schema = _widened(self._schema(table), rows.schema) if kept else rows.schema
         for part, folder in self._write(table, rows).items():
@@ -181,7 +193,7 @@ def _widened(saved: StructType, new: StructType) -> StructType:
     """The saved columns followed by the new ones. Files that lack a column read it as null."""
     for field in new:
         if field.name in saved.names and field.simpleString() != saved[field.name].simpleString():
-            raise TypeError(f"Cannot save {field.simpleString()} as {saved[field.name].simpleString()}")
+            raise TypeError(f"The column {field.simpleString()} is saved with another type")
     return StructType([*saved, *(field for field in new if field.name not in saved.names)])
 
 

@@ -8,7 +8,6 @@ the skew out of the most frequent words.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelex.functions.text import normalize
 from farelex.operators.ranking import ranked_with_share, top, top_per_group
 from farelex.text.lexicon import Lemmatizer
 from farelex.text.tokens import token_counts, tokenize
@@ -58,25 +57,3 @@ def top_words_per_category(lines: DataFrame, lemmatizer: Lemmatizer, n: int) ->
     """The ``n`` most frequent nouns, verbs, adjectives and adverbs."""
     pairs = tagged_frequencies(lines, lemmatizer).select("category", "word", "count")
     return top_per_group(pairs, n, [F.desc("count"), "word"], within=["category"])
-
-
-def unknown_words(lines: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
-    """Tokens that the lexicon lacks, with how widely and where first they occur.
-
-    ``missed_stop_word`` marks those that escaped the stop list only because its entry has
-    punctuation or capitals, which tokens never have.
-    """
-    unknown = lemmatizer.annotate(tokenize(lines)).where(F.isnull("sense_type"))
-    in_works = unknown.groupBy("token", "work_id").agg(
-        F.count("*").alias("count"), F.min("line_no").alias("line_no")
-    )
-    tokens = in_works.groupBy("token").agg(
-        F.sum("count").alias("count"),
-        F.count("*").alias("works"),
-        F.min("work_id").alias("first_work_id"),
-        F.min_by("line_no", "work_id").alias("first_line_no"),
-    )
-    near_misses = lemmatizer.stop_words.select(
-        normalize("word").alias("token"), F.lit(True).alias("missed_stop_word")
-    )
-    return tokens.join(near_misses.distinct(), "token", "left").fillna({"missed_stop_word": False})

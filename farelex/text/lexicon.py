@@ -5,36 +5,20 @@ dictionary of every form the language knows. Its size depends on the word lists
 text, and one join with it drops stop words, lemmatises and tags.
 """
 
-from dataclasses import dataclass, fields
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelex.functions.text import category_of
 from farelex.operators.frames import union_all
 from farelex.operators.lookup import Lookup
-from farelex.sources.tables import read_table
+from farelex.sources.word_lists import WordLists
 
 # Parts of speech in the order in which they decide a form's first sense.
 PARTS_OF_SPEECH = ("n", "v", "a", "r")
 
 
-@dataclass(frozen=True)
-class WordLists:
-    """The four tables that describe a language."""
-
-    stop_words: DataFrame
-    lexicon: DataFrame
-    irregular_forms: DataFrame
-    suffix_rules: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "WordLists":
-        """Read the tables of these names from a data folder."""
-        return cls(*(read_table(spark, data_dir, field.name) for field in fields(cls)))
-
-
 def lemma_forms(lists: WordLists) -> DataFrame:
     """Each ``(form, pos, lemma)`` once, with its ``sense_type`` and its lowest ``priority``."""
     derivations = _derivations(lists).groupBy("form", "pos", "lemma", "sense_type")

@@ -1,17 +1,51 @@
-"""When vendors work: how many trips they run at once, and in which shifts."""
+"""When vendors work: what an hour earns, how many trips run at once, and in which shifts."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelex.functions.amounts import per_mile, whole_quotient
-from farelex.functions.trips import centimiles, cents, is_moving
+from farelex.functions.amounts import from_hundredths, per_mile, whole_quotient
+from farelex.functions.trips import (
+    centimiles,
+    cents,
+    has_plausible_distance,
+    has_plausible_duration,
+    is_moving,
+    metered_seconds,
+)
 from farelex.trips.totals import sums
 
 SHIFT_GAP_MINUTES = 60
 
 
+def earnings_per_hour(trips: DataFrame) -> DataFrame:
+    """Earnings per metered hour beside earnings per mile, by weekday (Monday 1) and pickup hour.
+
+    Earnings per mile rise when traffic crawls; per hour they show when driving really pays. Only
+    priced trips with a plausible distance and duration count.
+    """
+    rides = trips.where(
+        F.isnotnull("total_amount") & has_plausible_distance() & has_plausible_duration()
+    )
+    totals = rides.groupBy(
+        (F.weekday("pickup_ts") + 1).alias("weekday"), F.hour("pickup_ts").alias("pickup_hour")
+    ).agg(
+        F.count("*").alias("trips"),
+        F.sum(cents()).alias("cents"),
+        F.sum(centimiles()).alias("centimiles"),
+        (F.sum(metered_seconds()) / 3600).alias("hours"),
+    )
+    return totals.select(
+        "weekday",
+        "pickup_hour",
+        "trips",
+        per_mile().alias("average_gains"),
+        (from_hundredths("cents") / F.col("hours")).alias("gains_per_hour"),
+        (from_hundredths("centimiles") / F.col("hours")).alias("miles_per_hour"),
+    )
+
+
 def vendor_peak_load(trips: DataFrame) -> DataFrame:
     """The most trips that each vendor had under way at once, and when that first happened.
 

@@ -45,10 +45,11 @@ def amount_per_mile_quantiles(
 
 def vendor_sketches(trips: DataFrame) -> DataFrame:
     """Per pickup zone and month: its trips and a HyperLogLog sketch of their vendors."""
+    sketch = F.hll_sketch_agg("vendor_id", SKETCH_BITS)
     return (
         trips.dropna(subset=["vendor_id", "pu_location_id"])
         .groupBy("pu_location_id", "file_month")
-        .agg(F.count("*").alias("trips"), F.hll_sketch_agg("vendor_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("trips"), sketch.alias("sketch"))
     )
 
 

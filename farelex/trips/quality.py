@@ -127,6 +127,24 @@ def match_refunds(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def repeated_trips(raw_trips: DataFrame) -> DataFrame:
+    """Per vendor and month: rows that repeat another in every column, and the gains they add.
+
+    The reports count such rows like any other, so this shows by how much they may overstate.
+    """
+    records = raw_trips.groupBy(*raw_trips.columns).agg(F.count("*").alias("copies"))
+    repeats = F.col("copies") - 1
+    return (
+        clean_trips(records)
+        .groupBy(*VENDOR_MONTH)
+        .agg(
+            F.sum("copies").alias("trips"),
+            F.sum(repeats).alias("repeated_trips"),
+            from_hundredths(sum_or_zero(repeats * cents())).alias("repeated_gains"),
+        )
+    )
+
+
 def reissue_differences(deliveries: DataFrame) -> DataFrame:
     """Rows kept, removed and added per vendor between a month's first and its newest issue.
 

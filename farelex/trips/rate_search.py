@@ -75,7 +75,7 @@ def _first_brackets(vendors: DataFrame) -> DataFrame:
 
 
 def _search(histogram: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Narrow all brackets to one rate. Only vendors with fares of a few cents need a second pass."""
+    """Narrow all brackets to one rate. Only vendors with very low fares need a second pass."""
     lookup = Lookup(brackets, ["vendor_id"], match_nulls=True)
     narrowed = checkpoint(_narrow(lookup.attach(histogram)))
     is_open = F.col("low") < F.col("high")
@@ -88,10 +88,11 @@ def _search(histogram: DataFrame, brackets: DataFrame) -> DataFrame:
 def _narrow(fares: DataFrame) -> DataFrame:
     """Try evenly spaced rates of each vendor's bracket, and keep the gap that holds the answer."""
     rate, added = F.col("rate"), F.col("added")
+    per_trip = scale_and_round(F.col("fare"), rate, BASIS_POINTS)
     trials = (
         fares.withColumn("rate", F.explode(_rates_to_try()))
         .groupBy(*_VENDOR, "low", "rate")
-        .agg(F.sum(F.col("trips") * scale_and_round(F.col("fare"), rate, BASIS_POINTS)).alias("added"))
+        .agg(F.sum(F.col("trips") * per_trip).alias("added"))
     )
     reached = added >= F.col("target")
     return trials.groupBy(*_VENDOR).agg(

@@ -70,8 +70,9 @@ def surcharge_cohort_changes(trips: DataFrame, rate: Number = SURCHARGE_RATE) ->
         surcharge_totals(trips, rate), mean_monthly_cancellations(), by=["scenario"]
     )
     before, after = _in_scenario(BASE, in_cohort()), _in_scenario(SURCHARGED, in_cohort())
+    status = F.when(before & after, "stays").when(after, "enters").when(before, "leaves")
     vendors = averages.groupBy("vendor_id").agg(
-        F.when(before & after, "stays").when(after, "enters").when(before, "leaves").alias("status"),
+        status.alias("status"),
         _in_scenario(BASE, F.col("vendor_avg")).alias("vendor_avg"),
         _in_scenario(SURCHARGED, F.col("vendor_avg")).alias("surcharged_vendor_avg"),
         F.max("avg_canceled_trips").alias("avg_canceled_trips"),
@@ -98,12 +99,12 @@ def surcharge_rate_sweep(trips: DataFrame, rates_bp: Sequence[int] = SWEEP_RATES
     All rates, given in basis points, are priced in a single pass over the trips.
     """
     is_card, charged = F.col("payment_type") == CARD, F.col("cents")
-    prices = {
-        rate: F.when(is_card, scale_and_round(charged, BASIS_POINTS + rate, BASIS_POINTS)).otherwise(
-            charged
-        )
-        for rate in sorted({0, *rates_bp})
-    }
+
+    def price(rate_bp: int) -> Column:
+        raised = scale_and_round(charged, BASIS_POINTS + rate_bp, BASIS_POINTS)
+        return F.when(is_card, raised).otherwise(charged)
+
+    prices = {rate_bp: price(rate_bp) for rate_bp in sorted({0, *rates_bp})}
     vendors = vendor_averages(
         scenario_totals(trips, prices), *sums("cents", "canceled_trips"), by=["scenario"]
     ).withColumnRenamed("scenario", "rate_bp")

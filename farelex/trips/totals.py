@@ -43,7 +43,8 @@ def trip_totals(trips: DataFrame, keys: Sequence[str] = VENDOR_MONTH) -> DataFra
 def scenario_totals(trips: DataFrame, prices: Mapping[str | int, Column]) -> DataFrame:
     """Vendor-month totals for each ``scenario``: a name and what a trip then costs in cents.
 
-    All scenarios share one scan and one shuffle, and become separate rows only afterwards.
+    A price may use the columns of ``with_measures``. All scenarios share one scan and one shuffle,
+    and become separate rows only afterwards.
     """
     columns = {scenario: f"price_{place}" for place, scenario in enumerate(prices)}
     priced = with_measures(trips).withColumns({columns[s]: price for s, price in prices.items()})

@@ -81,7 +81,8 @@ def _trips(rng: random.Random) -> list[tuple]:
         zones = pick(1, 1, 2, 3), pick(1, 2, 3, 2**40)
         extras = pick(0.0, -0.0, 8.5), pick(0.0, 1.5), pick(0, 1, 2), pick("N", "n", "Y", "")
         month = rng.choice([1, 2, 2, 3, 9, 11, 12])
-        return (vendor, month, pick(pickup), pick(dropoff), distance, *zones, payment, amount, *extras)
+        times = pick(pickup), pick(dropoff)
+        return (vendor, month, *times, distance, *zones, payment, amount, *extras)
 
     rows = [
         trip(
@@ -157,7 +158,8 @@ def _uploads(rng: random.Random, words: list[str]) -> list[tuple]:
         lines = (_sentence(rng, words) + rng.choice(["\n", "\r\n", "\r", "\n\r"]) for _ in range(6))
         return rng.choice(["", "\ufeff", "\ufeff\ufeff"]) + "".join(lines) + rng.choice(["", "abs"])
 
-    rows = [(100 - n, rng.choice([2, 20, 21, 2**41]), rng.choice(MOMENTS), text()) for n in range(30)]
+    works = [2, 20, 21, 2**41]
+    rows = [(100 - n, rng.choice(works), rng.choice(MOMENTS), text()) for n in range(30)]
     blank = [None, "", "\ufeff", "\n", "\r\n\r\n"]
     rows += [(n, work, MOMENTS[0], blank[n]) for n, work in enumerate([-3, 5, 22, 23, 24])]
     return rows + rows[:3] * 4

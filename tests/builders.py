@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelex.sources.tables import SCHEMAS
-from farelex.text.lexicon import WordLists
+from farelex.sources.word_lists import WordLists
 
 
 def frame(spark: SparkSession, schema: str, data) -> DataFrame:

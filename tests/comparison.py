@@ -3,8 +3,8 @@
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
+from numpy.testing import assert_allclose
 from pyspark.sql import DataFrame
 
 
@@ -33,6 +33,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for name in ours.column_names:
         if pa.types.is_floating(ours[name].type):
             assert ours[name].is_null().equals(theirs[name].is_null()), name
-            np.testing.assert_allclose(ours[name], theirs[name], rtol=1e-10, atol=1e-9, err_msg=name)
+            assert_allclose(ours[name], theirs[name], rtol=1e-10, atol=1e-9, err_msg=name)
         else:
             assert ours[name].equals(theirs[name]), name

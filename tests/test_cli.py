@@ -1,5 +1,7 @@
 """The command line, from arguments to printed or saved results."""
 
+import re
+
 import pytest
 
 from farelex.cli import main
@@ -36,11 +38,41 @@ def test_reports_are_shown_or_saved(spark, run, trip_file, tmp_path):
 
 
 def test_top_words_of_a_text_file(run, awkward_dir, tmp_path):
-    (tmp_path / "text.txt").write_text("Ba zork, zork! ba quux")
-    shown = run("top-words", tmp_path / "text.txt", "--word-lists", awkward_dir, "-n", 1, "--tagged")
+    path = tmp_path / "text.txt"
+    path.write_text("Ba zork, zork! ba quux")
+    shown = run("top-words", path, "--word-lists", awkward_dir, "-n", 1, "--tagged")
     assert "|zork|noun    |2    |1   |" in shown and "quux" not in shown
 
 
+def test_english_text_with_imported_word_lists(run, tmp_path):
+    # Made up for the test, in the layout of the real database files.
+    files = {
+        "index.noun": "  1 licence\ngoose n 2 2 @ ~ 2 1 00000011 00000012  \nbox n 1 0 1 0 7\n",
+        "index.verb": "fly v 1 1 @ 1 0 00000022  \n",
+        "index.adj": "good a 2 1 & 2 2 00000021 00000022  \nbrave a 2 0 2 0 00000022 00000021  \n",
+        "index.adv": "well r 1 0 1 0 00000031  \n",
+        "data.adj": "  1 licence\n00000021 00 a 01 good 0 000 | x\n00000022 00 s 01 brave 0\n",
+        "noun.exc": "geese goose\n",
+        "verb.exc": "flew flee fly\n",
+        "adj.exc": "",
+        "adv.exc": "",
+        "english": "the\n\n",
+        "text.txt": "The brave geese flew well; good goose flies boxes",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    run("import-wordnet", tmp_path, tmp_path / "english", tmp_path / "lists")
+    shown = run("top-words", tmp_path / "text.txt", "--word-lists", tmp_path / "lists", "--tagged")
+    assert re.findall(r"(\w+) *\|(\w+) *\|(\d) ", shown) == [
+        ("fly", "verb", "2"),
+        ("goose", "noun", "2"),
+        ("box", "noun", "1"),
+        ("brave", "noun", "1"),
+        ("good", "adjective", "1"),
+        ("well", "adverb", "1"),
+    ]
+
+
 def test_files_are_applied_once(run, trip_file, tmp_path):
     arguments = "apply-files", tmp_path / "out", f"3:0={trip_file}", f"3:1={trip_file}"
     assert run(*arguments) == "Applied 3:1\n"

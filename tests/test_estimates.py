@@ -49,7 +49,8 @@ def assert_frequent_words_are_found(lines, lemmatizer):
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
     exact = exact_figures(
         data_dir,
-        f"SELECT vendor_id, list_sort(list(total_amount / trip_distance)) {PRICED_MOVES_SQL} GROUP BY 1",
+        f"""SELECT vendor_id, list_sort(list(total_amount / trip_distance))
+            {PRICED_MOVES_SQL} GROUP BY 1""",
     )
     estimated = keyed(trip_patterns.approx_amount_per_mile_quantiles(spark, data_dir))
     assert estimated.keys() == exact.keys()

@@ -17,7 +17,9 @@ few_examples = settings(max_examples=10, deadline=None, database=None, derandomi
 
 @pytest.mark.parametrize("rate", ["0.02", 0.035, Decimal("-0.1"), "0.2", 0])
 def test_surcharge_rounds_every_cent_value_as_decimals_do(spark, rate):
-    trips = spark.range(-10_000, 10_001).selectExpr("id", "1 AS payment_type", "id / 100 AS total_amount")
+    trips = spark.range(-10_000, 10_001).selectExpr(
+        "id", "1 AS payment_type", "id / 100 AS total_amount"
+    )
     for cents, _, amount in card_surcharge(trips, rate).collect():
         exact = Decimal(cents) / 100 * (1 + Decimal(str(rate)))
         assert amount == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))

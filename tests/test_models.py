@@ -64,7 +64,8 @@ def test_amounts_with_next_to_nothing_to_learn_from(spark, training, expected):
 def test_card_trips_score_above_cash_trips(spark, medium_dir):
     rated = learning.infer_payment_type(spark, medium_dir).toPandas()
     assert set(rated[rated.payment_type > 0].file_month) == {11, 12}
-    assert ranking_quality(rated.card_chance, rated.payment_type == 1, rated.payment_type == 2) > 0.9
+    by_card, in_cash = rated.payment_type == 1, rated.payment_type == 2
+    assert ranking_quality(rated.card_chance, by_card, in_cash) > 0.9
 
 
 def test_card_chances_ignore_the_held_out_payment_types(spark, awkward_dir):
@@ -121,7 +122,9 @@ def test_endings_tell_the_part_of_speech_of_held_out_lemmas(spark, small_dir):
 
 
 def test_every_fifth_lemma_is_held_out_and_never_learned(spark):
-    entries = [(f"w{n:02d}x", "v", "v") if n % 5 else (f"w{n:02d}ly", "r", "r") for n in range(1, 21)]
+    entries = [
+        (f"w{n:02d}x", "v", "v") if n % 5 else (f"w{n:02d}ly", "r", "r") for n in range(1, 21)
+    ]
     lexicon = frame(spark, "lexicon", entries + [("both", "n", "n"), ("both", "v", "v")])
     lists = replace(english_lists(spark), lexicon=lexicon)
     guesses = spelling.guess_word_pos(text_lines(spark, ["42 both"]), lists)

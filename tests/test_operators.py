@@ -110,7 +110,8 @@ def test_nearest_neighbours_are_exact_with_crowded_cells_and_copies(spark, monke
     clusters = rng.normal(size=(6, 5))[rng.integers(6, size=600)] + rng.normal(0, 0.3, (600, 5))
     vectors = np.vstack([clusters, np.ones((300, 5)), [[40.0] * 5]])
     points = [(str(place), vector) for place, vector in enumerate(vectors.tolist())]
-    result = similarity.nearest_neighbours(frame(spark, "item string, vector array<double>", points), 4)
+    table = frame(spark, "item string, vector array<double>", points)
+    result = similarity.nearest_neighbours(table, 4)
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     np.fill_diagonal(distances, np.inf)

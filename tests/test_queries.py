@@ -56,17 +56,22 @@ SQL = {
     trip_quality.reissue_differences: trip_quality.REISSUE_DIFFERENCES_SQL,
     trip_quality.route_distance_outliers: trip_quality.ROUTE_DISTANCE_OUTLIERS_SQL,
     trip_quality.match_refunds: trip_quality.MATCHED_REFUNDS_SQL,
+    trip_quality.repeated_trips: trip_quality.REPEATED_TRIPS_SQL,
     trip_patterns.vendor_top_routes: trip_patterns.VENDOR_TOP_ROUTES_SQL,
     trip_patterns.cancellation_hotspots: trip_patterns.CANCELLATION_HOTSPOTS_SQL,
     trip_patterns.zone_expected_earnings: trip_patterns.ZONE_EXPECTED_EARNINGS_SQL,
     trip_patterns.vendor_peak_load: trip_patterns.VENDOR_PEAK_LOAD_SQL,
     trip_patterns.vendor_shifts: trip_patterns.VENDOR_SHIFTS_SQL,
+    trip_patterns.earnings_per_hour: trip_patterns.EARNINGS_PER_HOUR_SQL,
     trip_patterns.trimmed_earnings_per_mile: trip_patterns.TRIMMED_EARNINGS_PER_MILE_SQL,
     words.lemmatize_words: words.LEMMATIZED_WORDS_SQL,
     words.categorize_words: words.CATEGORIZED_WORDS_SQL,
     words.word_counts: words.WORD_COUNTS_SQL,
+    words.top_corpus_words: words.TOP_WORDS_SQL,
+    words.top_tagged_corpus_words: words.TOP_TAGGED_WORDS_SQL,
     words.top_words_per_category: words.TOP_WORDS_PER_CATEGORY_SQL,
     words.unknown_words: words.UNKNOWN_WORDS_SQL,
+    words.lexicon_usage: words.LEXICON_USAGE_SQL,
     words.work_vocabulary_profile: words.WORK_VOCABULARY_PROFILE_SQL,
     words.distinctive_words_per_work: words.DISTINCTIVE_WORDS_PER_WORK_SQL,
     words.word_collocations: words.WORD_COLLOCATIONS_SQL,

@@ -85,7 +85,8 @@ def test_files_and_uploads_follow_the_same_line_rules(spark, tmp_path):
     from_files = text_files.read_numbered_lines(spark, tmp_path)
     assert bag(from_files.withColumn("file", F.substring_index("file", "/", -1))) == expected
     uploads = [(name, text) for name, (text, _) in texts.items()] + [("missing", None)]
-    assert bag(text_files.split_lines(frame(spark, "file string, raw_text string", uploads))) == expected
+    from_table = text_files.split_lines(frame(spark, "file string, raw_text string", uploads))
+    assert bag(from_table) == expected
 
 
 def test_a_large_file_is_numbered_across_its_blocks(spark, tmp_path, setting):

@@ -89,8 +89,9 @@ def test_adding_totals_rewrites_only_the_touched_buckets(spark, store, setting):
     store = reopened(store)
 
     def add(*changes):
+        batch = frame(spark, "key int, n long", changes)
         with store.update():
-            add_totals(store, COUNTS, frame(spark, "key int, n long", changes), ["key"], F.col("n") > 0)
+            add_totals(store, COUNTS, batch, ["key"], keep=F.col("n") > 0)
         return set(store.read(COUNTS).inputFiles())
 
     before = add(*((key, 1) for key in [None, *range(100)]))
@@ -98,3 +99,13 @@ def test_adding_totals_rewrites_only_the_touched_buckets(spark, store, setting):
     expected = {key: 1 for key in range(100) if key != 7} | {None: 5, 100: 2}
     assert bag(store.read(COUNTS)) == Counter(expected.items())
     assert len(before) == 16 and len(before - after) <= 3
+
+
+def test_many_appends_are_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr("farelex.sources.store.FOLDERS_PER_PART", 2)
+    log = Table("log")
+    for name in "abcd":
+        with store.update():
+            store.append(log, months(spark, (1, name)))
+    assert bag(store.read(log)) == Counter((1, name) for name in "abcd")
+    assert len(store.paths(log)) == 2

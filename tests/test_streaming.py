@@ -121,8 +121,8 @@ def test_a_wrong_clock_is_set_aside_and_costs_no_later_trip(spark, out, deliver)
     job = trips.DailyEarnings(spark, out, year=2022)
     january = [filed(1, 24 * DAY), filed(1, 5000 * DAY), filed(1, 32 * DAY - 1), filed(1, 32 * DAY)]
     deliver(job, january)
-    february = [filed(2, -7 * DAY, amount=7.0), filed(2, -7 * DAY - 1), filed(2, None), trip(1, 2, 0, 0)]
-    days = deliver(job, february)
+    february = [filed(2, -7 * DAY, amount=7.0), filed(2, -7 * DAY - 1), filed(2, None)]
+    days = deliver(job, [*february, trip(month=2, start=0, end=0)])
     assert sorted(rows(days)) == [(date(2022, 1, 25), 2, 0, 6.0), (date(2022, 2, 1), 2, 1, 5.0)]
     assert bag(job.set_aside()) == Counter([january[1], january[3], february[1], february[2]])
 

@@ -6,11 +6,10 @@ from dataclasses import replace
 import pytest
 
 from farelex.jobs import text_tables, word_reports
-from farelex.plans import inputs, words
-from farelex.text import families, frequency, neighbours
+from farelex.plans import inputs
+from farelex.text import coverage, families, frequency, neighbours
 from farelex.text.lexicon import Lemmatizer, lemma_forms
 from tests.builders import EDGE_TEXT, bag, english_lists, frame, rows, text_lines
-from tests.comparison import assert_matches_sql
 
 EDGE_WORDS = [
     ("king", "noun", 2),
@@ -56,14 +55,6 @@ def test_the_word_jobs_reject_a_length_that_is_no_whole_number(spark, lists, n):
             job(spark, "never/opened", lists, n)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_top_lists_match_sql(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    corpus = inputs.corpus(spark, data_dir)
-    assert_matches_sql(frequency.top_words(*corpus, 100), words.TOP_WORDS_SQL, data_dir)
-    assert_matches_sql(frequency.top_tagged_words(*corpus, 100), words.TOP_TAGGED_WORDS_SQL, data_dir)
-
-
 def test_an_irregular_entry_blocks_the_rules_even_if_its_lemma_is_unknown(spark, lists):
     irregular = frame(spark, "irregular_forms", [("leaves", "n", "nowhere")])
     forms = lemma_forms(replace(lists, irregular_forms=irregular))
@@ -72,11 +63,12 @@ def test_an_irregular_entry_blocks_the_rules_even_if_its_lemma_is_unknown(spark,
 
 def test_saved_forms_lemmatize_like_the_word_lists(spark, lists, store):
     saved = Lemmatizer(text_tables.publish_lemma_forms(lists, store), lists.stop_words)
-    assert bag(frequency.tagged_frequencies(text_lines(spark, EDGE_TEXT), saved)) == Counter(EDGE_WORDS)
+    counts = frequency.tagged_frequencies(text_lines(spark, EDGE_TEXT), saved)
+    assert bag(counts) == Counter(EDGE_WORDS)
 
 
 def test_a_stop_word_with_an_apostrophe_is_reported_as_missed(spark, lemmatizer):
-    unknown = frequency.unknown_words(text_lines(spark, [None, "zork"], ["Don't zork"]), lemmatizer)
+    unknown = coverage.unknown_words(text_lines(spark, [None, "zork"], ["Don't zork"]), lemmatizer)
     assert sorted(rows(unknown)) == [("dont", 1, 1, 2, 1, True), ("zork", 2, 2, 1, 2, False)]
 
 

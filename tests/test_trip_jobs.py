@@ -85,7 +85,8 @@ def test_publishing_clean_trips_twice_doubles_nothing(spark, store):
     for _ in range(2):
         saved = trip_tables.publish_clean_trips(frame(spark, "taxi_trips", EDGE_TRIPS), store)
     assert saved.count() == len(EDGE_TRIPS)
-    assert {file.split("/")[-2] for file in saved.inputFiles()} == {f"file_month={m}" for m in "123"}
+    folders = {file.split("/")[-2] for file in saved.inputFiles()}
+    assert folders == {"file_month=1", "file_month=2", "file_month=3"}
 
 
 def test_quarantine_and_accepted_trips_make_up_the_input(spark, store):
@@ -114,7 +115,7 @@ def test_the_newest_issue_wins_in_any_order_of_arrival(spark, issues, store, ord
     assert current == {(1, 0, 1): 2, (2, 2, 2): 1, (2, 2, 4): 1}
 
 
-def test_totals_resume_after_a_stop_without_opening_finished_files(spark, issues, store, monkeypatch):
+def test_totals_resume_without_opening_finished_files(spark, issues, store, monkeypatch):
     def run(paths):
         restarted = TableStore(spark, store.folder.path)
         applied = trip_tables.upsert_month_totals(Delivery.of_files(spark, paths), restarted)

@@ -52,7 +52,8 @@ def test_cancellation_rate_includes_months_without_any(edge_trips):
 
 def test_top_distance_lists_take_any_length(edge_trips):
     totals = trip_totals(edge_trips)
-    assert rows(earnings.top_distance_vendors_year(totals, 1), "vendor_id", "distance") == [(1, 13.0)]
+    yearly = earnings.top_distance_vendors_year(totals, 1)
+    assert rows(yearly, "vendor_id", "distance") == [(1, 13.0)]
     monthly = earnings.top_distance_vendors_month(totals, 1)
     assert bag(monthly, "file_month", "distance") == Counter([(1, 10.0), (2, 2.0), (3, 1.0)])
 
@@ -103,7 +104,10 @@ def test_the_surcharge_takes_its_rate_and_payment_type(trips_of):
 
 def test_the_surcharge_can_swap_the_cohort(edge_trips):
     changes = surcharge.surcharge_cohort_changes(edge_trips)
-    assert bag(changes) == Counter([(1, "leaves", 6.0, 6.013333, 1.5), (2, "enters", 5.99, 6.11, 1.0)])
+    assert sorted(rows(changes)) == [
+        (1, "leaves", 6.0, 6.013333, 1.5),
+        (2, "enters", 5.99, 6.11, 1.0),
+    ]
 
 
 def test_a_sweep_reports_just_the_rates_it_is_given(edge_trips):
