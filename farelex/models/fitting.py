@@ -11,7 +11,7 @@ LAST_TRAINING_MONTH = 10
 
 
 def in_training_months(last_month: int = LAST_TRAINING_MONTH) -> Column:
-    """Models learn from the earlier files of the year, and are judged on the later ones."""
+    """Models learn from the earlier files of the year, and are tested on the later ones."""
     return F.col("file_month") <= last_month
 
 

@@ -78,7 +78,7 @@ class DailyEarnings(FoldingJob):
     """Keeps earnings per mile and cancellations by pickup day current.
 
     A trip is accepted if it was picked up at most ``days_before`` the month of its file in
-    ``year``, or at most ``days_after`` it. The others are set aside. Judging a trip by its file,
+    ``year``, or at most ``days_after`` it. The others are set aside. Checking a trip by its file,
     and not by a watermark, means that a clock years ahead cannot make good trips look late.
     """
 

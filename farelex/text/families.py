@@ -1,6 +1,6 @@
 """Families of tokens that are connected through shared lemmas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelex.operators.checkpoints import checkpoint
@@ -14,18 +14,29 @@ def word_families(lines: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
 
     Two tokens of the text are linked if they can be forms of one lemma under any parts of speech,
     and a family is everything that such links connect. Each token is linked only to the first
-    token of each of its lemmas, which connects the same sets without listing all pairs.
+    token of each of its lemmas, which connects the same sets without listing all pairs. Unknown
+    tokens are families of one and stay out of the graph, so its size is bound by the lexicon.
     """
     stop_list = lemmatizer.stop_words.select(F.col("word").alias("token"))
     tokens = checkpoint(token_counts(lines).join(stop_list, "token", "left_anti"))
-    senses = checkpoint(
-        lemmatizer.forms.select(F.col("form").alias("token"), "lemma").join(tokens, "token", "semi")
+    senses = checkpoint(tokens.join(lemmatizer.forms.selectExpr("form AS token", "lemma"), "token"))
+    return tokens.join(_known_families(senses), "token", "left").select(
+        "token",
+        F.coalesce("family", "token").alias("family"),
+        F.coalesce("family_tokens", F.lit(1)).alias("family_tokens"),
+        F.coalesce("family_count", "count").alias("family_count"),
     )
-    firsts = senses.groupBy("lemma").agg(F.min("token").alias("neighbour"))
-    links = senses.join(firsts, "lemma").select(F.col("token").alias("node"), "neighbour")
+
+
+def _known_families(senses: DataFrame) -> DataFrame:
+    first_form = F.min("token").over(Window.partitionBy("lemma"))
+    links = senses.select(F.col("token").alias("node"), first_form.alias("neighbour"))
     roots = connected_components(links).withColumnRenamed("node", "token")
-    members = tokens.join(roots, "token", "left").withColumn("family", F.coalesce("root", "token"))
-    sizes = members.groupBy("family").agg(
-        F.count("*").alias("family_tokens"), F.sum("count").alias("family_count")
+    members = senses.drop("lemma").distinct().join(roots, "token", "left")
+    kin = Window.partitionBy("family")
+    return members.withColumn("family", F.coalesce("root", "token")).select(
+        "token",
+        "family",
+        F.count("*").over(kin).alias("family_tokens"),
+        F.sum("count").over(kin).alias("family_count"),
     )
-    return members.join(sizes, "family").select("token", "family", "family_tokens", "family_count")

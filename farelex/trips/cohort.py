@@ -2,7 +2,7 @@
 
 A vendor's average is the unweighted mean of its monthly earnings per mile over trips that moved.
 The overall average is the mean over all vendor-months. The functions take vendor-month totals;
-``by`` names further columns, such as a scenario, each value of which is judged by itself.
+``by`` names further columns, such as a scenario, each value of which has its own cohort.
 """
 
 from collections.abc import Sequence
@@ -38,14 +38,14 @@ def vendor_averages(totals: DataFrame, *more: Column, by: Sequence[str] = ()) ->
     )
     overall_mean = F.try_divide(F.sum("ratio_sum"), F.sum("ratios"))
     vendor_avg, total_avg = F.try_divide("ratio_sum", "ratios"), F.col("total_avg")
-    judged = with_overall(vendors, "total_avg", overall_mean, within=by).withColumns(
+    compared = with_overall(vendors, "total_avg", overall_mean, within=by).withColumns(
         {
             "vendor_avg": vendor_avg.cast("double"),
             "total_avg": total_avg.cast("double"),
             "above": F.coalesce(vendor_avg - total_avg > F.lit(TIE_MARGIN), F.lit(False)),
         }
     )
-    return judged.drop("ratio_sum", "ratios")
+    return compared.drop("ratio_sum", "ratios")
 
 
 def in_cohort() -> Column:
