@@ -1,9 +1,11 @@
 """Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (shared and posixpath.normpath(urlsplit(shared).path) not in current):
         context.setCheckpointDir(shared or local_stand_in(context.master))
     return context.getCheckpointDir()
 

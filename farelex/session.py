@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative and streaming jobs repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -65,7 +65,8 @@ def vendor_peak_load(trips: DataFrame) -> DataFrame:
         .withColumn("day", F.col("ts").cast("date"))
     )
     in_day = Window.partitionBy("vendor_id", "day").orderBy("ts")
-    loads = instants.withColumn("load", F.sum("change").over(in_day))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loads = instants.withColumn("load", F.sum("change").over(so_far))
     days = _earliest_peak(loads, "vendor_id", "day")
     carried = F.sum("change").over(Window.partitionBy("vendor_id").orderBy("day")) - F.col("change")
     peaks = _earliest_peak(days.withColumn("load", F.col("load") + carried), "vendor_id")

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with clock changes exposes any conversion of the zoneless timestamps.
