@@ -6,9 +6,10 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from farelex.operators.checkpoints import checkpoint
+from farelex.operators.frames import overall
 
 BROADCAST_SETTING = "spark.farelex.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -18,13 +19,16 @@ HOT_KEY_SAMPLE = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether it is within ``spark.farelex.broadcastBytes``."""
+    """Measure ``table`` and tell whether it is within ``spark.farelex.broadcastBytes``.
+
+    Nested columns are not measured, so a table that has any never fits.
+    """
     row_bytes = F.lit(16 + 8 * len(table.columns)).cast("long")
     for field in table.schema:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            return False
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)) * 8
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
@@ -58,7 +62,7 @@ class JoinSide:
         """At most ``HOT_KEYS`` keys, each with a number of salts in step with its share."""
         sample = self.rows.select(*self.keys).sample(HOT_KEY_SAMPLE, seed=0)
         counts = checkpoint(sample.groupBy(*self.keys).agg(F.count("*").alias("_rows")))
-        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+        share = F.col("_rows") / overall(counts, F.sum("_rows"))
         salts = counts.select(*self.keys, F.ceil(share * HOT_KEYS).cast("int").alias("_salts"))
         return checkpoint(salts.where(F.col("_salts") > 1))
 

@@ -163,17 +163,20 @@ class TableStore:
         return StructType.fromJson(self._state["tables"][table.name]["schema"])
 
     def _bucket(self, table: Table) -> Column:
-        return F.pmod(F.xxhash64(*table.bucket_by), F.lit(self._state["buckets"])).cast("int")
+        """Keys are hashed as text, so that an id falls in one bucket whatever its integer type."""
+        keys = (F.col(name).cast("string") for name in table.bucket_by)
+        return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
 
     def _save(self, table: Table, rows: DataFrame, parts: Parts | None) -> None:
         if not self._updating:
             raise RuntimeError("Tables change only inside `with store.update():`")
         kept: dict[str, list[str]] = {}
+        schema = rows.schema
         if parts is not None and self.has(table):
             replaced = set(map(str, parts))
             saved = self._folders_by_part(table)
             kept = {part: folders for part, folders in saved.items() if part not in replaced}
-        schema = _widened(self._schema(table), rows.schema) if kept else rows.schema
+            schema = _widened(self._schema(table), schema)
         for part, folder in self._write(table, rows).items():
             kept[part] = [*kept.get(part, []), folder]
         self._state["tables"][table.name] = {"schema": schema.jsonValue(), "parts": kept}

@@ -21,6 +21,7 @@ from farelex.functions.trips import (
     surcharged_cents,
 )
 from farelex.operators.checkpoints import checkpoint
+from farelex.operators.frames import overall
 from farelex.trips.cohort import in_cohort, mean_monthly_cancellations, vendor_averages
 from farelex.trips.earnings import vendor_rankings
 from farelex.trips.totals import VENDOR_MONTH, scenario_totals, sums
@@ -108,7 +109,7 @@ def surcharge_rate_sweep(trips: DataFrame, rates_bp: Sequence[int] = SWEEP_RATES
     vendors = vendor_averages(
         scenario_totals(trips, prices), *sums("cents", "canceled_trips"), by=["scenario"]
     ).withColumnRenamed("scenario", "rate_bp")
-    unsurcharged = vendors.where(F.col("rate_bp") == 0).agg(F.sum("cents")).scalar()
+    unsurcharged = overall(vendors.where(F.col("rate_bp") == 0), F.sum("cents"))
     outcomes = vendors.groupBy("rate_bp").agg(
         F.sum("cents").alias("cents"),
         F.max("total_avg").alias("total_avg"),

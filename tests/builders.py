@@ -11,6 +11,13 @@ from pyspark.sql.types import StructType
 from farelex.sources.tables import SCHEMAS
 from farelex.sources.word_lists import WordLists
 
+# With these settings small data takes the paths of large data.
+AS_IF_LARGE = {
+    "spark.farelex.broadcastBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def frame(spark: SparkSession, schema: str, data) -> DataFrame:
     """A DataFrame of tuples. ``schema`` is a column list or the name of a known table."""

@@ -7,9 +7,13 @@ import pytest
 from farelex.session import build_session
 from farelex.sources.store import TableStore
 from tests import awkward_data
+from tests.builders import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Hundreds of tiny queries finish sooner without the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Hundreds of tiny queries finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with clock changes exposes any conversion of the zoneless timestamps.
@@ -76,7 +80,6 @@ def setting(spark):
 
 @pytest.fixture
 def as_if_large(setting):
-    """Make small data take the paths of large data: nothing broadcast, no partitions merged."""
-    setting("spark.farelex.broadcastBytes", "0")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Broadcast nothing and merge no partitions, for one test."""
+    for name, value in AS_IF_LARGE.items():
+        setting(name, value)

@@ -1,5 +1,7 @@
 """Every ready-made query against its equivalent SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farelex.plans import (
@@ -16,6 +18,7 @@ from farelex.plans import (
     words,
 )
 from farelex.plans.catalog import QUERIES
+from tests.builders import AS_IF_LARGE
 from tests.comparison import assert_matches_sql
 
 SQL = {
@@ -124,19 +127,31 @@ SQL = {
 WITHOUT_SQL = [query for query in QUERIES.values() if query not in SQL]
 
 
-@pytest.mark.parametrize("query", SQL)
-def test_matches_sql_on_the_given_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), SQL[query], small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The comparison of each selected query on one folder.
 
+    Tiny queries mostly wait, so several run at once. The awkward rows also take the paths of
+    large data.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward_dir":
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
 
-@pytest.mark.parametrize("query", SQL)
-def test_matches_sql_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL[query], awkward_dir)
+    def compare(query):
+        assert_matches_sql(query(session, data_dir), SQL[query], data_dir)
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_matches_sql_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), SQL[query], empty_dir)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

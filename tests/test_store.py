@@ -109,3 +109,16 @@ def test_many_appends_are_compacted(spark, store, monkeypatch):
             store.append(log, months(spark, (1, name)))
     assert bag(store.read(log)) == Counter((1, name) for name in "abcd")
     assert len(store.paths(log)) == 2
+
+
+def test_a_key_has_one_bucket_whatever_its_integer_type(spark, store):
+    for key in range(4):
+        narrow, wide = (frame(spark, f"key {kind}", [(key,)]) for kind in ("int", "long"))
+        assert store.buckets_of(COUNTS, narrow) == store.buckets_of(COUNTS, wide)
+
+
+def test_replacing_the_only_part_keeps_the_columns(spark, store):
+    store.publish(MONTHS, months(spark, (1, "a")))
+    with store.update():
+        store.replace(MONTHS, frame(spark, "fee double, month int", [(1.5, 1)]), parts=[1])
+    assert bag(store.read(MONTHS)) == Counter([(1, None, 1.5)])
