@@ -27,10 +27,8 @@ def require_count(name: str, value: object) -> int:
 def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows by ``order``, in that order and numbered in ``rank``."""
     k = require_count("k", k)
-    if k > LARGEST_LIMIT:
-        return ranked(rows, order).where(F.col("rank") <= k)
-    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(k).withColumn("rank", rank)
+    candidates = rows.orderBy(*order).limit(k) if k <= LARGEST_LIMIT else rows
+    return ranked(candidates, order).where(F.col("rank") <= k)
 
 
 def top_per_group(rows: DataFrame, k: int, order: Order, within: Sequence[str]) -> DataFrame:

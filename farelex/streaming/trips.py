@@ -18,8 +18,9 @@ from farelex.trips.cohort import canceled_trips_per_month
 from farelex.trips.surcharge import card_surcharge
 from farelex.trips.totals import VENDOR_MONTH, earnings_columns, trip_totals
 
-MOVING_TOTALS = Table("moving_totals", bucket_by=VENDOR_MONTH)
-VENDOR_TOTALS = Table("vendor_totals", bucket_by=VENDOR_MONTH)
+# A batch has trips of most vendors but of few months, so totals are filed by month.
+MOVING_TOTALS = Table("moving_totals", bucket_by=("file_month",))
+VENDOR_TOTALS = Table("vendor_totals", bucket_by=("file_month",))
 COHORT_CANCELLATIONS = Table("cohort_cancellations")
 DAILY_TOTALS = Table("daily_totals", bucket_by=("pickup_date",))
 SET_ASIDE = Table("set_aside")

@@ -28,6 +28,7 @@ SINGLE_SCAN = {
     trip_patterns.cancellation_hotspots: "taxi_trips",
     trip_patterns.trimmed_earnings_per_mile: "taxi_trips",
     trip_patterns.zone_expected_earnings: "taxi_trips",
+    words.top_corpus_words: "text_lines",
     words.word_counts: "text_lines",
     words.word_collocations: "text_lines",
     words.distinctive_words_per_work: "text_lines",
