@@ -36,5 +36,8 @@ def vendor_segments(trips: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(habits)
-    clustering = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment")
+    # One seeding step per segment finds enough different centres even if most vendors are alike.
+    clustering = KMeans(
+        k=segments, initSteps=segments, maxIter=40, tol=1e-3, seed=seed, predictionCol="segment"
+    )
     return clustering.fit(points).transform(points).drop("features")

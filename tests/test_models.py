@@ -113,6 +113,14 @@ def test_equal_vendors_share_a_segment_when_there_are_too_few_kinds(spark):
     assert segment[1] == segment[2] != segment[3] and len(segment) == 3
 
 
+def test_all_segments_are_used_when_nearly_all_vendors_are_of_three_kinds(spark):
+    kinds = [{"paid": 1}, {"miles": 9.0}, {"start": 720}]
+    data = [trip(vendor, **kinds[vendor % 3]) for vendor in range(900)]
+    data += [trip(1000 + n, paid=paid) for n in range(10, 30) for paid in [1] * n + [2]]
+    labels = rows(segments.vendor_segments(frame(spark, "taxi_trips", data)), "segment")
+    assert set(labels) == {(0,), (1,), (2,), (3,)}
+
+
 def test_endings_tell_the_part_of_speech_of_held_out_lemmas(spark, small_dir):
     guesses = learning.guess_word_pos(spark, small_dir).toPandas()
     test, corpus = guesses[guesses.source == "test"], guesses[guesses.source == "corpus"]
