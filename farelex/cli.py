@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from farelex.functions.amounts import exact
 from farelex.functions.trips import SURCHARGE_RATE
-from farelex.jobs import trip_reports, trip_tables, word_reports
+from farelex.jobs import text_tables, trip_reports, trip_tables, word_reports
 from farelex.jobs.editions import SavedCorpus, SavedWordCounts
 from farelex.plans import inputs
 from farelex.plans.catalog import QUERIES
 from farelex.session import build_session
 from farelex.sources.store import Table, TableStore
 from farelex.sources.tables import SCHEMAS, stream_table
-from farelex.sources.trip_files import Delivery
+from farelex.sources.trip_files import Delivery, load_monthly_trips
 from farelex.sources.word_lists import WordLists
 from farelex.sources.wordnet import read_wordnet
 from farelex.streaming import text, trips
@@ -48,6 +48,15 @@ def quick_look(args: Arguments) -> None:
     _deliver_reports(trip_reports.quick_look_reports(build_session(), paths, args.rate), args)
 
 
+def validate(args: Arguments) -> None:
+    """Clean monthly trip files, and save the usable trips apart from the quarantined ones."""
+    spark = build_session()
+    raw_trips = load_monthly_trips(spark, _without_repeats(args.files))
+    quarantine = trip_tables.quarantine_trips(raw_trips, TableStore(spark, args.store))
+    failures = quarantine.selectExpr("explode(split(reasons, ',')) AS reason")
+    failures.groupBy("reason").count().orderBy("reason").show()
+
+
 def top_words(args: Arguments) -> None:
     """List the most frequent lemmas of plain text files."""
     spark = build_session()
@@ -56,6 +65,19 @@ def top_words(args: Arguments) -> None:
     _deliver("top_tagged_words" if args.tagged else "top_words", words, args.store, args.n)
 
 
+def index(args: Arguments) -> None:
+    """Save a concordance of the corpus."""
+    spark = build_session()
+    store = TableStore(spark, args.store)
+    text_tables.publish_word_index(*inputs.corpus(spark, args.data_dir), store)
+
+
+def look_up(args: Arguments) -> None:
+    """Show the works and lines in which a lemma occurs, from a saved concordance."""
+    entries = text_tables.look_up_word(TableStore(build_session(), args.store), args.lemma)
+    entries.orderBy(entries["count"].desc(), "work_id").show(args.rows, truncate=80)
+
+
 def import_wordnet(args: Arguments) -> None:
     """Turn a WordNet database and a stop list into the word lists for English."""
     read_wordnet(build_session(), args.database, args.stop_list).write(args.data_dir)
@@ -131,6 +153,12 @@ def labelled_path(argument: str) -> tuple[str, str]:
     return label, path
 
 
+def monthly_path(argument: str) -> tuple[int, str]:
+    """Parse ``MONTH=PATH``."""
+    month, path = labelled_path(argument)
+    return int(month), path
+
+
 def issued_path(argument: str) -> tuple[tuple[int, int], str]:
     """Parse ``MONTH:ISSUE=PATH``."""
     label, path = labelled_path(argument)
@@ -158,12 +186,24 @@ def _parser() -> argparse.ArgumentParser:
         "files", nargs="+", type=labelled_path, metavar="LABEL=PATH"
     )
 
+    options = command(validate)
+    options.add_argument("store")
+    options.add_argument("files", nargs="+", type=monthly_path, metavar="MONTH=PATH")
+
     options = command(top_words, saving)
     options.add_argument("text", help="a text file, or a folder of them")
     options.add_argument("--word-lists", required=True, help="the folder with the word lists")
     options.add_argument("-n", type=int, default=100, help="how many words to list")
     options.add_argument("--tagged", action="store_true", help="count each category apart")
 
+    options = command(index)
+    options.add_argument("store")
+    options.add_argument("data_dir", help="the folder with the lines and the word lists")
+
+    options = command(look_up, showing)
+    options.add_argument("store")
+    options.add_argument("lemma")
+
     options = command(import_wordnet)
     options.add_argument("database", help="the folder with index.noun, noun.exc and so on")
     options.add_argument("stop_list", help="a text file with one stop word per line")

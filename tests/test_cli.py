@@ -37,6 +37,17 @@ def test_reports_are_shown_or_saved(spark, run, trip_file, tmp_path):
     assert TableStore(spark, tmp_path / "out").read(Table("base_earnings_per_month")).count() == 36
 
 
+def test_validation_counts_the_failed_checks(run, trip_file, tmp_path):
+    shown = run("validate", tmp_path / "out", f"1={trip_file}", f"2={trip_file}")
+    assert re.search(r"no_vendor\| +4\|", shown)
+
+
+def test_a_lemma_is_found_in_the_saved_index(run, awkward_dir, tmp_path):
+    assert "holds no table" in run("look-up", tmp_path, "42", status=1)
+    run("index", tmp_path, awkward_dir)
+    assert re.search(r"42\| +1\| +\d+\| *\[", run("look-up", tmp_path, "42"))
+
+
 def test_top_words_of_a_text_file(run, awkward_dir, tmp_path):
     path = tmp_path / "text.txt"
     path.write_text("Ba zork, zork! ba quux")
