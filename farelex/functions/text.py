@@ -14,14 +14,14 @@ CATEGORIES = {"n": "noun", "v": "verb", "a": "adjective", "r": "adverb"}
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def strip_punctuation(text: Column | str) -> Column:
+def strip_punctuation(text: Column | str, punctuation: str = PUNCTUATION) -> Column:
     """Delete punctuation without putting anything in its place: ``go,now`` gives ``gonow``."""
-    return F.regexp_replace(text, f"[{re.escape(PUNCTUATION)}]", "")
+    return F.regexp_replace(text, f"[{re.escape(punctuation)}]" if punctuation else "", "")
 
 
-def normalize(text: Column | str) -> Column:
+def normalize(text: Column | str, punctuation: str = PUNCTUATION) -> Column:
     """Text in lower case and without punctuation."""
-    return F.lower(strip_punctuation(text))
+    return F.lower(strip_punctuation(text, punctuation))
 
 
 def split_on_space(text: Column | str) -> Column:
@@ -34,9 +34,9 @@ def drop_empty(pieces: Column) -> Column:
     return F.array_remove(pieces, "")
 
 
-def tokens_of(text: Column | str) -> Column:
+def tokens_of(text: Column | str, punctuation: str = PUNCTUATION) -> Column:
     """The array of a text's tokens in reading order."""
-    return drop_empty(split_on_space(normalize(text)))
+    return drop_empty(split_on_space(normalize(text, punctuation)))
 
 
 def lines_of(raw_text: Column | str) -> Column:

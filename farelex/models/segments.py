@@ -31,10 +31,16 @@ def vendor_habits(trips: DataFrame) -> DataFrame:
 
 
 def vendor_segments(trips: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each vendor's habits and its ``segment``, a k-means cluster numbered from 0."""
+    """Each vendor's habits and its ``segment``, a k-means cluster numbered from 0.
+
+    With no more different habits than segments there is nothing to cluster, and each gets its own.
+    """
     habits = checkpoint(vendor_habits(trips))
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
+    profile = F.array(*SHARES)
+    kinds = sorted(row[0] for row in habits.select(profile).distinct().head(segments + 1))
+    if len(kinds) <= segments:
+        place = F.array_position(F.lit(kinds).cast("array<array<double>>"), profile)
+        return habits.withColumn("segment", (place - 1).cast("int"))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(habits)
     # One seeding step per segment finds enough different centres even if most vendors are alike.
     clustering = KMeans(

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelex.functions.text import tokens_of
+from farelex.functions.text import PUNCTUATION, tokens_of
 from farelex.operators.lookup import Lookup
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
+def tokenize(lines: DataFrame, punctuation: str = PUNCTUATION) -> DataFrame:
     """Replace the column ``line`` by one row per ``token``, with ``token_no`` from 1."""
     others = [name for name in lines.columns if name != "line"]
-    tokens = lines.select(*others, F.posexplode(tokens_of("line")).alias("token_no", "token"))
-    return tokens.withColumn("token_no", F.col("token_no") + 1)
+    tokens = F.posexplode(tokens_of("line", punctuation)).alias("token_no", "token")
+    return lines.select(*others, tokens).withColumn("token_no", F.col("token_no") + 1)
 
 
 def token_counts(lines: DataFrame, *by: str) -> DataFrame:

@@ -57,6 +57,12 @@ def test_lines_match_plain_python(spark, files):
     assert rows(result) == [(lines(file),) for file in files]
 
 
+def test_the_punctuation_can_be_chosen(spark):
+    line = frame(spark, "line string", [("Well-met, (King)",)])
+    choices = line.select(text.tokens_of("line", "^(-)"), text.tokens_of("line", ""))
+    assert rows(choices) == [(["wellmet,", "king"], ["well-met,", "(king)"])]
+
+
 def test_a_very_long_line_is_kept_whole(spark):
     file = spark.range(1).select(F.repeat(F.lit("Word, "), 500_000).alias("file"))
     line = F.get(text.lines_of("file"), 0)

@@ -113,6 +113,10 @@ def test_equal_vendors_share_a_segment_when_there_are_too_few_kinds(spark):
     assert segment[1] == segment[2] != segment[3] and len(segment) == 3
 
 
+def test_a_lone_vendor_gets_the_first_segment(spark):
+    assert rows(segments.vendor_segments(frame(spark, "taxi_trips", [trip()])), "segment") == [(0,)]
+
+
 def test_all_segments_are_used_when_nearly_all_vendors_are_of_three_kinds(spark):
     kinds = [{"paid": 1}, {"miles": 9.0}, {"start": 720}]
     data = [trip(vendor, **kinds[vendor % 3]) for vendor in range(900)]
