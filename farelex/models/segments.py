@@ -42,8 +42,8 @@ def vendor_segments(trips: DataFrame, segments: int = 4, seed: int = 0) -> DataF
         place = F.array_position(F.lit(kinds).cast("array<array<double>>"), profile)
         return habits.withColumn("segment", (place - 1).cast("int"))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(habits)
-    # One seeding step per segment finds enough different centres even if most vendors are alike.
-    clustering = KMeans(
-        k=segments, initSteps=segments, maxIter=40, tol=1e-3, seed=seed, predictionCol="segment"
-    )
-    return clustering.fit(points).transform(points).drop("features")
+    # One seeding step per segment finds enough different centres even if most vendors are alike,
+    # and the row solver, unlike the block solver, copes should it still find fewer.
+    clustering = KMeans(k=segments, initSteps=segments, solver="row", maxIter=40, tol=1e-3)
+    model = clustering.setSeed(seed).setPredictionCol("segment").fit(points)
+    return model.transform(points).drop("features")
