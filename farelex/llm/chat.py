@@ -13,8 +13,8 @@ from farelex.llm.chat_parts import ChatFormat, Flattener, read_turns, typed_part
 from farelex.llm.columns import or_empty
 from farelex.llm.records import map_records
 
-PARTS_TYPE = """array<struct<
-    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"""
+PARTS_TYPE = """array<struct<type: string, text: string, uri: string,
+    width: int, height: int, seconds: double, pages: int>>"""
 SEGMENT_TURNS = 256
 SEGMENT_CHARS = 1 << 20
 

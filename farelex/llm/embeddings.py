@@ -165,7 +165,9 @@ def _turned(given: np.ndarray, axes: np.ndarray) -> np.ndarray:
     return _unit(given) @ axes if given.shape[1] == len(axes) else _unit(given)
 
 
-def _in_blocks(vectors: DataFrame, axes: Broadcast, block_values: int, ties: list[str]) -> DataFrame:
+def _in_blocks(
+    vectors: DataFrame, axes: Broadcast, block_values: int, ties: list[str]
+) -> DataFrame:
     """Number the vectors along the first axis as ``node``, and cut that order into blocks."""
 
     @F.arrow_udf("double")

@@ -94,11 +94,12 @@ https://mozilla.org/MPL/2.0/.""",
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """``(license, text)`` for each wording, and for each licence's titles, mentions and SPDX tag."""
+    """``(license, text)`` for each wording, and each licence's titles, mentions and SPDX tag."""
     templates = list(WORDINGS.items())
     for identifier, names in NAMES.items():
         templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
-        templates += [(identifier, lead + name) for name in names for lead in ("", "Licensed under ")]
+        for name in names:
+            templates += [(identifier, name), (identifier, f"Licensed under {name}")]
     return constant_table(spark, templates, ["license", "text"])
 
 

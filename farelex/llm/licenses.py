@@ -22,7 +22,7 @@ _LICENSE_FILE = (
 )
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|warrant|public domain|commons|\bcc[0 -]"
 _COMMENT_HEADER = (
-    r'(?s)\A(?:[\s﻿]*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;|%|<\?)[^\n]*+))*+'
+    r'(?s)\A(?:[\s\ufeff]*+(?:/\*.*?\*/|<!--.*?-->|""".*?"""|(?:#|//|--|;|%|<\?)[^\n]*+))*+'
 )
 _FIRST_PARAGRAPH = r"\A\s*+(?:[^\S\n]*+\S[^\n]*+\n?)*+"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
@@ -34,7 +34,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``license``, ``evidence``, ``similarity`` and ``license_path`` to ``(repo, path, text)``.
 
-    ``templates`` has any number of ``(license, text)`` per licence. The evidence is ``license_file``
+    ``templates`` has one or more ``(license, text)`` per licence. The evidence is ``license_file``
     or ``notice`` if the file itself matches one, and otherwise ``inherited`` from the licence file
     at ``license_path``. Several licence files in one directory all apply, joined by ``AND``. One
     that matches no template gives ``NOASSERTION``, and hides those further up all the same. Where
@@ -46,14 +46,14 @@ def scan_licenses(
     columns pass through, unless a result column of the same name replaces them.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
     carried = Carried(files, RESULT_COLUMNS)
     rows = files.select(
         *carried.stowed,
         "repo",
         "path",
         F.regexp_extract(F.array_join(steps, "/"), r"(?s)\A(.*)/", 1).alias("directory"),
-        is_license_file.alias("is_license_file"),
+        name.rlike(_LICENSE_FILE).alias("is_license_file"),
         digest(or_empty("text")).alias("content"),
         or_empty("text").alias("text"),
     )
@@ -126,15 +126,17 @@ def _passages(text: Column) -> Column:
     def legal(pieces: Column) -> Column:
         return F.filter(pieces, lambda piece: piece.rlike(_LEGAL_WORDS))
 
-    title, header = (F.regexp_extract(text, part, 0) for part in (_FIRST_PARAGRAPH, _COMMENT_HEADER))
-    blocks = F.when(F.col("is_license_file"), F.array(text, title)).otherwise(legal(F.array(header)))
+    whole_and_title = F.array(text, F.regexp_extract(text, _FIRST_PARAGRAPH, 0))
+    header = F.array(F.regexp_extract(text, _COMMENT_HEADER, 0))
+    blocks = F.when(F.col("is_license_file"), whole_and_title).otherwise(legal(header))
     sentences = F.transform(legal(F.split(text, "\n")), lambda line: F.split(line, _SENTENCE_END))
     return F.array_union(blocks, legal(F.flatten(sentences)))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     def with_pairs(tokens: Column) -> Column:
-        pairs = F.transform(tokens, lambda word, at: F.concat(word, F.lit(" "), F.get(tokens, at + 1)))
+        space = F.lit(" ")
+        pairs = F.transform(tokens, lambda word, at: F.concat(word, space, F.get(tokens, at + 1)))
         return F.concat(tokens, F.array_compact(pairs))
 
     terms = let(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0), with_pairs)

@@ -158,8 +158,8 @@ def _with_words_before(rows: DataFrame, sizes: DataFrame, sources: DataFrame) ->
         return by_source.attach(frame).withColumn("cell", cell)
 
     def preceding(within: Sequence[str], order: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(so_far) - F.col("size")
+        ordered = Window.partitionBy(*within).orderBy(order)
+        return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     keys = ["source", "cell"]
     cell_sizes = in_cells(sizes).groupBy(*keys).agg(F.sum("size").alias("size"))

@@ -108,7 +108,7 @@ def resolve_revisits(
     }
     is_resolved = F.col("resolution") == RESOLVED
     made_whole = judged.withColumns(
-        {name: F.when(is_resolved, value).otherwise(F.col(name)) for name, value in restored.items()}
+        {name: F.when(is_resolved, new).otherwise(F.col(name)) for name, new in restored.items()}
     )
     others = numbered.where("role != 'revisit'")
     everything = made_whole.unionByName(others, allowMissingColumns=True)
@@ -121,10 +121,9 @@ def _latest_earlier(numbered: DataFrame) -> DataFrame:
     The events are range-partitioned by URL and time, which spreads even one URL over many tasks.
     A revisit that no response precedes in its partition takes the last of the partitions before.
     """
-    events = numbered.where("role != 'other'").dropna(subset=["canonical_url", "fetched_at"]).select(
-        "canonical_url", "fetched_at", (F.col("role") == "full").alias("is_full"), "record_id", "row"
-    )
-    order = events.columns
+    order = ["canonical_url", "fetched_at", "is_full", "record_id", "row"]
+    placed = numbered.where("role != 'other'").dropna(subset=["canonical_url", "fetched_at"])
+    events = placed.withColumn("is_full", F.col("role") == "full").select(*order)
     parts = checkpoint(events.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
 
     response = F.when(F.col("is_full"), F.struct(*order))
