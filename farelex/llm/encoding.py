@@ -1,17 +1,23 @@
 """Texts to token ids, held as little-endian unsigned 32-bit numbers."""
 
-import os
 import struct
-from collections.abc import Sequence
-from itertools import chain, filterfalse
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, batched, islice, pairwise
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
+CACHED_WORDS = 650_000
+
+_WORDS_PER_CALL = 200
 
 # Words and gaps on which a tokenizer shows whether white space does more than separate words.
-_PROBE = b"One two  three's\n\n4 5,\t(six)\r\n! ? \x0b-\x0c- "
+_PROBE = "One two  three's\n\n4 5,\t(six)\r\n! ? \x0b-\x0c- "
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -20,32 +26,56 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 class Encoder:
-    """One task's tokenizer, made from the content of a ``tokenizers`` JSON file.
+    """A tokenizer made from the content of a ``tokenizers`` JSON file.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each different
-    word is then encoded only once, which gives the same ids several times faster.
+    word is then encoded only once, which gives the same ids several times faster. The first
+    ``CACHED_WORDS`` are remembered from call to call.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self.by_word = self._whole([_PROBE]) == [b"".join(self._whole(_PROBE.split()))]
+        self.by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, with no special tokens added."""
         if not self.by_word:
-            return self._whole(texts)
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        self._known.update(zip(new, self._whole(new)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [id_bytes(encoding.ids) for encoding in encodings]
+            return [self._whole(text.decode(errors="replace")) for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, different), object, len(different))
+        is_new = np.equal(ids, None)
+        ids[is_new] = np.fromiter(self._words(different[is_new]), object)
+        room = CACHED_WORDS - len(self._known)
+        self._known.update(islice(zip(different[is_new], ids[is_new]), room))
+        in_order = pa.array(ids, pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+
+    def _words(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        """The ids of each word. Many are encoded in one call, and told apart by their offsets."""
+        for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = list(accumulate((len(word) + 1 for word in some), initial=0))
+            cuts = np.searchsorted([start for start, _ in encoding.offsets], starts) * ID_BYTES
+            joined = id_bytes(encoding.ids)
+            yield from [joined[start:end] for start, end in pairwise(cuts.tolist())]
+
+    def _whole(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def worker_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker, which outlives the task."""
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+
+    def fetch() -> Encoder:
+        own_copy = shared.value
+        if "encoder" not in own_copy:
+            own_copy["encoder"] = Encoder(own_copy["definition"])
+        return own_copy["encoder"]
+
+    return fetch

@@ -9,8 +9,6 @@ import heapq
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark import TaskContext
@@ -18,15 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelex.llm.columns import or_empty, unit_interval
-from farelex.llm.encoding import ID_BYTES, Encoder, id_bytes
-from farelex.llm.records import map_records
+from farelex.llm.encoding import ID_BYTES, Encoder, id_bytes, worker_encoder
+from farelex.llm.records import map_records, portions
 from farelex.operators.frames import overall
 from farelex.operators.lookup import Lookup
 from farelex.operators.ranking import ranked_with_share
 
 POOL_BYTES = 32 << 20
-_MOST_DOCS = 200_000
-_DOCS_AT_ONCE = 64
+
+# A pool that turns out larger than this is packed in portions.
+_PORTION_DOCS = 200_000
+_PORTION_ID_BYTES = 64 << 20
 
 _SEQUENCES = """sequence_id long, token_ids binary, n_tokens long, cost double, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -120,11 +120,12 @@ def pack_sequences(
     size = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     pools = math.ceil(size / pool_bytes)
     pool = F.greatest(F.lit(0), F.least(F.floor(F.col("progress") * pools), F.lit(pools - 1)))
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = worker_encoder(docs.sparkSession, tokenizer_file)
 
     def pack(records: Iterator[dict]) -> Iterator[dict]:
-        encoded = _encoded(records, Encoder(definition.value), id_bytes([layout.end_id]))
-        sequences = _packed(encoded, layout, most_tokens=max(pool_bytes // 2, layout.capacity))
+        encoded = _encoded(records, encoder(), id_bytes([layout.end_id]))
+        parts = portions(encoded, _PORTION_DOCS, _PORTION_ID_BYTES)
+        sequences = (sequence for part in parts for sequence in _sequences(part, layout))
         for number, sequence in enumerate(sequences, TaskContext.get().partitionId() << 32):
             yield {"sequence_id": number, **sequence}
 
@@ -169,33 +170,17 @@ def with_stored_progress(docs: DataFrame) -> DataFrame:
     return splits.attach(rows, "left").select("doc_id", "text", progress)
 
 
-def _encoded(
-    docs: Iterator[dict], encoder: Encoder, end: bytes
-) -> Iterator[tuple[int | None, bytes]]:
-    for chunk in batched(docs, _DOCS_AT_ONCE):
-        for doc, ids in zip(chunk, encoder.encode([doc["text"] for doc in chunk])):
-            yield doc["doc_id"], ids + end
-
-
-def _packed(
-    encoded: Iterator[tuple[int | None, bytes]], layout: SequenceFormat, most_tokens: int
-) -> Iterator[dict]:
-    """The sequences of a pool. One that turns out larger than planned is packed in portions."""
-    portion, tokens = [], 0
-    for doc_id, ids in encoded:
-        portion.append((doc_id, ids))
-        tokens += len(ids) // ID_BYTES
-        if tokens >= most_tokens or len(portion) >= _MOST_DOCS:
-            yield from _sequences(portion, layout)
-            portion, tokens = [], 0
-    yield from _sequences(portion, layout)
+def _encoded(docs: Iterator[dict], encoder: Encoder, end: bytes) -> Iterator[dict]:
+    for some in portions(docs):
+        for doc, ids in zip(some, encoder.encode([doc["text"] for doc in some])):
+            yield {"doc_id": doc["doc_id"], "ids": ids + end}
 
 
-def _sequences(docs: Sequence[tuple[int | None, bytes]], layout: SequenceFormat) -> Iterator[dict]:
-    for pieces in balance([len(ids) // ID_BYTES for _, ids in docs], layout):
+def _sequences(docs: Sequence[dict], layout: SequenceFormat) -> Iterator[dict]:
+    for pieces in balance([len(doc["ids"]) // ID_BYTES for doc in docs], layout):
         content, records, offset = [], [], 0
         for document, start, length in pieces:
-            doc_id, ids = docs[document]
+            doc_id, ids = docs[document]["doc_id"], docs[document]["ids"]
             content.append(ids[start * ID_BYTES : (start + length) * ID_BYTES])
             records.append((doc_id, start, length, len(ids) // ID_BYTES, offset))
             offset += length

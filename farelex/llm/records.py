@@ -1,14 +1,14 @@
 """Streaming a partition through Python as plain records, in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_ROWS = 1_024
-_BATCH_BYTES = 4 << 20
+BATCH_ROWS = 2_048
+BATCH_BYTES = 4 << 20
 
 
 def map_records(
@@ -18,19 +18,28 @@ def map_records(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for record in convert(_records(batches)):
-            held.append(record)
-            size += sum(len(value) for value in record.values() if isinstance(value, (str, bytes)))
-            if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+        for portion in portions(convert(_records(batches))):
+            yield pa.RecordBatch.from_pylist(portion, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def portions(
+    records: Iterable[dict], most_rows: int = BATCH_ROWS, most_bytes: int = BATCH_BYTES
+) -> Iterator[list[dict]]:
+    """Runs of records that end once they reach a number of rows, or of text and binary bytes."""
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += sum(len(value) for value in record.values() if isinstance(value, (str, bytes)))
+        if len(held) >= most_rows or size >= most_bytes:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for start in range(0, len(batch), _BATCH_ROWS):
-            yield from batch.slice(start, _BATCH_ROWS).to_pylist()
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield from batch.slice(start, BATCH_ROWS).to_pylist()

@@ -60,14 +60,16 @@ def test_long_pieces_are_paired_with_short_ones():
 
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
-def test_the_encoder_gives_the_ids_of_the_whole_text(name, by_word):
+def test_the_encoder_gives_the_ids_of_the_whole_text(monkeypatch, name, by_word):
+    monkeypatch.setattr("farelex.llm.encoding.CACHED_WORDS", 500)
     definition = Path(os.environ["TOKENIZER_DIR"], f"{name}.json").read_text("utf-8")
     encoder, tokenizer, draw = Encoder(definition), Tokenizer.from_str(definition), random.Random(0)
     pieces = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301'sΣςİ12.,e\U0001f600", "<|endoftext|>", "word"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(3000)]
     expected = [id_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
     assert encoder.by_word is by_word
-    assert encoder.encode([text.encode() for text in texts]) == expected
+    for _ in ("with an empty cache", "with a full one"):
+        assert encoder.encode([text.encode() for text in texts]) == expected
 
 
 def test_the_sequences_hold_every_id_of_odd_rows_once(spark, ids_of):
