@@ -1,10 +1,11 @@
 """Joins of large, possibly skewed tables to tables with one row per key."""
 
+import copy
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -17,6 +18,12 @@ BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 2_000
 HOT_KEY_SAMPLE = 0.01
 
+# Up to this many wanted values are named in a filter that a file scan can use.
+PUSHED_VALUES = 200
+
+# A Bloom filter has at most 2**20 words of 64 bits.
+BLOOM_WORD_BITS = 20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within ``spark.farelex.broadcastBytes``.
@@ -47,6 +54,12 @@ class JoinSide:
         self.keys = list(keys)
         self.hot_keys = None if broadcast else self._find_hot_keys()
 
+    def on(self, rows: DataFrame) -> "JoinSide":
+        """The same preparation for the same rows with more columns."""
+        side = copy.copy(self)
+        side.rows = rows
+        return side
+
     def join(self, table: DataFrame, how: str = "inner", match_nulls: bool = False) -> DataFrame:
         """Join the rows to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.hot_keys is None:
@@ -72,7 +85,7 @@ class JoinSide:
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be joined to large inputs.
+    """A table with one row per key, or a few, computed and measured once for joins to large inputs.
 
     It is broadcast if it proves small enough, and goes through a salted shuffle join if not.
     With ``match_nulls`` a null key is a key like any other.
@@ -88,6 +101,37 @@ class Lookup:
         """Join ``rows`` to the table, adding its other columns."""
         return JoinSide(rows, self.keys, self.is_small).join(self.table, how, self.match_nulls)
 
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Files sorted by the first key are read in part."""
+        return self.attach(rows.where(self._scan_filter), "left_semi")
+
+    @cached_property
+    def _scan_filter(self) -> Column:
+        """The first key column's values, or their range if they are many."""
+        column = F.col(self.keys[0])
+        values = [row[0] for row in self.table.select(column).distinct().head(PUSHED_VALUES + 1)]
+        if len(values) > PUSHED_VALUES:
+            extremes = self.table.agg(F.min(column), F.max(column)).first()
+            return column.between(*extremes) | column.isNull()
+        return column.isin([value for value in values if value is not None]) | column.isNull()
+
+
+def might_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and few others, found without shuffling the rows.
+
+    This is a Bloom filter with three bits per key in one word. Its size has a fixed bound: beyond
+    some ten million wanted keys it does not grow, but lets more other rows through.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(hashed, 64 - BLOOM_WORD_BITS).alias("_word")
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.select("*", word).join(bloom, "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
 
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, match_nulls: bool

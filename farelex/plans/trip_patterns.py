@@ -12,7 +12,7 @@ from farelex.plans.inputs import (
     IS_CANCELED_SQL,
     PER_MILE_SQL,
 )
-from farelex.trips import activity, estimates, routes
+from farelex.trips import activity, estimates, routes, tips
 
 PRICED_MOVES_SQL = f"""
 FROM ({CLEANED_TRIPS_SQL}) WHERE trip_distance > 0 AND total_amount IS NOT NULL
@@ -89,12 +89,43 @@ def earnings_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EARNINGS_PER_HOUR_SQL = f"""
-SELECT isodow(pickup_ts)::INT AS weekday, hour(pickup_ts)::INT AS pickup_hour, count(*) AS trips,
+WITH judged AS (
+    SELECT *, date_sub('second', pickup_ts, dropoff_ts) AS metered,
+        total_amount IS NOT NULL AND trip_distance > 0 AND trip_distance <= 100
+            AND metered BETWEEN 1 AND 10800 AS counts
+    FROM ({CLEANED_TRIPS_SQL}))
+SELECT isodow(pickup_ts)::INT AS weekday, hour(pickup_ts)::INT AS pickup_hour,
+    count(seconds) AS trips, count(*) - count(seconds) AS left_out_trips,
     {PER_MILE_SQL} AS average_gains,
     sum({AMOUNT_SQL})::DOUBLE / (sum(seconds) / 3600) AS gains_per_hour,
     sum({DISTANCE_SQL})::DOUBLE / (sum(seconds) / 3600) AS miles_per_hour
-FROM (SELECT *, date_sub('second', pickup_ts, dropoff_ts) AS seconds {PRICED_MOVES_SQL})
-WHERE trip_distance <= 100 AND seconds BETWEEN 1 AND 10800 GROUP BY ALL
+FROM (
+    SELECT pickup_ts, if(counts, total_amount, NULL) AS total_amount,
+        if(counts, trip_distance, NULL) AS trip_distance, if(counts, metered, NULL) AS seconds
+    FROM judged)
+GROUP BY ALL
+"""
+
+
+def unrecorded_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash tips that each vendor's meters missed, and its earnings per mile with them."""
+    return tips.unrecorded_tips(inputs.cleaned_trips(spark, data_dir))
+
+
+UNRECORDED_TIPS_SQL = f"""
+WITH kept AS (
+    SELECT *, if(payment_type = 1, tip_amount, NULL) AS tip,
+        if(payment_type = 1, fare_amount, NULL) AS fare
+    {PRICED_MOVES_SQL} AND payment_type IN (1, 2) AND fare_amount > 0 AND tip_amount >= 0),
+rated AS (
+    SELECT *, coalesce(if(pu_location_id IS NULL, NULL, sum(tip) OVER here / sum(fare) OVER here),
+        sum(tip) OVER () / sum(fare) OVER (), 0) AS rate
+    FROM kept WINDOW here AS (PARTITION BY pu_location_id))
+SELECT vendor_id, count(*) AS trips, sum(tip) / sum(fare) AS tip_rate,
+    sum(if(payment_type = 2 AND tip_amount = 0, fare_amount * rate, 0)) AS missing_tips,
+    {PER_MILE_SQL} AS average_gains,
+    (sum(total_amount) + missing_tips) / sum(trip_distance) AS adjusted_average_gains
+FROM rated GROUP BY vendor_id
 """
 
 

@@ -10,7 +10,7 @@ from farelex.plans.inputs import (
     IS_CANCELED_SQL,
     REPORT_COLUMNS_SQL,
 )
-from farelex.trips import cohort, earnings
+from farelex.trips import cohort, confidence, earnings
 
 
 def earnings_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ VENDOR_AVERAGES_SQL = VENDOR_AVERAGES_OF.format(trips=CLEANED_TRIPS_SQL)
 ABOVE_AVERAGE_VENDORS_SQL = f"SELECT * EXCLUDE (above) FROM ({VENDOR_AVERAGES_SQL}) WHERE above"
 
 
+def cohort_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each vendor is to be above average if the trips are drawn again."""
+    return confidence.cohort_confidence(inputs.cleaned_trips(spark, data_dir))
+
+
 def cohort_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned trip of the above-average vendors, with both means attached."""
     return cohort.cohort_trips(inputs.cleaned_trips(spark, data_dir))

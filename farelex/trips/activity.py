@@ -1,45 +1,56 @@
 """When vendors work: what an hour earns, how many trips run at once, and in which shifts."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelex.functions.amounts import from_hundredths, per_mile, whole_quotient
 from farelex.functions.trips import (
+    PLAUSIBLE_MILES,
+    PLAUSIBLE_MINUTES,
     centimiles,
     cents,
-    has_plausible_distance,
-    has_plausible_duration,
     is_moving,
+    is_priced_move,
     metered_seconds,
 )
 from farelex.trips.totals import sums
 
 SHIFT_GAP_MINUTES = 60
+LOAD_SLOT_MINUTES = 15
 
 
-def earnings_per_hour(trips: DataFrame) -> DataFrame:
+def earnings_per_hour(
+    trips: DataFrame, most_miles: float = PLAUSIBLE_MILES, most_minutes: float = PLAUSIBLE_MINUTES
+) -> DataFrame:
     """Earnings per metered hour beside earnings per mile, by weekday (Monday 1) and pickup hour.
 
-    Earnings per mile rise when traffic crawls; per hour they show when driving really pays. Only
-    priced trips with a plausible distance and duration count.
+    Earnings per mile rise when traffic crawls; per hour they show when driving really pays. The
+    figures rest on the ``trips`` that have an amount, a distance of up to ``most_miles`` and a
+    duration of up to ``most_minutes``. All others are counted in ``left_out_trips``, those without
+    a pickup time in a row of their own.
     """
-    rides = trips.where(
-        F.isnotnull("total_amount") & has_plausible_distance() & has_plausible_duration()
+    counts = (
+        is_priced_move()
+        & (F.col("trip_distance") <= most_miles)
+        & metered_seconds().between(1, most_minutes * 60)
     )
-    totals = rides.groupBy(
+    totals = trips.groupBy(
         (F.weekday("pickup_ts") + 1).alias("weekday"), F.hour("pickup_ts").alias("pickup_hour")
     ).agg(
-        F.count("*").alias("trips"),
-        F.sum(cents()).alias("cents"),
-        F.sum(centimiles()).alias("centimiles"),
-        (F.sum(metered_seconds()) / 3600).alias("hours"),
+        F.count_if(counts).alias("trips"),
+        (F.count("*") - F.count_if(counts)).alias("left_out_trips"),
+        F.sum(F.when(counts, cents())).alias("cents"),
+        F.sum(F.when(counts, centimiles())).alias("centimiles"),
+        (F.sum(F.when(counts, metered_seconds())) / 3600).alias("hours"),
     )
     return totals.select(
         "weekday",
         "pickup_hour",
         "trips",
+        "left_out_trips",
         per_mile().alias("average_gains"),
         (from_hundredths("cents") / F.col("hours")).alias("gains_per_hour"),
         (from_hundredths("centimiles") / F.col("hours")).alias("miles_per_hour"),
@@ -50,29 +61,41 @@ def vendor_peak_load(trips: DataFrame) -> DataFrame:
     """The most trips that each vendor had under way at once, and when that first happened.
 
     Rows with the same vendor and times are one trip, which is under way up to but not at its
-    drop-off. Starts and ends are netted per instant. The running count is taken within each day
-    and then lifted by what earlier days carry over, so a large fleet is spread over its days.
+    drop-off. The peak of each slot of the clock is lifted by what earlier slots carry over.
     """
-    rides = (
-        trips.where(F.isnotnull("vendor_id") & (F.col("pickup_ts") < F.col("dropoff_ts")))
-        .select("vendor_id", "pickup_ts", "dropoff_ts")
-        .distinct()
+    in_order = Window.partitionBy("vendor_id").orderBy("day", "slot")
+    carried = F.sum("change").over(in_order) - F.col("change")
+    lifted = slot_peaks(trips).withColumn("load", F.col("load") + carried)
+    return _earliest_peak(lifted, "vendor_id").select(
+        "vendor_id", "trips", F.col("load").alias("peak_trips"), F.col("ts").alias("peak_ts")
     )
+
+
+def slot_peaks(trips: DataFrame) -> DataFrame:
+    """Per vendor and quarter hour: the trips begun, the net change of load, and its highest rise.
+
+    One shuffle serves to drop repeats, to net starts and ends and to keep the running count, and
+    it spreads even a single day of one fleet over 96 groups.
+    """
+    slot = ["vendor_id", "day", "slot"]
+    both_ends = "stack(2, pickup_ts, dropoff_ts, 1, dropoff_ts, pickup_ts, -1)"
     instants = (
-        rides.selectExpr("vendor_id", "stack(2, pickup_ts, 1, dropoff_ts, -1) AS (ts, change)")
-        .groupBy("vendor_id", "ts")
+        trips.where(F.isnotnull("vendor_id") & (F.col("pickup_ts") < F.col("dropoff_ts")))
+        .selectExpr("vendor_id", f"{both_ends} AS (ts, other_end, change)")
+        .select("*", *_clock_slot("ts", LOAD_SLOT_MINUTES))
+        .repartition(*slot)
+        .distinct()
+        .groupBy(*slot, "ts")
         .agg(F.count_if(F.col("change") > 0).alias("trips"), *sums("change"))
-        .withColumn("day", F.col("ts").cast("date"))
-    )
-    in_day = Window.partitionBy("vendor_id", "day").orderBy("ts")
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    loads = instants.withColumn("load", F.sum("change").over(so_far))
-    days = _earliest_peak(loads, "vendor_id", "day")
-    carried = F.sum("change").over(Window.partitionBy("vendor_id").orderBy("day")) - F.col("change")
-    peaks = _earliest_peak(days.withColumn("load", F.col("load") + carried), "vendor_id")
-    return peaks.select(
-        "vendor_id", "trips", F.col("load").alias("peak_trips"), F.col("ts").alias("peak_ts")
     )
+    so_far = Window.partitionBy(*slot).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    return _earliest_peak(instants.withColumn("load", F.sum("change").over(so_far)), *slot)
+
+
+def _clock_slot(time: str, minutes: int) -> tuple[Column, Column]:
+    """The ``day`` of a time, and which ``slot`` of so many minutes of that day it falls in."""
+    slot = whole_quotient(F.hour(time) * 60 + F.minute(time), minutes)
+    return F.col(time).cast("date").alias("day"), slot.alias("slot")
 
 
 def _earliest_peak(loads: DataFrame, *keys: str) -> DataFrame:
@@ -89,15 +112,10 @@ def shift_fragments(trips: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> D
     A slot is no longer than the gap that ends a shift, so its trips always share a shift. This
     bounds a vendor's rows by the calendar, however many trips it runs.
     """
-    minute_of_day = F.hour("pickup_ts") * 60 + F.minute("pickup_ts")
     moving = is_moving()
-    slots = (
+    return (
         trips.dropna(subset=["vendor_id", "pickup_ts"])
-        .groupBy(
-            "vendor_id",
-            F.col("pickup_ts").cast("date").alias("day"),
-            whole_quotient(minute_of_day, gap_minutes).alias("slot"),
-        )
+        .groupBy("vendor_id", *_clock_slot("pickup_ts", gap_minutes))
         .agg(
             F.min("pickup_ts").alias("first_pickup_ts"),
             F.max("pickup_ts").alias("last_pickup_ts"),
@@ -105,19 +123,21 @@ def shift_fragments(trips: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> D
             F.sum(F.when(moving, cents())).alias("cents"),
             F.sum(F.when(moving, centimiles())).alias("centimiles"),
         )
+        .drop("slot")
     )
-    return slots.drop("day", "slot")
 
 
-def join_shifts(fragments: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> DataFrame:
-    """Join a vendor's fragments or earlier shifts that lie at most ``gap_minutes`` apart."""
-    in_order = Window.partitionBy("vendor_id").orderBy("first_pickup_ts", "last_pickup_ts")
+def join_shifts(
+    fragments: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Join a vendor's fragments that lie at most ``gap_minutes`` apart and agree in ``by``."""
+    in_order = Window.partitionBy("vendor_id", *by).orderBy("first_pickup_ts", "last_pickup_ts")
     reach = F.max("last_pickup_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_a_break = F.col("first_pickup_ts") - reach > F.lit(timedelta(minutes=gap_minutes))
     numbered = fragments.withColumn("starts", after_a_break).withColumn(
         "shift", F.count_if("starts").over(in_order)
     )
-    shifts = numbered.groupBy("vendor_id", "shift").agg(
+    shifts = numbered.groupBy("vendor_id", *by, "shift").agg(
         F.min("first_pickup_ts").alias("first_pickup_ts"),
         F.max("last_pickup_ts").alias("last_pickup_ts"),
         *sums("trips", "cents", "centimiles"),

@@ -13,6 +13,7 @@ from farelex.functions.trips import (
     has_plausible_distance,
     is_priced_move,
 )
+from farelex.operators.draws import row_position, uniform
 from farelex.trips.totals import sums
 
 # A quantile is off by at most one part in this many of the values.
@@ -21,8 +22,6 @@ QUANTILE_ACCURACY = 2_000
 # Sketches of 2**14 registers: at most 16 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
-DRAWS_PER_ROW = 1_000_000
-
 # Keeps float noise from trimming a vendor whose trips all have about the same length.
 TRIM_MARGIN = 1e-6
 
@@ -64,37 +63,23 @@ def active_vendors(sketches: DataFrame) -> DataFrame:
 def sampled_earnings_per_mile(trips: DataFrame, chance: float = 0.1, seed: int = 0) -> DataFrame:
     """Each month's earnings per mile in a random sample of its plausible trips.
 
-    The n-th trip with a given month, amount and distance is drawn by a hash of those four values.
-    So equal trips are drawn independently of each other, and yet the sample depends only on the
-    data and the seed, not on row order, file layout or retried tasks.
+    A trip is drawn where it is read, by a hash of the seed, its readings and its position. So equal
+    trips are drawn independently of each other, and each task hands on one row per month.
     """
-    kind = ["file_month", "cents", "centimiles"]
-    kinds = (
-        trips.where(has_plausible_distance() & F.col("total_amount").between(0, PLAUSIBLE_AMOUNT))
-        .withColumns({"cents": cents(), "centimiles": centimiles()})
-        .groupBy(*kind)
-        .count()
-    )
-    firsts = F.sequence(F.lit(1), "count", F.lit(DRAWS_PER_ROW))
-    last = F.least(F.col("first") + (DRAWS_PER_ROW - 1), "count")
-    copies = (
-        kinds.withColumn("first", F.explode(firsts))
-        .repartition(*kind, "first")
-        .withColumn("copy", F.explode(F.sequence("first", last)))
-    )
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *kind, "copy"), 11) / 2.0**53
+    readings = ["file_month", "total_amount", "trip_distance"]
     drawn = F.col("drawn")
 
-    def sum_drawn(name: str) -> Column:
-        return F.sum(F.when(drawn, F.col(name)))
+    def sum_drawn(value: Column) -> Column:
+        return F.sum(F.when(drawn, value))
 
     return (
-        copies.withColumn("drawn", ticket < chance)
+        trips.where(has_plausible_distance() & F.col("total_amount").between(0, PLAUSIBLE_AMOUNT))
+        .withColumn("drawn", uniform(F.lit(seed), row_position(trips), *readings) < chance)
         .groupBy("file_month")
         .agg(
             F.count("*").alias("trips"),
             F.count_if(drawn).alias("sampled_trips"),
-            per_mile(sum_drawn("cents"), sum_drawn("centimiles")).alias("average_gains"),
+            per_mile(sum_drawn(cents()), sum_drawn(centimiles())).alias("average_gains"),
         )
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelex.functions.amounts import from_hundredths, sum_or_zero
 from farelex.functions.trips import cents, file_month_start
+from farelex.operators.lookup import might_match
 from farelex.sources.tables import REPORT_COLUMNS
 from farelex.sources.trip_files import FIRST_ISSUE, in_issues, newest_issues
 from farelex.trips.cleaning import clean_trips
@@ -104,14 +105,15 @@ def trips_outside_file_month(trips: DataFrame, year: int) -> DataFrame:
 def match_refunds(raw_trips: DataFrame) -> DataFrame:
     """Per vendor, how many negative amounts reverse a charge for the same ride.
 
-    Rows are counted per ride and amount rather than joined, so a ride that was sent many times
-    costs no more than any other.
+    Charges that no refund can match are dropped where they are read. The rest are counted per ride
+    and amount rather than joined, so a ride that was sent many times costs no more than any other.
     """
     ride = ["vendor_id", "pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id"]
     amount, refunds, size = F.col("total_amount"), F.col("refunds"), F.col("size")
+    priced = raw_trips.where(amount != 0).select(*ride, amount, F.abs(cents()).alias("size"))
     rides = (
-        raw_trips.where(amount != 0)
-        .groupBy(*ride, F.abs(cents()).alias("size"))
+        might_match(priced, priced.where(amount < 0), [*ride, "size"])
+        .groupBy(*ride, "size")
         .agg(F.count_if(amount < 0).alias("refunds"), F.count_if(amount > 0).alias("charges"))
     )
     pairs = F.least("refunds", "charges")

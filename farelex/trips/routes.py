@@ -26,9 +26,10 @@ ROUTE = ("pu_location_id", "do_location_id")
 def vendor_top_routes(trips: DataFrame, k: int = 3) -> DataFrame:
     """Each vendor's ``k`` highest-grossing routes, beside what all vendors earn per mile there."""
     rides = trips.where(is_priced_move() & has_route())
-    own = trip_totals(rides, ["vendor_id", *ROUTE])
+    own = checkpoint(trip_totals(rides, ["vendor_id", *ROUTE]))
     best = top_per_group(own, k, [F.desc("cents"), *ROUTE], within=["vendor_id"])
-    market = trip_totals(rides, ROUTE).select(*ROUTE, per_mile().alias("route_average_gains"))
+    route_average = per_mile(F.sum("cents"), F.sum("centimiles"))
+    market = own.groupBy(*ROUTE).agg(route_average.alias("route_average_gains"))
     compared = Lookup(market, ROUTE).attach(best)
     return compared.select(
         "vendor_id",

@@ -2,8 +2,10 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +42,18 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows(result, *columns))
 
 
+def rows_on_disk(folder) -> int:
+    """The rows of all Parquet files that were ever written below a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query without a shuffle, and count the rows that its scan could not skip."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def at(minute: float | None, month: int = 1) -> datetime | None:
     """A time, in minutes from the start of a month of 2022."""
     return None if minute is None else datetime(2022, month, 1) + timedelta(minutes=minute)

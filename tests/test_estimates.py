@@ -2,17 +2,20 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from farelex.plans import inputs, trip_patterns, words
+from farelex.plans import inputs, trip_patterns, vendor_reports, words
 from farelex.plans.text_steps import WORDS_SQL
 from farelex.plans.trip_patterns import PRICED_MOVES_SQL
 from farelex.text.estimates import frequent_words
 from farelex.text.frequency import word_frequencies
 from farelex.text.lexicon import Lemmatizer
+from farelex.trips.confidence import cohort_confidence
 from farelex.trips.estimates import sampled_earnings_per_mile
-from tests.builders import bag, english_lists
+from tests.builders import bag, english_lists, frame, trip
 from tests.comparison import connect
 
 
@@ -101,11 +104,39 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, small_dir):
     assert bag(sampled_earnings_per_mile(trips, seed=1)) != sample
 
 
-def test_splitting_the_draws_of_many_copies_changes_nothing(spark, awkward_dir, monkeypatch):
-    trips = inputs.cleaned_trips(spark, awkward_dir)
-    sample = bag(sampled_earnings_per_mile(trips))
-    monkeypatch.setattr("farelex.trips.estimates.DRAWS_PER_ROW", 7)
-    assert bag(sampled_earnings_per_mile(trips)) == sample
+def test_equal_trips_are_drawn_independently(spark, tmp_path, setting):
+    copies = frame(spark, "taxi_trips", [trip()] * 10_000)
+    copies.write.parquet(f"{tmp_path}/taxi_trips.parquet")
+    for trips in (copies, inputs.raw_trips(spark, tmp_path)):
+        sample = sampled_earnings_per_mile(trips).collect()
+        assert 900 < sample[0].sampled_trips < 1_100
+    setting("spark.sql.files.minPartitionNum", "1")
+    assert sampled_earnings_per_mile(inputs.raw_trips(spark, tmp_path)).collect() == sample
+
+
+def test_chances_are_close_to_those_of_a_far_larger_bootstrap(spark, data_dir):
+    trips = inputs.cleaned_trips(spark, data_dir)
+    moves = trips.where("trip_distance > 0").selectExpr(
+        "nvl(string(vendor_id), 'None') AS vendor", "file_month", "total_amount", "trip_distance"
+    )
+    rng, ratios = np.random.default_rng(0), {}
+    for key, month in moves.toPandas().groupby(["vendor", "file_month"]):
+        times = rng.poisson(size=(1_500, len(month)))
+        miles = np.where(times @ month.total_amount.notna(), times @ month.trip_distance, np.nan)
+        ratios[key] = times @ month.total_amount.fillna(0) / miles
+    ratios = pd.DataFrame(ratios).T
+    chances = (ratios.groupby(level=0).mean() > ratios.mean()).mean(axis=1)
+    found = cohort_confidence(trips).collect()
+    errors = np.array([abs(row.chance - chances[str(row.vendor_id)]) for row in found])
+    assert len(found) == ratios.notna().any(axis=1).groupby(level=0).any().sum()
+    assert errors.max() < 0.2 and (errors < 0.1).mean() >= 0.95
+    above = vendor_reports.above_average_vendors(spark, data_dir).collect()
+    assert {row.vendor_id for row in found if row.above_average} == {row[0] for row in above}
+
+
+def test_a_lone_vendor_is_never_above_average(spark):
+    trips = frame(spark, "taxi_trips", [trip(None, month, amount=month) for month in (1, 2, 3)])
+    assert cohort_confidence(trips).collect() == [(None, 3, False, 0.0)]
 
 
 def test_frequent_words_are_all_found(spark, data_dir, as_if_large):

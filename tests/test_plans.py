@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from farelex.plans import (
     pricing,
@@ -15,6 +16,8 @@ from farelex.plans import (
     vendor_reports,
     words,
 )
+from farelex.trips import activity
+from tests.builders import at, frame, rows, trip
 
 SINGLE_SCAN = {
     pricing.all_vendor_reports: "taxi_trips",
@@ -25,6 +28,8 @@ SINGLE_SCAN = {
     vendor_reports.vendor_month_trend: "taxi_trips",
     trip_quality.trip_column_profile: "taxi_trips",
     trip_quality.cleaning_effect_on_reports: "taxi_trips",
+    trip_patterns.vendor_top_routes: "taxi_trips",
+    trip_patterns.unrecorded_tips: "taxi_trips",
     trip_patterns.cancellation_hotspots: "taxi_trips",
     trip_patterns.trimmed_earnings_per_mile: "taxi_trips",
     trip_patterns.zone_expected_earnings: "taxi_trips",
@@ -41,8 +46,8 @@ def plans_of(spark, small_dir, setting, monkeypatch, capsys):
     setting("spark.sql.maxMetadataStringLength", "10000")
     plans = []
 
-    def record(rows):
-        rows.explain()
+    def record(result):
+        result.explain()
         plans.append(capsys.readouterr().out)
 
     def spy_on(owner, name, rows_of):
@@ -54,7 +59,7 @@ def plans_of(spark, small_dir, setting, monkeypatch, capsys):
 
         monkeypatch.setattr(owner, name, spy)
 
-    spy_on(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    spy_on(type(spark.range(0)), "checkpoint", lambda result: result)
     spy_on(DataFrameWriter, "parquet", lambda writer: writer._df)
 
     def run(query):
@@ -101,3 +106,23 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(plans_of, query, request):
 def test_monthly_top_lists_are_cut_before_the_months_are_gathered(plans_of):
     (plan,) = plans_of(vendor_reports.top_distance_vendors_month)
     assert re.search(r"Exchange hashpartitioning\(file_month.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+def test_a_sample_is_drawn_and_summed_before_its_only_shuffle(plans_of):
+    (plan,) = plans_of(trip_patterns.sampled_earnings_per_mile)
+    assert re.findall(r"Exchange \w+\((\w+)#\d+, \d", plan) == ["file_month"]
+    assert plan.count("Exchange") == 1
+
+
+def test_only_possible_refund_partners_are_shuffled(plans_of):
+    (plan,) = plans_of(trip_quality.match_refunds)
+    assert re.search(r"(?s)Exchange hashpartitioning\([^\n]*pickup_ts.*BroadcastHashJoin", plan)
+    assert "LessThan(total_amount,0.0)" in plan
+
+
+def test_peak_loads_shuffle_the_trips_once_and_spread_a_busy_day(spark, plans_of, as_if_large):
+    assert plans_of(trip_patterns.vendor_peak_load)[-1].count("Exchange") == 2
+    busy_day = frame(spark, "taxi_trips", [trip(start=n / 2, end=n / 2 + 40) for n in range(2_800)])
+    tasks = activity.slot_peaks(busy_day).groupBy(F.spark_partition_id()).sum("trips").collect()
+    assert max(trips for _, trips in tasks) < 2_800 / 4
+    assert rows(activity.vendor_peak_load(busy_day)) == [(1, 2_800, 80, at(39.5))]

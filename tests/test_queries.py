@@ -66,6 +66,7 @@ SQL = {
     trip_patterns.vendor_peak_load: trip_patterns.VENDOR_PEAK_LOAD_SQL,
     trip_patterns.vendor_shifts: trip_patterns.VENDOR_SHIFTS_SQL,
     trip_patterns.earnings_per_hour: trip_patterns.EARNINGS_PER_HOUR_SQL,
+    trip_patterns.unrecorded_tips: trip_patterns.UNRECORDED_TIPS_SQL,
     trip_patterns.trimmed_earnings_per_mile: trip_patterns.TRIMMED_EARNINGS_PER_MILE_SQL,
     words.lemmatize_words: words.LEMMATIZED_WORDS_SQL,
     words.categorize_words: words.CATEGORIZED_WORDS_SQL,
