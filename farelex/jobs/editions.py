@@ -14,13 +14,15 @@ from farelex.operators.checkpoints import checkpoint
 from farelex.operators.lookup import Lookup
 from farelex.sources.store import Table, TableStore
 from farelex.sources.text_files import distinct_uploads, split_lines
-from farelex.sources.upserts import add_totals, merge
+from farelex.sources.upserts import add_totals
 from farelex.text.lexicon import Lemmatizer
 from farelex.text.works import work_word_counts
 
-CORPUS = Table("corpus", bucket_by=("work_id",))
-EDITION_WORDS = Table("edition_words", bucket_by=("work_id",))
-WORD_COUNTS = Table("word_counts", bucket_by=("word",))
+CORPUS = Table("corpus", key=("work_id",), sort_by=("line_no",))
+WORK_WORDS = Table("work_words", key=("work_id",), sort_by=("word",))
+WORD_COUNTS = Table("word_counts", key=("word",))
+
+_EDITION = "work_id bigint, uploaded_at timestamp_ntz, upload_id bigint"
 
 
 class EditionTable(ABC):
@@ -30,7 +32,7 @@ class EditionTable(ABC):
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.editions = Table(f"{self.table.name}_editions", bucket_by=("work_id",))
+        self.editions = Table(f"{self.table.name}_editions", key=("work_id",), schema=_EDITION)
 
     def start(self, lines: DataFrame) -> None:
         """Save the table for the original corpus, unless an earlier run has done so."""
@@ -41,35 +43,32 @@ class EditionTable(ABC):
     def merge(self, uploads: DataFrame) -> None:
         """Apply the uploads that are newer than the saved edition of their work."""
         newer = Lookup(self._newer_editions(uploads), ["work_id"])
-        buckets = self.store.buckets_of(self.editions, newer.table)
-        if not buckets:
+        if newer.table.isEmpty():
             return
         texts = distinct_uploads(uploads).join(newer.table, "upload_id", "left_semi")
-        editions = newer.table.drop("replaced_id")
         with self.store.update():
-            self._replace_works(newer, buckets, split_lines(texts.drop("uploaded_at")))
-            merge(self.store, self.editions, editions, _latest, buckets)
+            self._replace_works(newer, split_lines(texts.drop("uploaded_at")))
+            self.store.upsert(self.editions, newer.table)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.store.read(self.table)
 
     def _newer_editions(self, uploads: DataFrame) -> DataFrame:
-        """Each with the ``replaced_id`` of the upload before it. No text is read to find them."""
-        offered = _latest(uploads)
-        if not self.store.has(self.editions):
-            return offered.withColumn("replaced_id", F.lit(None).cast("long"))
-        saved = self.store.read(self.editions).toDF("work_id", "replaced_at", "replaced_id")
-        is_newer = "replaced_id IS NULL OR (uploaded_at, upload_id) > (replaced_at, replaced_id)"
-        return offered.join(saved, "work_id", "left").where(is_newer).drop("replaced_at")
+        """The latest upload of each work, if it is new. No text is read to find them."""
+        offered = Lookup(_latest(uploads), ["work_id"])
+        saved = self.store.look_up(self.editions, offered).toDF("work_id", "saved_at", "saved_id")
+        is_newer = "saved_id IS NULL OR (uploaded_at, upload_id) > (saved_at, saved_id)"
+        compared = offered.table.join(saved, "work_id", "left")
+        return compared.where(is_newer).drop("saved_at", "saved_id")
 
     @abstractmethod
     def _save_original(self, lines: DataFrame) -> None:
         """Write the table for the first time."""
 
     @abstractmethod
-    def _replace_works(self, works: Lookup, buckets: list[int], lines: DataFrame) -> None:
-        """Make ``lines`` the whole text of ``works``, whose ids hash to ``buckets``."""
+    def _replace_works(self, works: Lookup, lines: DataFrame) -> None:
+        """Make ``lines`` the whole text of ``works``."""
 
 
 class SavedCorpus(EditionTable):
@@ -78,18 +77,17 @@ class SavedCorpus(EditionTable):
     table = CORPUS
 
     def _save_original(self, lines: DataFrame) -> None:
-        self.store.replace(CORPUS, _as_original(lines))
+        self.store.replace(CORPUS, lines.withColumn("upload_id", F.lit(None).cast("long")))
 
-    def _replace_works(self, works: Lookup, buckets: list[int], lines: DataFrame) -> None:
-        self.store.retain(CORPUS, buckets, lambda saved: works.attach(saved, "left_anti"))
-        self.store.append(CORPUS, lines.select(*self.read().columns))
+    def _replace_works(self, works: Lookup, lines: DataFrame) -> None:
+        self.store.upsert(CORPUS, lines, cleared=works.table)
 
 
 class SavedWordCounts(EditionTable):
     """Each word's ``count`` and its number of ``works``.
 
-    The counts of every edition are appended to a second table. A new edition takes the counts of
-    the one it replaces off the totals and adds its own, so no other text is read again.
+    The counts of every work are kept in a second table. A new edition takes the counts of the
+    one it replaces off the totals and adds its own, so no other text is read again.
     """
 
     table = WORD_COUNTS
@@ -99,20 +97,16 @@ class SavedWordCounts(EditionTable):
         self.lemmatizer = lemmatizer
 
     def _save_original(self, lines: DataFrame) -> None:
-        self.store.replace(EDITION_WORDS, _as_original(work_word_counts(lines, self.lemmatizer)))
-        self.store.replace(WORD_COUNTS, _word_totals(_signed(self.store.read(EDITION_WORDS), 1)))
+        self.store.replace(WORK_WORDS, work_word_counts(lines, self.lemmatizer))
+        self.store.replace(WORD_COUNTS, _word_totals(_signed(self.store.read(WORK_WORDS), 1)))
 
-    def _replace_works(self, works: Lookup, buckets: list[int], lines: DataFrame) -> None:
-        saved = self.store.read(EDITION_WORDS, buckets).withColumnRenamed("upload_id", "saved_id")
-        replaced = works.attach(saved).where(F.equal_null("saved_id", "replaced_id"))
-        fresh = checkpoint(work_word_counts(lines, self.lemmatizer, "upload_id"))
+    def _replace_works(self, works: Lookup, lines: DataFrame) -> None:
+        replaced = self.store.look_up(WORK_WORDS, works)
+        fresh = checkpoint(work_word_counts(lines, self.lemmatizer))
         changes = _word_totals(_signed(fresh, 1).unionByName(_signed(replaced, -1)))
-        add_totals(self.store, WORD_COUNTS, changes, ["word"], keep=F.col("count") > 0)
-        self.store.append(EDITION_WORDS, fresh)
-
-
-def _as_original(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("upload_id", F.lit(None).cast("long"))
+        changed = changes.where("count != 0 OR works != 0")
+        add_totals(self.store, WORD_COUNTS, changed, keep=F.col("count") > 0)
+        self.store.upsert(WORK_WORDS, fresh, cleared=works.table)
 
 
 def _latest(editions: DataFrame) -> DataFrame:

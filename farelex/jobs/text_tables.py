@@ -10,7 +10,7 @@ from farelex.text.works import join_pages, posting_pages
 
 LEMMA_FORMS = Table("lemma_forms")
 TAGGED_TOKENS = Table("tagged_tokens")
-WORD_INDEX = Table("word_index", bucket_by=("word",))
+WORD_INDEX = Table("word_index", sort_by=("word", "work_id", "page"))
 
 
 def publish_lemma_forms(lists: WordLists, store: TableStore) -> DataFrame:
@@ -33,7 +33,5 @@ def publish_word_index(lines: DataFrame, lemmatizer: Lemmatizer, store: TableSto
 
 
 def look_up_word(store: TableStore, word: str) -> DataFrame:
-    """The concordance entries of one lemma, read from its own bucket only."""
-    wanted = store.spark.range(1).select(F.lit(word).alias("word"))
-    pages = store.read(WORD_INDEX, store.buckets_of(WORD_INDEX, wanted))
-    return join_pages(pages.where(F.col("word") == word))
+    """The concordance entries of one lemma. The files are sorted, so nearly all are skipped."""
+    return join_pages(store.read(WORD_INDEX).where(F.col("word") == word))

@@ -27,6 +27,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._locate(name))]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in and below an entry."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -1,73 +1,68 @@
 """Saved Parquet tables that change together, or not at all.
 
 Spark's overwrite modes delete the old files before the new ones are in place, so a job that stops
-halfway loses data, and two tables cannot change in step. Here every write goes to a new folder,
-and a small version file, written last, says which folders are current::
+halfway loses data, and two tables cannot change in step. Here every write goes to a new folder, a
+*run*, and a small version file, written last, says which runs are current::
 
-    STORE/trips/write=1f0c.../file_month=3/part-*.parquet
+    STORE/trips/write=w1f0c.../file_month=3/part-*.parquet
     STORE/_versions/00000002.json
 
-Nothing is ever deleted. A store has one writer at a time.
+A change to a keyed table is one more run, which holds only the changed keys and hides their rows in
+older runs. Nothing is ever deleted from disk. A store has one writer at a time.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelex.operators.frames import no_rows, union_all
+from farelex.operators.lookup import Lookup
 from farelex.sources.folders import Folder
 
-BUCKETS_SETTING = "spark.farelex.buckets"
-BUCKET = "bucket"
-FOLDERS_PER_PART = 32
+# A run is merged with those after it once they are this many times its size.
+MERGE_RATIO = 3
 
 Parts = Collection[int | str]
+Run = dict[str, Any]
 
-_VERSIONS = "_versions"
 _UNSPLIT = ""
+_STAMP, _TOMBSTONE = "_stamp", "_tombstone"
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name of a saved table and how it is split into parts that can be replaced one by one.
+    """The name of a saved table, and how pieces of it are replaced.
 
-    Parts are the values of the non-null integer column ``split_by``, or hash buckets of the
-    columns ``bucket_by``. With neither, the table is one part.
+    Either by part, a value of the non-null integer column ``split_by``, or by ``key``, which any
+    number of rows may share. Files are sorted by the key and then by ``sort_by``, so that a search
+    for a few values skips most of them. A table with a ``schema`` is empty until it is written.
     """
 
     name: str
     split_by: str | None = None
-    bucket_by: tuple[str, ...] = ()
-
-    @property
-    def part_column(self) -> str | None:
-        """The column that names the folder of each part."""
-        return BUCKET if self.bucket_by else self.split_by
+    key: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    schema: str | None = None
 
 
 class TableStore:
-    """The tables under one path as of their latest version, with a job's notes on its progress.
-
-    The number of hash buckets is fixed when the store is first written: the setting
-    ``spark.farelex.buckets``, or else the session's number of shuffle partitions or of cores,
-    whichever is smaller.
-    """
+    """The tables under one path as of their latest version, with a job's notes on its progress."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        saved = [name for name in self.folder.names(_VERSIONS) if name.endswith(".json")]
-        if saved:
-            self._state = json.loads(self.folder.read_text(f"{_VERSIONS}/{max(saved)}"))
-        else:
-            self._state = {"version": 0, "buckets": _bucket_count(spark), "tables": {}, "notes": {}}
+        self._state = {"version": 0, "stamp": 0, "tables": {}, "notes": {}}
+        if latest := self._latest_version():
+            self._state = json.loads(self.folder.read_text(_version_file(latest)))
         self._updating = False
 
     @property
@@ -80,29 +75,16 @@ class TableStore:
         return table.name in self._state["tables"]
 
     def paths(self, table: Table, parts: Parts | None = None) -> list[str]:
-        """The plain Parquet folders that currently make up a table, or some of its parts."""
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.folder.path} holds no table {table.name}")
-        saved = self._folders_by_part(table)
-        wanted = saved if parts is None else map(str, parts)
-        return [self.folder.child(name) for part in wanted for name in saved.get(part, [])]
+        """The Parquet folders of the runs that make up a table, or some of its parts."""
+        return [self.folder.child(run["folder"]) for run in self._runs(table, parts)]
 
     def read(self, table: Table, parts: Parts | None = None) -> DataFrame:
-        """The rows of a table, or of some of its parts."""
-        paths = self.paths(table, parts)
-        schema = self._schema(table)
-        if paths:
-            base = self.folder.child(table.name)
-            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
-            rows = rows.select(*(f"`{name}`" for name in schema.names))
-        else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            rows = self.spark.range(0).select(*nulls).limit(0)
-        return rows.drop(BUCKET) if table.bucket_by else rows
-
-    def buckets_of(self, table: Table, rows: DataFrame) -> list[int]:
-        """The buckets in which the keys of ``rows`` fall; at most the store's number of them."""
-        return [row[0] for row in rows.select(self._bucket(table)).distinct().collect()]
+        """The current rows of a table, or of some of its parts."""
+        return _live(table, self._newest(table, self._runs(table, parts)))
+
+    def look_up(self, table: Table, keys: Lookup) -> DataFrame:
+        """The current rows of a keyed table that match ``keys``, in the first key columns."""
+        return _live(table, self._newest(table, self._runs(table), keys))
 
     @contextmanager
     def update(self) -> Iterator[None]:
@@ -112,8 +94,7 @@ class TableStore:
         try:
             yield
             self._state["version"] += 1
-            name = f"{_VERSIONS}/{self._state['version']:08d}.json"
-            self.folder.create_text(name, json.dumps(self._state))
+            self.folder.create_text(_version_file(self._state["version"]), json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
@@ -122,25 +103,42 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, parts: Parts | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given parts, inside ``update``."""
-        if table.bucket_by:
-            # Rebalancing gives few files per bucket, yet splits a hot bucket over many tasks.
-            rows = rows.withColumn(BUCKET, self._bucket(table)).hint("rebalance", BUCKET)
-        self._save(table, rows, parts)
+        if not self._updating:
+            raise RuntimeError("Tables change only inside `with store.update():`")
+        if table.key:
+            self._state["stamp"] += 1
+            marks = {_STAMP: F.lit(self._state["stamp"]).cast("long"), _TOMBSTONE: F.lit(False)}
+            rows = rows.withColumns({name: marks[name] for name in marks.keys() - rows.columns})
+        schema, kept = rows.schema, {}
+        if parts is not None and self.has(table):
+            replaced = set(map(str, parts))
+            kept = {part: runs for part, runs in self._parts(table).items() if part not in replaced}
+            schema = _widened(self._schema(table), schema)
+        self._state["tables"][table.name] = {"schema": schema.jsonValue(), "parts": kept}
+        self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, inside ``update``. Parts in many pieces are written anew."""
+        """Add a run to the table, inside ``update``.
+
+        Only runs of like size are merged, so both their number and the times that a row is written
+        again grow with the logarithm of the table's size.
+        """
         self.replace(table, rows, parts=())
-        saved = self._folders_by_part(table)
-        scattered = [part for part, folders in saved.items() if len(folders) > FOLDERS_PER_PART]
-        if scattered:
-            self.replace(table, self.read(table, scattered), scattered)
-
-    def retain(self, table: Table, parts: Parts, keep: Callable[[DataFrame], DataFrame]) -> None:
-        """Reduce some parts to the rows that ``keep`` returns, unshuffled, inside ``update``."""
-        rows = keep(self.read(table, parts))
-        if table.bucket_by:
-            rows = rows.withColumn(BUCKET, self._bucket(table))
-        self._save(table, rows, parts)
+        for runs in self._parts(table).values():
+            sizes = [run["bytes"] for run in runs]
+            due = [at for at, own in enumerate(sizes) if sum(sizes[at + 1 :]) >= MERGE_RATIO * own]
+            if due:
+                merged = self._newest(table, runs[due[0] :])
+                del runs[due[0] :]
+                hides_nothing = table.key and not runs
+                self._write(table, merged.where(~F.col(_TOMBSTONE)) if hides_nothing else merged)
+
+    def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all saved rows of their keys, and of the keys in ``cleared``."""
+        if cleared is not None:
+            tombstones = cleared.select(*table.key, F.lit(True).alias(_TOMBSTONE))
+            rows = union_all([rows.withColumn(_TOMBSTONE, F.lit(False)), tombstones])
+        self.append(table, rows)
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table in an update of its own, and return the saved rows."""
@@ -149,47 +147,81 @@ class TableStore:
         return self.read(table)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier or failed writes that hold no current rows, for a retention job."""
+        """Folders of earlier or failed writes that hold no current run, for a retention job."""
         unused = []
-        for name, saved in self._state["tables"].items():
-            used = {path.split("/")[1] for paths in saved["parts"].values() for path in paths}
+        for name in self._state["tables"]:
+            used = {run["folder"].split("/")[1] for run in self._runs(Table(name))}
             unused += [f"{name}/{write}" for write in self.folder.names(name) if write not in used]
         return sorted(map(self.folder.child, unused))
 
-    def _folders_by_part(self, table: Table) -> dict[str, list[str]]:
-        return self._state["tables"][table.name]["parts"]
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found by doubling and halving, not by a listing."""
 
-    def _schema(self, table: Table) -> StructType:
-        return StructType.fromJson(self._state["tables"][table.name]["schema"])
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(_version_file(version))
 
-    def _bucket(self, table: Table) -> Column:
-        """Keys are hashed as text, so that an id falls in one bucket whatever its integer type."""
-        keys = (F.col(name).cast("string") for name in table.bucket_by)
-        return F.pmod(F.xxhash64(*keys), F.lit(self._state["buckets"])).cast("int")
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _save(self, table: Table, rows: DataFrame, parts: Parts | None) -> None:
-        if not self._updating:
-            raise RuntimeError("Tables change only inside `with store.update():`")
-        kept: dict[str, list[str]] = {}
-        schema = rows.schema
-        if parts is not None and self.has(table):
-            replaced = set(map(str, parts))
-            saved = self._folders_by_part(table)
-            kept = {part: folders for part, folders in saved.items() if part not in replaced}
-            schema = _widened(self._schema(table), schema)
-        for part, folder in self._write(table, rows).items():
-            kept[part] = [*kept.get(part, []), folder]
-        self._state["tables"][table.name] = {"schema": schema.jsonValue(), "parts": kept}
+    def _parts(self, table: Table) -> dict[str, list[Run]]:
+        if not self.has(table) and table.schema is None:
+            raise FileNotFoundError(f"{self.folder.path} holds no table {table.name}")
+        return self._state["tables"].get(table.name, {}).get("parts", {})
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder and return the subfolder of each part."""
-        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.child(folder), partitionBy=table.part_column)
-        if table.part_column is None:
-            return {_UNSPLIT: folder}
-        prefix = f"{table.part_column}="
-        names = (name for name in self.folder.names(folder) if name.startswith(prefix))
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+    def _runs(self, table: Table, parts: Parts | None = None) -> list[Run]:
+        saved = self._parts(table)
+        wanted = saved if parts is None else map(str, parts)
+        return [run for part in wanted for run in saved.get(part, [])]
+
+    def _schema(self, table: Table) -> StructType:
+        if not self.has(table):
+            return StructType.fromDDL(table.schema)
+        return StructType.fromJson(self._state["tables"][table.name]["schema"])
+
+    def _scan(self, table: Table, runs: list[Run], keys: Lookup | None) -> DataFrame:
+        schema = self._schema(table)
+        if not runs:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.child(table.name))
+        rows = reader.parquet(*(self.folder.child(run["folder"]) for run in runs))
+        wanted = rows if keys is None else keys.select_from(rows)
+        return wanted.select(*(f"`{name}`" for name in schema.names))
+
+    def _newest(self, table: Table, runs: list[Run], keys: Lookup | None = None) -> DataFrame:
+        """The rows that no later run hides. The first run, which is the bulk, hides nothing."""
+        rows = self._scan(table, runs, keys)
+        if not table.key or len(runs) < 2:
+            return rows
+        later = self._scan(table, runs[1:], keys).groupBy(*table.key)
+        changed = Lookup(later.agg(F.max(_STAMP).alias("_latest")), table.key, match_nulls=True)
+        is_newest = F.col(_STAMP) == F.coalesce("_latest", _STAMP)
+        return changed.attach(rows, "left").where(is_newest).select(*rows.columns)
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        """Write rows to a new folder, and add a run to each of their parts."""
+        folder, order = f"{table.name}/write=w{uuid.uuid4().hex}", table.key + table.sort_by
+        ordered = rows.orderBy(*order) if order else rows
+        ordered.write.parquet(self.folder.child(folder), partitionBy=table.split_by)
+        written = {_UNSPLIT: folder}
+        if table.split_by:
+            prefix = f"{table.split_by}="
+            names = (name for name in self.folder.names(folder) if name.startswith(prefix))
+            written = {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+        for part, name in written.items():
+            run = {"folder": name, "bytes": self.folder.size(name)}
+            self._parts(table).setdefault(part, []).append(run)
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:08d}.json"
+
+
+def _live(table: Table, rows: DataFrame) -> DataFrame:
+    if table.key and _TOMBSTONE in rows.columns:
+        return rows.where(~F.col(_TOMBSTONE)).drop(_STAMP, _TOMBSTONE)
+    return rows
 
 
 def _widened(saved: StructType, new: StructType) -> StructType:
@@ -198,9 +230,3 @@ def _widened(saved: StructType, new: StructType) -> StructType:
         if field.name in saved.names and field.simpleString() != saved[field.name].simpleString():
             raise TypeError(f"The column {field.simpleString()} is saved with another type")
     return StructType([*saved, *(field for field in new if field.name not in saved.names)])
-
-
-def _bucket_count(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    usual = min(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get(BUCKETS_SETTING, str(usual)))

@@ -1,4 +1,4 @@
-"""Merging changes into saved tables. Only the hash buckets with a changed key are rewritten."""
+"""Merging changes into keyed tables. Only the changed keys are looked up and written."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,43 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelex.operators.checkpoints import checkpoint
+from farelex.operators.lookup import Lookup
 from farelex.sources.store import Table, TableStore
 
+Conversion = Callable[[DataFrame], DataFrame]
 
-def merge(
-    store: TableStore,
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    buckets: Sequence[int] | None = None,
-) -> None:
-    """Save ``combine`` of the stored rows and ``changes`` together.
 
-    ``changes`` has the table's columns and is already combined in itself, so the first batch is
-    saved as it is. A caller that knows which ``buckets`` it touches saves the search for them.
-    """
+def with_saved(
+    store: TableStore, table: Table, changes: DataFrame, convert: Conversion = lambda saved: saved
+) -> DataFrame:
+    """``changes`` and the saved rows of their keys, which ``convert`` gives the same columns."""
     if not store.has(table):
-        store.replace(table, changes)
-        return
-    if buckets is None:
-        changes = checkpoint(changes)
-        buckets = store.buckets_of(table, changes)
-    store.replace(table, combine(store.read(table, buckets).unionByName(changes)), buckets)
+        return changes
+    changes = checkpoint(changes)
+    keys = Lookup(changes.select(*table.key).distinct(), table.key, match_nulls=True)
+    return changes.unionByName(convert(store.look_up(table, keys)))
 
 
-def add_totals(
-    store: TableStore,
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    keep: Column | None = None,
-    buckets: Sequence[int] | None = None,
-) -> None:
-    """Add ``changes`` to the saved sums of each key, deleting merged rows that fail ``keep``."""
-    sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
+def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all other columns for each key."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums).select(*rows.columns)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(*sums)
-        return totals if keep is None else totals.where(keep)
 
-    merge(store, table, changes, add_up, buckets)
+def add_totals(
+    store: TableStore, table: Table, changes: DataFrame, keep: Column | None = None
+) -> None:
+    """Add ``changes`` to the saved sums of each key, deleting the keys that then fail ``keep``."""
+    totals = added_up(with_saved(store, table, changes), table.key)
+    if keep is None:
+        store.upsert(table, totals)
+    else:
+        totals = checkpoint(totals)
+        store.upsert(table, totals.where(keep), cleared=totals.where(~keep))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelex.operators.checkpoints import checkpoint
+from farelex.operators.lookup import Lookup
 from farelex.operators.ranking import require_count, top_per_group
 from farelex.sources.store import Table, TableStore
 from farelex.sources.text_files import distinct_uploads, split_lines
@@ -12,10 +14,16 @@ from farelex.text.frequency import tagged_tokens
 from farelex.text.lexicon import Lemmatizer
 from farelex.text.tokens import token_counts
 
-TAGGED_COUNTS = Table("tagged_counts", bucket_by=("word",))
-SEEN_UPLOADS = Table("seen_uploads", bucket_by=("week_start",))
-WEEKLY_COUNTS = Table("weekly_counts", bucket_by=("week_start",))
-WEEKLY_TOP = Table("weekly_top_words", bucket_by=("week_start",))
+TAGGED_COUNTS = Table(
+    "tagged_counts", key=("word", "category"), schema="word string, category string, count bigint"
+)
+SEEN_UPLOADS = Table("seen_uploads", key=("upload_id",), schema="upload_id bigint")
+WEEKLY_COUNTS = Table("weekly_counts", key=("week_start", "word"))
+WEEKLY_TOP = Table(
+    "weekly_top_words",
+    key=("week_start",),
+    schema="week_start date, word string, count bigint, rank bigint",
+)
 
 
 class WordCounts(FoldingJob):
@@ -30,18 +38,16 @@ class WordCounts(FoldingJob):
         return self.store().read(TAGGED_COUNTS)
 
     def _fold(self, store: TableStore, batch: DataFrame) -> None:
-        keys = ["word", "category"]
         tokens = self.lemmatizer.annotate(token_counts(batch))
-        changes = tokens.groupBy(*keys).agg(F.sum("count").alias("count"))
-        add_totals(store, TAGGED_COUNTS, changes, keys)
+        changes = tokens.groupBy(*TAGGED_COUNTS.key).agg(F.sum("count").alias("count"))
+        add_totals(store, TAGGED_COUNTS, changes)
 
 
 class WeeklyTopWords(FoldingJob):
     """Keeps the ``n`` most frequent lemmas of each week current over a stream of uploads.
 
-    Each upload counts once, however often and late it comes. A repeated delivery has the week of
-    the first, so ids, counts and lists are all filed by week, and a batch reads and rewrites only
-    the buckets of its own weeks.
+    Each upload counts once, however often and late it comes. A batch ranks only the words of its
+    own weeks anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, lemmatizer: Lemmatizer, n: int = 10):
@@ -55,15 +61,14 @@ class WeeklyTopWords(FoldingJob):
 
     def _fold(self, store: TableStore, batch: DataFrame) -> None:
         week_start = F.trunc(F.col("uploaded_at").cast("date"), "week").alias("week_start")
-        delivered = batch.select("upload_id", week_start, "raw_text")
-        buckets = store.buckets_of(SEEN_UPLOADS, delivered)
-        fresh = distinct_uploads(delivered)
-        if store.has(SEEN_UPLOADS):
-            fresh = fresh.join(store.read(SEEN_UPLOADS, buckets), "upload_id", "left_anti")
-        keys = ["week_start", "word"]
-        changes = tagged_tokens(split_lines(fresh), self.lemmatizer).groupBy(*keys).count()
-        add_totals(store, WEEKLY_COUNTS, changes, keys, buckets=buckets)
-        counts = store.read(WEEKLY_COUNTS, buckets)
+        delivered = Lookup(batch.select("upload_id").distinct(), ["upload_id"])
+        unseen = delivered.table.join(store.look_up(SEEN_UPLOADS, delivered), "upload_id", "anti")
+        texts = distinct_uploads(batch.select("upload_id", week_start, "raw_text"))
+        tokens = tagged_tokens(split_lines(texts.join(unseen, "upload_id")), self.lemmatizer)
+        changes = checkpoint(tokens.groupBy(*WEEKLY_COUNTS.key).count())
+        add_totals(store, WEEKLY_COUNTS, changes)
+        weeks = Lookup(changes.select("week_start").distinct(), ["week_start"])
+        counts = store.look_up(WEEKLY_COUNTS, weeks)
         lists = top_per_group(counts, self.n, [F.desc("count"), "word"], within=["week_start"])
-        store.replace(WEEKLY_TOP, lists, buckets)
-        store.append(SEEN_UPLOADS, fresh.drop("raw_text"))
+        store.upsert(WEEKLY_TOP, lists)
+        store.upsert(SEEN_UPLOADS, unseen)

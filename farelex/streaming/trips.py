@@ -1,16 +1,17 @@
 """Streaming jobs over raw trips. Each of them cleans the trips first."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from farelex.functions.amounts import Number, per_mile
+from farelex.functions.amounts import Number, hundredths, per_mile
 from farelex.functions.trips import SURCHARGE_RATE, file_month_start, is_moving
+from farelex.operators.frames import no_rows
+from farelex.sources.folders import Folder
 from farelex.sources.store import Table, TableStore
-from farelex.sources.tables import SCHEMAS, TRIP_TYPES
-from farelex.sources.upserts import add_totals, merge
+from farelex.sources.tables import SCHEMAS
+from farelex.sources.upserts import add_totals, added_up, with_saved
 from farelex.streaming.base import FoldingJob, StreamJob
 from farelex.trips.activity import SHIFT_GAP_MINUTES, join_shifts, shift_earnings, shift_fragments
 from farelex.trips.cleaning import clean_trips
@@ -18,13 +19,30 @@ from farelex.trips.cohort import canceled_trips_per_month
 from farelex.trips.surcharge import card_surcharge
 from farelex.trips.totals import VENDOR_MONTH, earnings_columns, trip_totals
 
-# A batch has trips of most vendors but of few months, so totals are filed by month.
-MOVING_TOTALS = Table("moving_totals", bucket_by=("file_month",))
-VENDOR_TOTALS = Table("vendor_totals", bucket_by=("file_month",))
-COHORT_CANCELLATIONS = Table("cohort_cancellations")
-DAILY_TOTALS = Table("daily_totals", bucket_by=("pickup_date",))
-SET_ASIDE = Table("set_aside")
-SHIFTS = Table("shifts", bucket_by=("vendor_id",))
+# A batch has trips of most vendors but of few months and days, so those come first in a key.
+MONTHLY_EARNINGS = Table(
+    "earnings_per_month",
+    key=("file_month", "vendor_id"),
+    schema="""vendor_id bigint, file_month int, trips bigint, gains double, distance double,
+        average_gains double""",
+)
+VENDOR_TOTALS = Table("vendor_totals", key=("file_month", "vendor_id"))
+COHORT_CANCELLATIONS = Table(
+    "cohort_cancellations", schema="vendor_id bigint, file_month int, canceled_trips bigint"
+)
+DAILY_TOTALS = Table(
+    "daily_totals",
+    key=("pickup_date",),
+    schema="""pickup_date date, trips bigint, canceled_trips bigint, centimiles bigint,
+        moving_centimiles bigint, cents bigint, moving_cents bigint""",
+)
+SET_ASIDE = Table("set_aside", schema=SCHEMAS["taxi_trips"])
+DAILY_SHIFTS = Table(
+    "daily_shifts",
+    key=("day", "vendor_id"),
+    schema="""vendor_id bigint, day date, first_pickup_ts timestamp_ntz,
+        last_pickup_ts timestamp_ntz, trips bigint, cents bigint, centimiles bigint""",
+)
 
 
 class CleanTrips(StreamJob):
@@ -37,8 +55,10 @@ class CleanTrips(StreamJob):
 
     def result(self) -> DataFrame:
         """All trips written so far."""
-        reader = self.spark.read.schema(f"{SCHEMAS['taxi_trips']}, surcharged_amount double")
-        return reader.parquet(self.output).select(*TRIP_TYPES, "surcharged_amount")
+        schema = StructType.fromDDL(f"{SCHEMAS['taxi_trips']}, surcharged_amount double")
+        if not Folder(self.spark, self.path).exists("trips"):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.output).select(*schema.names)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         priced = card_surcharge(clean_trips(stream), self.rate, into="surcharged_amount")
@@ -51,12 +71,13 @@ class MonthlyEarnings(FoldingJob):
 
     def result(self) -> DataFrame:
         """The moving trips of each vendor and month, with their gains, distance and ratio."""
-        return self.store().read(MOVING_TOTALS).select(*VENDOR_MONTH, "trips", *earnings_columns())
+        return self.store().read(MONTHLY_EARNINGS)
 
     def _fold(self, store: TableStore, batch: DataFrame) -> None:
         totals = trip_totals(clean_trips(batch).where(is_moving()))
         changes = totals.select(*VENDOR_MONTH, "trips", "cents", "centimiles")
-        add_totals(store, MOVING_TOTALS, changes, VENDOR_MONTH)
+        sums = added_up(with_saved(store, MONTHLY_EARNINGS, changes, _in_hundredths), VENDOR_MONTH)
+        store.upsert(MONTHLY_EARNINGS, sums.select(*VENDOR_MONTH, "trips", *earnings_columns()))
 
 
 class CohortCancellations(FoldingJob):
@@ -71,7 +92,7 @@ class CohortCancellations(FoldingJob):
         return self.store().read(COHORT_CANCELLATIONS)
 
     def _fold(self, store: TableStore, batch: DataFrame) -> None:
-        add_totals(store, VENDOR_TOTALS, trip_totals(clean_trips(batch)), VENDOR_MONTH)
+        add_totals(store, VENDOR_TOTALS, trip_totals(clean_trips(batch)))
         store.replace(COHORT_CANCELLATIONS, canceled_trips_per_month(store.read(VENDOR_TOTALS)))
 
 
@@ -105,7 +126,7 @@ class DailyEarnings(FoldingJob):
         trips = clean_trips(batch).withColumn("pickup_date", F.col("pickup_ts").cast("date"))
         accepted = self._is_accepted()
         days = trip_totals(trips.where(accepted), ["pickup_date"])
-        add_totals(store, DAILY_TOTALS, days, ["pickup_date"])
+        add_totals(store, DAILY_TOTALS, days)
         store.append(SET_ASIDE, trips.where(~accepted).drop("pickup_date"))
 
     def _is_accepted(self) -> Column:
@@ -116,7 +137,10 @@ class DailyEarnings(FoldingJob):
 
 
 class VendorShifts(FoldingJob):
-    """Keeps each vendor's working shifts current. A late trip may extend a shift or join two."""
+    """Keeps each vendor's working shifts current. A late trip may extend a shift or join two.
+
+    Shifts are saved cut at midnight, so a batch revises only the vendor-days that it has trips of.
+    """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = SHIFT_GAP_MINUTES):
         super().__init__(spark, path)
@@ -124,8 +148,15 @@ class VendorShifts(FoldingJob):
 
     def result(self) -> DataFrame:
         """All shifts so far, including those that are still open."""
-        return shift_earnings(self.store().read(SHIFTS))
+        return shift_earnings(join_shifts(self.store().read(DAILY_SHIFTS), self.gap_minutes))
 
     def _fold(self, store: TableStore, batch: DataFrame) -> None:
-        join = partial(join_shifts, gap_minutes=self.gap_minutes)
-        merge(store, SHIFTS, join(shift_fragments(clean_trips(batch), self.gap_minutes)), join)
+        fragments = shift_fragments(clean_trips(batch), self.gap_minutes)
+        touched = with_saved(store, DAILY_SHIFTS, fragments)
+        store.upsert(DAILY_SHIFTS, join_shifts(touched, self.gap_minutes, by=["day"]))
+
+
+def _in_hundredths(earnings: DataFrame) -> DataFrame:
+    """The exact sums behind saved earnings, which are the doubles nearest to them."""
+    exact = hundredths("gains").alias("cents"), hundredths("distance").alias("centimiles")
+    return earnings.select(*VENDOR_MONTH, "trips", *exact)

@@ -6,7 +6,7 @@ from farelex.jobs.editions import SavedCorpus, SavedWordCounts
 from farelex.sources.folders import Folder
 from farelex.sources.store import TableStore
 from farelex.text.lexicon import Lemmatizer
-from tests.builders import at, english_lists, frame, rows, text_lines
+from tests.builders import at, english_lists, frame, rows, rows_on_disk, text_lines
 
 ORIGINAL = ["kings love", "men", "good"], ["king", None], ["brave"]
 OLDER = [(9, 1, at(1), "ill ill"), (2, 4, at(5), "quickly")]
@@ -59,3 +59,15 @@ def test_a_merge_that_stops_before_publishing_can_be_run_again(spark, job, monke
     assert sorted(rows(restart().read())) == before
     restart().merge(uploads)
     assert sorted(rows(restart().read())) == expected
+
+
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_what_a_merge_writes_does_not_grow_with_the_corpus(spark, store, lemmatizer, size):
+    original = text_lines(spark, *([f"king w{n}", "men"] for n in range(size)))
+    uploads = frame(spark, "text_uploads", [(1, 0, at(0), "new king"), (2, 5, at(0), "men")])
+    for saved, changes in [(SavedCorpus(store), 2), (SavedWordCounts(store, lemmatizer), 3 + 2)]:
+        saved.start(original)
+        before = rows_on_disk(store.folder.path)
+        saved.merge(uploads)
+        editions = tombstones = 2
+        assert rows_on_disk(store.folder.path) - before == changes + editions + tombstones

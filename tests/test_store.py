@@ -1,17 +1,20 @@
 """Saved tables: replacing, merging, and what is left after a failure."""
 
+import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from farelex.operators.lookup import Lookup
+from farelex.sources.folders import Folder
 from farelex.sources.store import Table, TableStore
 from farelex.sources.upserts import add_totals
-from tests.builders import bag, frame
+from tests.builders import bag, frame, rows_on_disk
 
 MONTHS = Table("months", split_by="month")
-COUNTS = Table("counts", bucket_by=("key",))
+COUNTS = Table("counts", key=("key",))
 
 
 def reopened(store):
@@ -84,37 +87,62 @@ def test_other_files_in_the_folder_are_left_alone(spark, tmp_path):
     assert own.read_text() == "mine"
 
 
-def test_adding_totals_rewrites_only_the_touched_buckets(spark, store, setting):
-    setting("spark.farelex.buckets", "16")
-    store = reopened(store)
+def add(store, changes):
+    batch = frame(store.spark, "key int, n long", changes)
+    with store.update():
+        add_totals(store, COUNTS, batch, keep=F.col("n") > 0)
 
-    def add(*changes):
-        batch = frame(spark, "key int, n long", changes)
-        with store.update():
-            add_totals(store, COUNTS, batch, ["key"], keep=F.col("n") > 0)
-        return set(store.read(COUNTS).inputFiles())
 
-    before = add(*((key, 1) for key in [None, *range(100)]))
-    after = add((None, 4), (7, -1), (100, 2))
-    expected = {key: 1 for key in range(100) if key != 7} | {None: 5, 100: 2}
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_adding_totals_writes_only_the_changed_keys(store, size):
+    add(store, [(key, 1) for key in [None, *range(size)]])
+    before = rows_on_disk(store.folder.path)
+    add(store, [(None, 4), (7, -1), (size, 2)])
+    expected = {key: 1 for key in range(size) if key != 7} | {None: 5, size: 2}
     assert bag(store.read(COUNTS)) == Counter(expected.items())
-    assert len(before) == 16 and len(before - after) <= 3
+    assert rows_on_disk(store.folder.path) - before == 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_merging_small_runs_revives_no_deleted_key_and_spares_the_bulk(store):
+    rng, expected = random.Random(0), Counter(range(50_000))
+    add(store, expected.items())
+    (bulk,) = store.paths(COUNTS)
+    for _ in range(6):
+        changes = {key: rng.choice([-1, -1, 1]) for key in rng.sample(range(12), 4)}
+        add(store, changes.items())
+        expected += changes
+    assert bag(store.read(COUNTS)) == Counter(expected.items())
+    assert store.paths(COUNTS)[0] == bulk and len(store.paths(COUNTS)) <= 4
 
 
-def test_many_appends_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr("farelex.sources.store.FOLDERS_PER_PART", 2)
-    log = Table("log")
-    for name in "abcd":
+@pytest.mark.parametrize("pushed_values", [1, 10])
+def test_a_key_is_replaced_whole_and_can_be_looked_up(store, monkeypatch, pushed_values):
+    monkeypatch.setattr("farelex.operators.lookup.PUSHED_VALUES", pushed_values)
+    spark, table = store.spark, Table("names", key=("month",), sort_by=("name",))
+    store.publish(table, months(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
+    with store.update():
+        store.upsert(table, months(spark, (1, "new")), cleared=months(spark, (1, ""), (2, "")))
+    assert bag(store.read(table)) == Counter([(1, "new"), (3, "d"), (None, "e")])
+    keys = Lookup(frame(spark, "month long", zip([1, 2, 9, None])), ["month"], match_nulls=True)
+    assert bag(store.look_up(table, keys)) == Counter([(1, "new"), (None, "e")])
+
+
+@pytest.mark.parametrize("log", [Table("log"), MONTHS])
+def test_many_appends_are_compacted(spark, store, log):
+    for name in "abcde":
         with store.update():
             store.append(log, months(spark, (1, name)))
-    assert bag(store.read(log)) == Counter((1, name) for name in "abcd")
-    assert len(store.paths(log)) == 2
+    assert bag(store.read(log)) == Counter((1, name) for name in "abcde")
+    assert len(store.paths(log)) <= 2
 
 
-def test_a_key_has_one_bucket_whatever_its_integer_type(spark, store):
-    for key in range(4):
-        narrow, wide = (frame(spark, f"key {kind}", [(key,)]) for kind in ("int", "long"))
-        assert store.buckets_of(COUNTS, narrow) == store.buckets_of(COUNTS, wide)
+def test_the_latest_version_is_found_without_listing_them(store, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(40):
+        with store.update():
+            store.notes["last"] = number
+        assert reopened(store).notes == {"last": number}
 
 
 def test_replacing_the_only_part_keeps_the_columns(spark, store):

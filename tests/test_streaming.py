@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelex.cli import TEXT_STREAMS, TRIP_STREAMS
 from farelex.plans import inputs
 from farelex.sources.tables import stream_table
 from farelex.streaming import text, trips
@@ -15,7 +16,7 @@ from farelex.trips.activity import vendor_shifts
 from farelex.trips.earnings import earnings_per_month
 from farelex.trips.surcharge import card_surcharge
 from tests import awkward_data
-from tests.builders import at, bag, english_lists, rows, trip
+from tests.builders import at, bag, english_lists, rows, rows_on_disk, trip
 
 DAY = 24 * 60
 
@@ -71,6 +72,30 @@ def test_word_counts_equal_the_batch_counts(spark, awkward_dir, out, deliver_awk
     assert bag(counts) == bag(tagged_frequencies(lines, lemmatizer))
 
 
+@pytest.mark.parametrize("name", [*TRIP_STREAMS, *TEXT_STREAMS])
+def test_an_empty_inbox_gives_no_rows_in_the_usual_columns(spark, out, deliver, name):
+    job_type, table = TEXT_STREAMS.get(name) or (TRIP_STREAMS[name], "taxi_trips")
+    options = [Lemmatizer.of(english_lists(spark))] if name in TEXT_STREAMS else []
+    job = job_type(spark, out, *([2022] if job_type is trips.DailyEarnings else options))
+    nothing = deliver(job, table=table)
+    assert nothing.collect() == []
+    assert nothing.dtypes == deliver(job, awkward_data.tables()[table][:3], table=table).dtypes
+
+
+@pytest.mark.parametrize("size", [500, 5_000])
+@pytest.mark.parametrize("job_type", [trips.MonthlyEarnings, trips.VendorShifts, text.WordCounts])
+def test_one_more_row_writes_one_row_however_much_is_saved(spark, out, deliver, job_type, size):
+    options, table = [], "taxi_trips"
+    history = [trip(n % (size // 5), start=n * DAY, end=n * DAY + 9) for n in range(size)]
+    if job_type is text.WordCounts:
+        options, table = [Lemmatizer.of(english_lists(spark))], "text_lines"
+        history = [(1, n, f"w{n}") for n in range(size)]
+    deliver(job_type(spark, out, *options), history, table=table)
+    before = rows_on_disk(out)
+    deliver(job_type(spark, out, *options), history[:1], table=table)
+    assert rows_on_disk(out) - before == 1
+
+
 def test_a_batch_that_was_saved_but_not_acknowledged_counts_once(spark, out, deliver):
     class StopsAfterSaving(trips.MonthlyEarnings):
         def apply(self, batch, batch_id):
@@ -114,6 +139,12 @@ def test_a_late_trip_joins_two_shifts(spark, out, deliver):
     assert rows(deliver(job, [trip(start=60, end=70)])) == [(1, at(0), at(120), 3, 5.0)]
 
 
+def test_a_shift_runs_on_past_midnight(spark, out, deliver):
+    before, after = trip(start=DAY - 30, end=DAY), trip(start=DAY + 30, end=DAY + 40)
+    shifts = deliver(trips.VendorShifts(spark, out), [after], [before])
+    assert rows(shifts) == [(1, at(DAY - 30), at(DAY + 30), 2, 5.0)]
+
+
 def test_a_wrong_clock_is_set_aside_and_costs_no_later_trip(spark, out, deliver):
     def filed(month, start, **more):
         return trip(month=month, start=start, end=None if start is None else start + 5, **more)
