@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -17,13 +18,16 @@ from farelex.plans.catalog import QUERIES
 from farelex.session import build_session
 from farelex.sources.store import Table, TableStore
 from farelex.sources.tables import SCHEMAS, stream_table
+from farelex.sources.text_files import read_numbered_lines
 from farelex.sources.trip_files import Delivery, load_monthly_trips
-from farelex.sources.word_lists import WordLists
+from farelex.sources.word_lists import WordLists, read_stop_list
 from farelex.sources.wordnet import read_wordnet
 from farelex.streaming import text, trips
 
 Arguments = argparse.Namespace
 
+STOP_LIST_HELP = "a text file with one stop word per line, to use instead of the default"
+
 TRIP_STREAMS = {
     "clean-trips": trips.CleanTrips,
     "monthly-earnings": trips.MonthlyEarnings,
@@ -61,10 +65,18 @@ def top_words(args: Arguments) -> None:
     """List the most frequent lemmas of plain text files."""
     spark = build_session()
     job = word_reports.top_tagged_words_in_files if args.tagged else word_reports.top_words_in_files
-    words = job(spark, args.text, WordLists.read(spark, args.word_lists), args.n)
+    lists = WordLists.read(spark, args.word_lists)
+    if args.stop_list:
+        lists = replace(lists, stop_words=read_stop_list(spark, args.stop_list))
+    words = job(spark, args.text, lists, args.n)
     _deliver("top_tagged_words" if args.tagged else "top_words", words, args.store, args.n)
 
 
+def number_lines(args: Arguments) -> None:
+    """Read plain text files into a table of numbered lines."""
+    _deliver("lines", read_numbered_lines(build_session(), args.text), args.store, args.rows)
+
+
 def index(args: Arguments) -> None:
     """Save a concordance of the corpus."""
     spark = build_session()
@@ -79,7 +91,7 @@ def look_up(args: Arguments) -> None:
 
 
 def import_wordnet(args: Arguments) -> None:
-    """Turn a WordNet database and a stop list into the word lists for English."""
+    """Turn a WordNet database into the word lists for English."""
     read_wordnet(build_session(), args.database, args.stop_list).write(args.data_dir)
 
 
@@ -193,9 +205,13 @@ def _parser() -> argparse.ArgumentParser:
     options = command(top_words, saving)
     options.add_argument("text", help="a text file, or a folder of them")
     options.add_argument("--word-lists", required=True, help="the folder with the word lists")
+    options.add_argument("--stop-list", help=STOP_LIST_HELP)
     options.add_argument("-n", type=int, default=100, help="how many words to list")
     options.add_argument("--tagged", action="store_true", help="count each category apart")
 
+    options = command(number_lines, saving, showing)
+    options.add_argument("text", help="a text file, or a folder of them")
+
     options = command(index)
     options.add_argument("store")
     options.add_argument("data_dir", help="the folder with the lines and the word lists")
@@ -206,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(import_wordnet)
     options.add_argument("database", help="the folder with index.noun, noun.exc and so on")
-    options.add_argument("stop_list", help="a text file with one stop word per line")
+    options.add_argument("stop_list", nargs="?", help=STOP_LIST_HELP)
     options.add_argument("data_dir", help="the folder to write the word lists into")
 
     options = command(apply_files)

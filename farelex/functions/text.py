@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters deleted from text. Hyphens, parentheses and digits are part of a token.
 PUNCTUATION = "\"',.:;{}[]?!$%&"
@@ -20,8 +21,9 @@ def strip_punctuation(text: Column | str, punctuation: str = PUNCTUATION) -> Col
 
 
 def normalize(text: Column | str, punctuation: str = PUNCTUATION) -> Column:
-    """Text in lower case and without punctuation."""
-    return F.lower(strip_punctuation(text, punctuation))
+    """Text without punctuation, and in lower case by Unicode's rules whatever the JVM's locale."""
+    lowered = F.lower(F.collate(strip_punctuation(text, punctuation), "UNICODE"))
+    return lowered.cast(StringType())
 
 
 def split_on_space(text: Column | str) -> Column:
@@ -49,11 +51,11 @@ def lines_of(raw_text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"), 1)
 
 
-def adjacent_pairs(items: str) -> Column:
-    """Each element of an array column with its successor, as structs ``(first, second)``."""
-    pairs = F.greatest(F.size(items) - 1, F.lit(0))
+def adjacent_pairs(items: str, step: int = 1) -> Column:
+    """Each element of an array column with the one ``step`` on, as structs ``(first, second)``."""
+    pairs = F.greatest(F.size(items) - step, F.lit(0))
     return F.arrays_zip(
-        F.slice(items, 1, pairs).alias("first"), F.slice(items, 2, pairs).alias("second")
+        F.slice(items, 1, pairs).alias("first"), F.slice(items, 1 + step, pairs).alias("second")
     )
 
 

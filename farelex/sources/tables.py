@@ -35,6 +35,7 @@ SCHEMAS = {
     "taxi_trips": ", ".join(f"{name} {kind}" for name, kind in TRIP_TYPES.items()),
     "text_lines": "work_id bigint, line_no bigint, line string",
     "text_uploads": "upload_id bigint, work_id bigint, uploaded_at timestamp_ntz, raw_text string",
+    "documents": "doc_id bigint, text string",
     "stop_words": "word string",
     "lexicon": "lemma string, pos string, sense_type string",
     "irregular_forms": "form string, pos string, lemma string",

@@ -1,6 +1,9 @@
 """Plain UTF-8 text as lines, from files or from a table of uploaded files.
 
 Everywhere a line ends at CRLF, LF or CR, and a byte order mark at the start of a file is dropped.
+
+A folder is read with all its subfolders. As everywhere in Spark, files and folders whose names
+start with ``_`` or ``.`` are bookkeeping, such as ``_SUCCESS``, and are not read.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +16,7 @@ from farelex.operators.lookup import Lookup
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The column ``line`` of a text file, or of all files in a folder."""
-    return spark.read.text(str(path)).select(F.col("value").alias("line"))
+    return spark.read.text(str(path), recursiveFileLookup=True).toDF("line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +26,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     count of the blocks before it, so the text is never shuffled.
     """
     lines = checkpoint(
-        spark.read.text(str(path)).select(
+        spark.read.text(str(path), recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),

@@ -2,9 +2,26 @@
 
 from dataclasses import dataclass, fields
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelex.sources.folders import Folder
 from farelex.sources.tables import read_table, table_path
+from farelex.sources.text_files import read_lines
+
+
+def english_stop_words(spark: SparkSession) -> DataFrame:
+    """The default stop list: the 181 English function words that come with Spark."""
+    listed = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("word"))
+
+
+def read_stop_list(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The words of a text file with one on each line; without a file, the default stop list."""
+    if path is None:
+        return english_stop_words(spark)
+    return read_lines(spark, path).select(F.trim("line").alias("word")).where("word != ''")
 
 
 @dataclass(frozen=True)
@@ -18,8 +35,11 @@ class WordLists:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "WordLists":
-        """Read the tables of these names from a data folder."""
-        return cls(*(read_table(spark, data_dir, field.name) for field in fields(cls)))
+        """Read the tables of these names from a data folder. Stop words default to English."""
+        listed, *others = (field.name for field in fields(cls))
+        has_own = Folder(spark, data_dir).exists(f"{listed}.parquet")
+        stop_words = read_table(spark, data_dir, listed) if has_own else english_stop_words(spark)
+        return cls(stop_words, *(read_table(spark, data_dir, name) for name in others))
 
     def write(self, data_dir: str) -> None:
         """Write the four tables into a data folder that does not have them yet."""

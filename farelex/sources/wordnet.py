@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelex.operators.frames import union_all
 from farelex.sources.tables import SCHEMAS
 from farelex.sources.text_files import read_lines
-from farelex.sources.word_lists import WordLists
+from farelex.sources.word_lists import WordLists, read_stop_list
 
 # What each part of speech is called in the database's file names.
 FILE_NAMES = {"n": "noun", "v": "verb", "a": "adj", "r": "adv"}
@@ -38,20 +38,19 @@ ENGLISH_SUFFIXES = {
 }
 
 
-def read_wordnet(spark: SparkSession, folder: str, stop_list: str) -> WordLists:
-    """Word lists from a database folder and a text file with one stop word per line.
+def read_wordnet(spark: SparkSession, folder: str, stop_list: str | None = None) -> WordLists:
+    """Word lists from a database folder and, unless the default will do, a stop list file.
 
     The folder needs ``index.noun`` and ``noun.exc``, the same for the other parts of speech, and
     ``data.adj``, which tells satellite adjectives from the rest.
     """
-    stop_words = read_lines(spark, stop_list).select(F.trim("line").alias("word"))
     rules = [
         (pos, order, *rule)
         for pos, suffixes in ENGLISH_SUFFIXES.items()
         for order, rule in enumerate(suffixes, 1)
     ]
     return WordLists(
-        stop_words=stop_words.where(F.col("word") != ""),
+        stop_words=read_stop_list(spark, stop_list),
         lexicon=_lexicon(spark, folder),
         irregular_forms=_by_pos(spark, folder, "{}.exc").selectExpr(
             "fields[0] AS form", "pos", "explode(slice(fields, 2, size(fields))) AS lemma"

@@ -23,3 +23,10 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose ``token`` is exactly a ``word`` of the stop list."""
     stop_list = Lookup(stop_words.select(F.col("word").alias("token")).distinct(), ["token"])
     return stop_list.attach(tokens, "left_anti").select(*tokens.columns)
+
+
+def flag_stop_words(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each different ``token`` with its ``count``, and whether the stop list would remove it."""
+    listed = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("is_stop_word"))
+    flagged = token_counts(lines).join(listed.distinct(), "token", "left")
+    return flagged.fillna({"is_stop_word": False})

@@ -8,7 +8,7 @@ from farelex.cli import main
 from farelex.jobs.editions import CORPUS, WORD_COUNTS
 from farelex.plans import text_tables, vendor_reports
 from farelex.sources.store import Table, TableStore
-from tests.awkward_data import write_table
+from tests.awkward_data import write_folder, write_table
 from tests.builders import EDGE_TRIPS
 from tests.comparison import assert_matches_sql
 
@@ -55,7 +55,22 @@ def test_top_words_of_a_text_file(run, awkward_dir, tmp_path):
     assert "|zork|noun    |2    |1   |" in shown and "quux" not in shown
 
 
-def test_english_text_with_imported_word_lists(run, tmp_path):
+def test_the_default_stop_list_applies_unless_another_is_given(run, tmp_path):
+    write_folder(tmp_path, {"lexicon": [], "irregular_forms": [], "suffix_rules": []})
+    (tmp_path / "text.txt").write_text("The zork")
+    (tmp_path / "own.txt").write_text("zork")
+    arguments = "top-words", tmp_path / "text.txt", "--word-lists", tmp_path
+    assert re.findall("the|zork", run(*arguments)) == ["zork"]
+    assert re.findall("the|zork", run(*arguments, "--stop-list", tmp_path / "own.txt")) == ["the"]
+
+
+def test_lines_of_a_folder_are_numbered(run, tmp_path):
+    (tmp_path / "text.txt").write_text("first\rsecond")
+    assert re.search(r"text.txt\|2 +\|second", run("number-lines", tmp_path))
+
+
+@pytest.mark.parametrize("stop_lists", [["english"], []])
+def test_english_text_with_imported_word_lists(run, tmp_path, stop_lists):
     # Made up for the test, in the layout of the real database files.
     files = {
         "index.noun": "  1 licence\ngoose n 2 2 @ ~ 2 1 00000011 00000012  \nbox n 1 0 1 0 7\n",
@@ -72,7 +87,7 @@ def test_english_text_with_imported_word_lists(run, tmp_path):
     }
     for name, content in files.items():
         (tmp_path / name).write_text(content)
-    run("import-wordnet", tmp_path, tmp_path / "english", tmp_path / "lists")
+    run("import-wordnet", tmp_path, *(tmp_path / name for name in stop_lists), tmp_path / "lists")
     shown = run("top-words", tmp_path / "text.txt", "--word-lists", tmp_path / "lists", "--tagged")
     assert re.findall(r"(\w+) *\|(\w+) *\|(\d) ", shown) == [
         ("fly", "verb", "2"),

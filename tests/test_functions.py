@@ -57,6 +57,19 @@ def test_lines_match_plain_python(spark, files):
     assert rows(result) == [(lines(file),) for file in files]
 
 
+def test_lower_case_does_not_follow_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    line = spark.range(1).select(F.format_string("KING É %s", "id").alias("line"))
+    tokens = line.select(text.tokens_of("line").alias("tokens"))
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert rows(tokens) == [(["king", "é", "0"],)]
+    finally:
+        locale.setDefault(usual)
+    assert tokens.dtypes == [("tokens", "array<string>")]
+
+
 def test_the_punctuation_can_be_chosen(spark):
     line = frame(spark, "line string", [("Well-met, (King)",)])
     choices = line.select(text.tokens_of("line", "^(-)"), text.tokens_of("line", ""))

@@ -95,3 +95,12 @@ def test_a_large_file_is_numbered_across_its_blocks(spark, tmp_path, setting):
     lines = text_files.read_numbered_lines(spark, tmp_path / "long.txt")
     assert lines.select(F.spark_partition_id()).distinct().count() > 10
     assert bag(lines, "line_no", "line") == Counter((n, str(n)) for n in range(1, 3001))
+
+
+def test_a_folder_is_read_with_its_subfolders_but_not_its_bookkeeping(spark, tmp_path):
+    for name in ("a.txt", "sub/deep/b.txt", "year=2022/c.txt", "_SUCCESS", ".hidden/d.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    expected = Counter(zip(["a.txt", "sub/deep/b.txt", "year=2022/c.txt"]))
+    assert bag(text_files.read_lines(spark, tmp_path)) == expected
+    assert bag(text_files.read_numbered_lines(spark, tmp_path), "line") == expected
