@@ -1,24 +1,28 @@
-"""The topics of a corpus, by latent Dirichlet allocation."""
+"""The topics of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The corpus is a table of ``(work, word, weight)``, and the model two more tables: the topic weights
+of each work and of each word. Every work and every word takes part in every step, and neither
+table has to fit on one machine.
+"""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelex.operators.checkpoints import checkpoint
+from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
+from farelex.operators.factorization import unit_vectors
+from farelex.operators.lookup import JoinSide, Lookup, fits_broadcast
+from farelex.operators.ranking import top_per_group
 from farelex.text.lexicon import Lemmatizer
-from farelex.text.works import passages
-
-# The model has one weight per topic and word, so its vocabulary is bounded. A word in a single
-# passage links nothing, and one in more than this share of them belongs to no topic.
-VOCABULARY_SIZE = 1 << 18
-FEWEST_PASSAGES = 2
-COMMON_SHARE = 0.3
+from farelex.text.works import with_work_frequency, work_word_counts
 
-BATCH_PASSAGES = 400
+# Dimensions beyond one per topic in the rough map of the works from which the topics start.
+SPARE_DIMENSIONS = 4
 
-_SCHEMA = "work_id long, topic int, share double, leading_words string"
+# How strongly a work starts out in the topics whose anchors are closest to it.
+START_CONTRAST = 8
 
 
 def work_topics(
@@ -26,54 +30,100 @@ def work_topics(
     lemmatizer: Lemmatizer,
     topics: int = 12,
     leading_words: int = 10,
-    iterations: int = 15,
+    iterations: int = 8,
     seed: int = 0,
 ) -> DataFrame:
     """The ``share`` of each ``topic`` in each work, with the topic's ``leading_words``.
 
-    Topics are learned from passages, so that no work has to fit in one row. A work's mix is that
-    of its passages, weighted by their length, and adds up to 1. A work without any word of the
-    model's vocabulary has no rows.
+    Every work that has a word gets shares that add up to 1.
+    """
+    works, words = fit_topics(lines, lemmatizer, topics, iterations, seed)
+    leaders = top_per_group(words, leading_words, [F.desc("weight"), "word"], within=["topic"])
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    labels = leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("leading_words"))
+    labelled = works.join(F.broadcast(labels), "topic", "left")
+    return labelled.select("work_id", "topic", "share", "leading_words")
+
+
+def fit_topics(
+    lines: DataFrame, lemmatizer: Lemmatizer, topics: int, iterations: int, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The model: ``(work_id, topic, share)`` and ``(word, topic, weight)``.
+
+    Each step shares every cell's weight out among the topics, in proportion to how much both its
+    work and its word belong to each, and adds the parts up by word and then by work.
     """
-    texts = checkpoint(passages(lines, lemmatizer))
-    count = texts.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=FEWEST_PASSAGES,
-        maxDF=max(COMMON_SHARE * count, FEWEST_PASSAGES),
-    ).fit(texts)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return lines.sparkSession.createDataFrame([], _SCHEMA)
-    bags = counter.transform(texts)
-    # Online learning (Hoffman et al., 2010) in batches that add up to the corpus or more.
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(BATCH_PASSAGES / count, 1 / iterations)),
-        learningOffset=0.01,
-        docConcentration=[3.0],
-        topicConcentration=0.2,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(bags)
-    labels = F.lit(_labels(model, vocabulary, leading_words))
-    return _work_mixes(model.transform(bags)).withColumn("leading_words", F.get(labels, "topic"))
-
-
-def _labels(model: LDAModel, vocabulary: list[str], length: int) -> list[str]:
-    described = sorted(model.describeTopics(length).collect())
-    return [" ".join(vocabulary[term] for term in topic["termIndices"]) for topic in described]
-
-
-def _work_mixes(rated: DataFrame) -> DataFrame:
-    mixes = rated.withColumn("mix", vector_to_array("topicDistribution"))
-    # The model gives a passage without known words a mix of all zeros; it must carry no weight.
-    weight = (F.size("words") * F.signum(F.array_max("mix"))).alias("weight")
-    shares = mixes.select("work_id", weight, "mix").select(
-        "work_id", "weight", F.posexplode("mix").alias("topic", "p")
+    if topics < 1:
+        raise ValueError(f"topics must be at least 1, got {topics}")
+    cells = checkpoint_as_table(_weighted_cells(lines, lemmatizer))
+    in_work, in_word = ([f"{side}_{topic}" for topic in range(topics)] for side in ("work", "word"))
+
+    works = checkpoint(_starting_mixes(cells, in_work, seed))
+    by_work = JoinSide(cells, ["work_id"], broadcast=fits_broadcast(works))
+    words = _shared_out(by_work.join(works), in_work, "word", in_word)
+    by_word = JoinSide(cells, ["word"], broadcast=fits_broadcast(words))
+
+    def refit(key: str, names: Sequence[str]) -> DataFrame:
+        totals = words.selectExpr(f"array({', '.join(f'sum({name})' for name in in_word)})")
+        rated = by_word.on(by_work.join(works)).join(words).withColumn("totals", totals.scalar())
+        affinities = [f"work_{topic} * word_{topic} / totals[{topic}]" for topic in range(topics)]
+        return _shared_out(rated, affinities, key, names)
+
+    for _ in range(iterations):
+        works = refit("work_id", in_work)
+        words = refit("word", in_word)
+
+    shares = (F.expr(f"{name} / ({' + '.join(in_work)})") for name in in_work)
+    return (
+        works.select("work_id", F.posexplode(F.array(*shares)).alias("topic", "share")),
+        words.select("word", F.posexplode(F.array(*in_word)).alias("topic", "weight")),
     )
-    share = F.try_divide(F.sum(F.col("weight") * F.col("p")), F.sum("weight"))
-    return shares.groupBy("work_id", "topic").agg(share.alias("share")).dropna(subset="share")
+
+
+def _weighted_cells(lines: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
+    """Repeats within a work and words that most works have count for less, but never nothing."""
+    counts = with_work_frequency(work_word_counts(lines, lemmatizer))
+    weight = F.log1p("count") * F.log((F.col("all_works") + 1) / F.col("works"))
+    return counts.select("work_id", "word", "works", weight.alias("weight"))
+
+
+def _shared_out(
+    cells: DataFrame, affinities: Sequence[str], key: str, names: Sequence[str]
+) -> DataFrame:
+    """Per ``key`` and topic, the cells' weight. A trace is added, so that no topic is ruled out."""
+    parts = [f"part_{name}" for name in names]
+    rated = cells.selectExpr(key, "weight", *map(" AS ".join, zip(affinities, parts)))
+    scaled = rated.withColumn("scale", F.expr(f"weight / ({' + '.join(parts)})"))
+    sums = (F.expr(f"sum(scale * {part}) + 1e-9 AS {name}") for part, name in zip(parts, names))
+    return checkpoint(scaled.groupBy(key).agg(*sums))
+
+
+def _starting_mixes(cells: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+    """Map the works, and anchor each topic at the work that is least like the anchors before it.
+
+    From a random start the steps would take many times as long, and often merge two subjects.
+    """
+    sizes = Lookup(cells.groupBy("work_id").agg(F.count("*").alias("words")), ["work_id"])
+    usual = sizes.table.agg(F.avg("words")).scalar()
+    weight = 1 / F.sqrt((F.col("words") + usual) * (F.col("works") + len(names)))
+    matrix = sizes.attach(cells).select("work_id", "word", weight).toDF("item", "context", "weight")
+    vectors = unit_vectors(checkpoint_as_table(matrix), len(names) + SPARE_DIMENSIONS, seed)
+    works = checkpoint(vectors.withColumnRenamed("item", "work_id").join(sizes.table, "work_id"))
+
+    anchors = []
+    for _ in names:
+        distance = 1 - F.coalesce(F.array_max(_cosines(anchors)), F.lit(0.0))
+        # The place of a work with few words is mostly noise.
+        novelty = distance * F.col("words") / (F.col("words") + usual)
+        anchors += [row["vector"] for row in works.orderBy(novelty.desc(), "work_id").head(1)]
+    near = works.withColumn("cosines", _cosines(anchors))
+    starts = (F.exp(START_CONTRAST * F.get("cosines", topic)) for topic in range(len(names)))
+    return near.select("work_id", *starts).toDF("work_id", *names)
+
+
+def _cosines(anchors: Sequence[Sequence[float]]) -> Column:
+    def with_anchor(anchor: Column) -> Column:
+        products = F.zip_with("vector", anchor, lambda ours, theirs: ours * theirs)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return F.transform(F.from_json(F.lit(json.dumps(anchors)), "array<array<double>>"), with_anchor)

@@ -11,8 +11,11 @@ from farelex.plans.text_steps import (
     UNPUNCTUATED_OF,
     WORDS_SQL,
 )
+from farelex.sources import word_lists
+from farelex.sources.tables import read_table
 from farelex.sources.word_lists import WordLists
-from farelex.text import coverage, estimates, families, frequency, neighbours, works
+from farelex.text import coverage, estimates, families, frequency, likeness, neighbours, works
+from farelex.text.tokens import flag_stop_words
 
 
 def lemmatize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,12 @@ FROM ({TAGGED_COUNTS_SQL}) QUALIFY rank <= {TOP_N}
 """
 
 
+def english_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of the documents, and which of them the default stop list removes."""
+    texts = read_table(spark, data_dir, "documents").selectExpr("text AS line")
+    return flag_stop_words(texts, word_lists.english_stop_words(spark))
+
+
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the lexicon lacks, as a guide for work on the word lists."""
     return coverage.unknown_words(*inputs.corpus(spark, data_dir))
@@ -144,6 +153,11 @@ QUALIFY rank <= 10
 """
 
 
+def similar_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each work, five others that are closest to it in their use of distinctive lemmas."""
+    return likeness.similar_works(*inputs.corpus(spark, data_dir))
+
+
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-word phrases that occur at least three times, and their lift over chance."""
     return neighbours.word_collocations(*inputs.corpus(spark, data_dir))

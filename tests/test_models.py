@@ -8,10 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from farelex.functions.trips import has_plausible_amount, has_plausible_distance
 from farelex.models import cancellations, fares, payments, segments, semantics, spelling, topics
+from farelex.models.demand import forecast_zone_demand
+from farelex.models.fitting import in_training_months
 from farelex.plans import inputs, learning, words
+from farelex.text.frequency import tagged_tokens
 from farelex.text.lexicon import Lemmatizer
-from tests.builders import bag, english_lists, frame, rows, text_lines, trip
+from tests.builders import at, bag, english_lists, frame, rows, text_lines, trip
 
 
 def ranking_quality(scores, positives, negatives) -> float:
@@ -39,7 +43,8 @@ def three_subjects(spark):
 
 def test_amounts_beat_a_flat_price_per_mile(spark, medium_dir):
     trips = inputs.cleaned_trips(spark, medium_dir)
-    flat_rate = trips.selectExpr("sum(total_amount) / sum(trip_distance)").first()[0]
+    training = trips.where(in_training_months() & has_plausible_distance() & has_plausible_amount())
+    flat_rate = training.selectExpr("sum(total_amount) / sum(trip_distance)").first()[0]
     test = fares.predict_trip_amounts(trips).toPandas().dropna(subset="total_amount")
     assert set(test.file_month) == {11, 12}
     error = (test.predicted_amount - test.total_amount).abs().mean()
@@ -97,6 +102,26 @@ def test_cancellation_risk_ignores_the_held_out_outcomes(spark, awkward_dir):
     assert bag(cancellations.cancellation_risk(changed), "vendor_id", "risk") == risks
 
 
+def test_the_demand_forecast_beats_a_flat_rate_and_never_sees_december(spark, medium_dir):
+    trips = inputs.cleaned_trips(spark, medium_dir).dropna(subset="pu_location_id")
+    training = trips.where("file_month < 12 AND year(pickup_ts) = 2022 AND month(pickup_ts) < 12")
+    flat = {zone: count / 8016 for zone, count in rows(training.groupBy("pu_location_id").count())}
+    december = trips.where("year(pickup_ts) = 2022 AND month(pickup_ts) = 12").toPandas()
+    december = december[december.pu_location_id.isin(flat)]
+    actual = december.groupby(["pu_location_id", december.pickup_ts.dt.floor("h")]).size()
+
+    def forecast(known):
+        hours = forecast_zone_demand(known, 2022).toArrow().to_pandas()
+        return hours.set_index(["pu_location_id", "hour_start"]).sort_index()
+
+    hours = forecast(trips)
+    assert len(hours) == 744 * len(flat) and hours.index[0][1] == at(0, month=12)
+    assert hours.pickups[hours.pickups > 0].to_dict() == actual.to_dict()
+    baseline = hours.index.get_level_values(0).map(flat)
+    assert ((hours.pickups - hours.forecast) ** 2).sum() < ((hours.pickups - baseline) ** 2).sum()
+    np.testing.assert_allclose(forecast(training).forecast, hours.forecast)
+
+
 def test_segments_are_tight_and_all_used(spark, medium_dir):
     vendors = learning.vendor_segments(spark, medium_dir).toPandas()
     shares = vendors[list(segments.SHARES)]
@@ -151,11 +176,30 @@ def test_topics_recover_planted_subjects(three_subjects):
         assert {word[0] for word in work.leading_words.split()} == {"abc"[(work.work_id - 1) % 3]}
 
 
+def test_two_subjects_of_ten_works_each_are_told_apart_and_no_word_is_dropped(spark):
+    subjects = ["ship sail mast wave", "crown throne duke court"]
+    lines = text_lines(spark, *([f"{subjects[n % 2]} king once{n}"] for n in range(20)), ["alone"])
+    mixes, weights = topics.fit_topics(lines, Lemmatizer.of(english_lists(spark)), 2, iterations=3)
+    shares = mixes.toPandas().pivot(index="work_id", columns="topic", values="share")
+    np.testing.assert_allclose(shares.sum(axis=1), np.ones(21))
+    assert list(shares.idxmax(axis=1))[:20] in ([0, 1] * 10, [1, 0] * 10)
+    assert shares[:20].max(axis=1).min() > 0.9
+    assert weights.where("weight > 0.01").select("word").distinct().count() == 8 + 1 + 20 + 1
+
+
+def test_every_word_with_a_context_has_related_words(spark, small_dir):
+    tokens = tagged_tokens(*inputs.corpus(spark, small_dir)).toPandas()
+    in_company = tokens[tokens.duplicated(["work_id", "line_no"], keep=False)]
+    related = learning.related_words(spark, small_dir).toPandas()
+    assert related.word.value_counts().to_dict() == dict.fromkeys(in_company.word, 5)
+    assert related.support.min() == 1
+
+
 def test_related_words_come_from_the_same_subject(three_subjects):
     related = semantics.related_words(*three_subjects, k=3, dimensions=6).toPandas()
     assert (related.groupby("word")["rank"].agg(sorted).map(tuple) == (1, 2, 3)).all()
     assert (related.word != related.related_word).all() and related.similarity.between(-1, 1).all()
-    assert len(related) > 900
+    assert len(related) == 3 * (3 * 120 + 1)
     assert (related.word.str[0] == related.related_word.str[0]).mean() > 0.98
 
 
@@ -163,4 +207,4 @@ def test_related_words_come_from_the_same_subject(three_subjects):
 @pytest.mark.parametrize("works", [[["king love"]], [["king love"]] * 9])
 def test_text_models_cope_with_a_corpus_without_variety(spark, model, works):
     result = model(text_lines(spark, *works), Lemmatizer.of(english_lists(spark))).toPandas()
-    assert not result.isna().any(axis=None)
+    assert len(result) and not result.isna().any(axis=None)

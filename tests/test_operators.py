@@ -1,7 +1,7 @@
 """The general operators against brute force, on data spread over many partitions."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelex.operators import checkpoints, graphs, ranking, similarity
-from farelex.operators.lookup import Lookup
+from farelex.operators.lookup import Lookup, might_match
 from tests.builders import bag, frame, rows
 
 
@@ -102,25 +102,41 @@ def test_propagation_updates_all_nodes_at_once(spark):
     assert bag(result) == Counter((n, (n + 7) % 10) for n in range(10))
 
 
-def test_nearest_neighbours_are_exact_with_crowded_cells_and_copies(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "CELL_POINTS", 30)
-    monkeypatch.setattr(similarity, "BLOCK_POINTS", 40)
-    monkeypatch.setattr(similarity, "SEEKERS_PER_TASK", 400)
+def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
+    facts = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    kept = might_match(facts, facts.where("key IS NULL OR key % 100 = 0"), ["key"])
+    assert {None, *range(100, 100_000, 100)} <= {key for (key,) in kept.collect()}
+    assert kept.count() < 1_010
+
+
+def unit_points(spark, count):
+    """Clusters, a third of all points in one place, and an outlier."""
     rng = np.random.default_rng(3)
-    clusters = rng.normal(size=(6, 5))[rng.integers(6, size=600)] + rng.normal(0, 0.3, (600, 5))
-    vectors = np.vstack([clusters, np.ones((300, 5)), [[40.0] * 5]])
+    vectors = rng.normal(size=(6, 8))[rng.integers(6, size=count)] + rng.normal(0, 0.3, (count, 8))
+    vectors[::3], vectors[1] = 1, -1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     points = [(str(place), vector) for place, vector in enumerate(vectors.tolist())]
-    table = frame(spark, "item string, vector array<double>", points)
-    result = similarity.nearest_neighbours(table, 4)
-
-    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
-    np.fill_diagonal(distances, np.inf)
-    found = defaultdict(dict)
-    for item, neighbour, distance, _ in result.orderBy("rank").collect():
-        assert distance == pytest.approx(distances[int(item), int(neighbour)])
-        found[int(item)][neighbour] = distance
-    closest = [list(found[place].values()) for place in range(len(vectors))]
-    np.testing.assert_allclose(closest, np.sort(distances, axis=1)[:, :4], atol=1e-9)
+    return vectors, frame(spark, "item string, vector array<double>", points)
+
+
+def test_nearly_all_nearest_neighbours_are_found_among_clusters_and_copies(spark):
+    vectors, points = unit_points(spark, 3_000)
+    found = similarity.nearest_neighbours(points, 4, block_points=64).collect()
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -np.inf)
+    fourth_best = np.sort(cosines, axis=1)[:, -4]
+    assert Counter(int(row.item) for row in found) == dict.fromkeys(range(3_000), 4)
+    exact = [cosines[int(row.item), int(row.neighbour)] for row in found]
+    np.testing.assert_allclose([row.similarity for row in found], exact)
+    scattered = [row for row in found if int(row.item) % 3]
+    assert np.mean([row.similarity > fourth_best[int(row.item)] - 1e-9 for row in scattered]) > 0.95
+
+
+@pytest.mark.parametrize("count", [700, 7_000])
+def test_the_pairs_compared_grow_in_step_with_the_points(spark, count):
+    blocks = similarity.hashed_blocks(unit_points(spark, count)[1], tables=3, block_points=64)
+    sizes = np.array(list(bag(blocks, "block").values()))
+    assert sizes.sum() == 3 * count and 32 <= sizes.min() <= sizes.max() <= 64
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):

@@ -3,13 +3,15 @@
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from farelex.jobs import text_tables, word_reports
-from farelex.plans import inputs
-from farelex.text import coverage, families, frequency, neighbours
+from farelex.plans import inputs, words
+from farelex.text import coverage, families, frequency, likeness, neighbours, works
 from farelex.text.lexicon import Lemmatizer, lemma_forms
-from tests.builders import EDGE_TEXT, bag, english_lists, frame, rows, text_lines
+from tests.awkward_data import write_folder
+from tests.builders import EDGE_TEXT, bag, english_lists, frame, rows, rows_scanned, text_lines
 
 EDGE_WORDS = [
     ("king", "noun", 2),
@@ -79,11 +81,35 @@ def test_a_stop_word_breaks_a_phrase_but_not_a_link(spark, lemmatizer):
     assert sorted(rows(scores)) == [("king", 2, 0.716667), ("love", 3, 1.85), ("man", 1, 0.433333)]
 
 
-def test_a_stop_list_too_long_to_inline_gives_the_same_links(spark, awkward_dir, monkeypatch):
-    corpus = inputs.corpus(spark, awkward_dir)
-    inlined = bag(neighbours.neighbour_links(*corpus))
-    monkeypatch.setattr(neighbours, "INLINE_STOP_WORDS", 2)
-    assert bag(neighbours.neighbour_links(*corpus)) == inlined
+def test_keywords_need_only_lines_however_long_the_stop_list(spark, lists):
+    stop_words = frame(spark, "stop_words", [(f"s{n}",) for n in range(3_000)])
+    lines = frame(spark, "line string", [("kings s0 s2999 love s1500 men",), ("king s7 loved",)])
+    scores = neighbours.keyword_rank(lines, Lemmatizer.of(replace(lists, stop_words=stop_words)), 1)
+    assert sorted(rows(scores)) == [("king", 2, 0.716667), ("love", 3, 1.85), ("man", 1, 0.433333)]
+
+
+def test_the_default_stop_list_has_the_common_function_words(spark, tmp_path):
+    common = """i me my we our you your he him his she her it they them this that is are was were be
+        have has had do a an the and but if or as of at by for with to from in on no not""".split()
+    documents = [(1, " ".join(common).upper()), (2, None), (3, "Kings,\nkings don't")]
+    flagged = words.english_stop_words(spark, write_folder(tmp_path, {"documents": documents}))
+    expected = [(word, 1, True) for word in common] + [("kings", 2, False), ("dont", 1, False)]
+    assert bag(flagged) == Counter(expected)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_similar_works_have_true_cosines_and_are_nearly_the_best(spark, request, folder):
+    corpus = inputs.corpus(spark, request.getfixturevalue(folder))
+    counts = works.work_word_counts(*corpus).toPandas().set_index(["work_id", "word"])["count"]
+    matrix = counts.unstack(fill_value=0)
+    matrix = matrix * np.log(len(matrix) / (matrix > 0).sum())
+    matrix = matrix.div(np.linalg.norm(matrix, axis=1), axis=0).fillna(0)
+    cosines = matrix @ matrix.T * (1 - np.eye(len(matrix)))
+    found = likeness.similar_works(*corpus, champions=6, shortlist=10).collect()
+    assert all(cosine == pytest.approx(cosines.at[work, other]) for work, other, cosine, _ in found)
+    expected_rows = (cosines > 0).sum().clip(upper=5).to_dict()
+    assert Counter(row.work_id for row in found) == Counter(expected_rows)
+    assert sum(row.similarity for row in found) > 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
 def test_only_tokens_of_the_text_connect_families(spark, lemmatizer):
@@ -94,11 +120,16 @@ def test_only_tokens_of_the_text_connect_families(spark, lemmatizer):
     assert family_names("leaf leaves leaving") == {("leaf",)}
 
 
-def test_the_index_finds_a_word_in_its_own_bucket(spark, lemmatizer, store):
-    lines = text_lines(spark, EDGE_TEXT, ["", "loved"])
-    index = text_tables.publish_word_index(lines, lemmatizer, store)
+def test_the_index_finds_a_word(spark, lemmatizer, store):
+    text_tables.publish_word_index(text_lines(spark, EDGE_TEXT, ["", "loved"]), lemmatizer, store)
     entries = text_tables.look_up_word(store, "love")
     assert sorted(rows(entries)) == [("love", 1, 4, [1, 2]), ("love", 2, 1, [2])]
-    assert len({file.split("/")[-2] for file in entries.inputFiles()}) == 1
-    assert set(entries.inputFiles()) <= set(index.inputFiles())
     assert rows(text_tables.look_up_word(store, "absent")) == []
+
+
+def test_a_search_skips_nearly_all_of_a_large_index(spark, lemmatizer, store, monkeypatch):
+    line = "concat('w', id % 9973) AS line"
+    lines = spark.range(600_000).selectExpr("id div 50 AS work_id", "id % 50 AS line_no", line)
+    text_tables.publish_word_index(lines, lemmatizer, store)
+    monkeypatch.setattr(text_tables, "join_pages", lambda pages: pages)
+    assert 0 < rows_scanned(text_tables.look_up_word(store, "w5000")) < 600_000 / 10
