@@ -31,24 +31,41 @@ def lines(text: Column) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a phrase that occurs twice or more. Sorting brings repeats together."""
+    """How many words lie in a phrase that occurs twice or more.
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(tokens[start + step] for step in range(PHRASE_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting brings repeats together. All phrases are sorted as numbers, made of a hash and the
+    phrase's start, and only those that share their hash are then compared as text.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["phrase"] == before["phrase"]) | (entry["phrase"] == after["phrase"])
+    def phrase(start: Column) -> list[Column]:
+        return [tokens[start + step] for step in range(PHRASE_WORDS)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*phrase(start)), 32).bitwiseOR(start)
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + PHRASE_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(start)).alias("phrase"), start.alias("start"))
 
     last_start = F.size(tokens) - PHRASE_WORDS
-    phrases = F.transform(F.sequence(F.lit(0), last_start), phrase_at)
-    return F.when(last_start > 0, let(F.sort_array(phrases), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), last_start), as_number)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    starts = _with_twins(F.transform(suspects, as_text), lambda entry: entry["phrase"])["start"]
+    places = F.transform(starts, lambda start: F.sequence(start, start + PHRASE_WORDS - 1))
+    return F.when(last_start > 0, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, the leading part of their sort order, with another."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(item) == key(before)) | (key(item) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), twins)
 
 
 def _matching(pattern: str) -> Callable[[Column], Column]:
