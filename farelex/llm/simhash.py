@@ -10,7 +10,7 @@ that every close pair meets in a shard. Anchor bytes count as tallied; the other
 """
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ HASH_SEED = 42
 FINGERPRINT_BYTES = 8
 TILE_ROWS = 256
 
+_HASHES_AT_ONCE = 1 << 15
+
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a text that is not null.
@@ -108,7 +110,8 @@ def close_fingerprints(
     tiles = F.ceil(F.col("count") / tile_rows)
     tile = F.pmod(F.xxhash64("node"), tiles)
     other_tiles = F.array_remove(F.sequence(F.lit(0), tiles - 1), tile)
-    copies = entries.join(sizes, "shard").withColumn("other", F.explode_outer(other_tiles))
+    tiled = entries.join(sizes, "shard").repartition("shard", tile)
+    copies = tiled.withColumn("other", F.explode_outer(other_tiles))
     cell = F.xxhash64("shard", F.least(tile, "other"), F.greatest(tile, "other"))
     cells = copies.select(cell.alias("cell"), "mask", "node")
 
@@ -127,10 +130,13 @@ def close_fingerprints(
 
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
 def _text_hash() -> Column:
