@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelex.llm.columns import Carried
 from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
+from farelex.operators.lookup import JoinSide
 
 RESOLVED = "resolved"
 NO_EARLIER_RESPONSE = "no_earlier_response"
@@ -95,10 +96,12 @@ def resolve_revisits(
     originals = numbered.where("role = 'full'").select(
         *(F.col(name).alias(f"original_{name}") for name in ("row", *_MESSAGE, *_IDENTITY))
     )
-    revisits = numbered.where("role = 'revisit'").join(_latest_earlier(numbered), "row", "left")
+    matches = checkpoint(_latest_earlier(numbered))
+    revisits = numbered.where("role = 'revisit'").join(matches, "row", "left")
     # An unmatched revisit looks for its own number, finds nothing, and makes no crowd of nulls.
     seeking = revisits.withColumn("original_row", F.coalesce("original_row", "row"))
-    paired = seeking.join(originals, "original_row", "left")
+    salted = JoinSide(matches, ["original_row"], broadcast=False)
+    paired = salted.on(seeking).join(originals, "left")
     judged = paired.withColumn("resolution", _resolution(require_validator))
 
     restored = {
