@@ -30,7 +30,7 @@ def work_topics(
     lemmatizer: Lemmatizer,
     topics: int = 12,
     leading_words: int = 10,
-    iterations: int = 8,
+    iterations: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """The ``share`` of each ``topic`` in each work, with the topic's ``leading_words``.
