@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 whatever their names. The operators' docstrings say how nulls, ties and repeated rows are treated.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelex.llm import packing, quality, queries, simhash
 from farelex.llm.columns import Carried
 from farelex.operators.checkpoints import checkpoint_as_table
+from farelex.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
