@@ -43,7 +43,7 @@ def assign_shards(
 
     Rows with the same ``group``, by default their text, share a shard. Only a group that exceeds a
     whole shard in some dimension is dissolved into its rows. ``tokens`` is the number of words
-    unless given. Bytes are the hard limit: no shard exceeds the mean by more than one group.
+    unless given. Bytes come first: a group overfills a shard only if it fits nowhere.
 
     A null text is empty, and a long one is never cut. Slots follow the ids, nulls last. Repeated
     rows each get a slot, and no rows give no rows. Other columns pass through, unless a result
