@@ -55,7 +55,7 @@ class JoinSide:
         self.hot_keys = None if broadcast else self._find_hot_keys()
 
     def on(self, rows: DataFrame) -> "JoinSide":
-        """The same preparation for the same rows with more columns."""
+        """The same preparation for other rows that have the same hot keys."""
         side = copy.copy(self)
         side.rows = rows
         return side
@@ -97,9 +97,15 @@ class Lookup:
         self.match_nulls = match_nulls
         self.is_small = fits_broadcast(self.table)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table, adding its other columns."""
-        return JoinSide(rows, self.keys, self.is_small).join(self.table, how, self.match_nulls)
+    def attach(
+        self, rows: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the table, adding its other columns.
+
+        If the rows are costly to read, their hot keys can be sought in ``skewed_like`` instead.
+        """
+        side = JoinSide(rows if skewed_like is None else skewed_like, self.keys, self.is_small)
+        return side.on(rows).join(self.table, how, self.match_nulls)
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Files sorted by the first key are read in part."""
