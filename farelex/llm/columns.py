@@ -14,6 +14,12 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def with_types(rows: DataFrame, **types: str) -> DataFrame:
+    """Give these types to columns that have none, being all null. Untyped keys match in no join."""
+    untyped = {name for name, kind in rows.dtypes if kind == "void"} & types.keys()
+    return rows.withColumns({name: F.col(name).cast(types[name]) for name in untyped})
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

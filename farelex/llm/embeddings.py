@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelex.llm.columns import shuffle_partitions
+from farelex.llm.columns import shuffle_partitions, with_types
 from farelex.llm.components import merge_roots, with_components
 from farelex.operators.checkpoints import checkpoint
 from farelex.operators.lookup import Lookup
@@ -49,7 +49,7 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-    vector = F.col("embedding")
+    vectors, vector = with_types(vectors, embedding="array<float>"), F.col("embedding")
     keys = {"key_high": F.xxhash64(vector), "key_low": F.xxhash64(F.size(vector), vector)}
     rows = vectors.select("vec_id", vector).withColumns(
         {name: F.when(_is_usable(vector), key) for name, key in keys.items()}

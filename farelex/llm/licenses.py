@@ -8,7 +8,7 @@ of the nearest directory above it that has a licence file.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelex.llm.columns import Carried, digest, let, or_empty
+from farelex.llm.columns import Carried, digest, let, or_empty, with_types
 from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
 from farelex.operators.lookup import Lookup
 
@@ -48,7 +48,7 @@ def scan_licenses(
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
     carried = Carried(files, RESULT_COLUMNS)
-    rows = files.select(
+    rows = with_types(files, repo="string").select(
         *carried.stowed,
         "repo",
         "path",
@@ -58,15 +58,12 @@ def scan_licenses(
         or_empty("text").alias("text"),
     )
     speaks_of_licensing = F.col("is_license_file") | F.col("text").rlike(_LEGAL_WORDS)
-    stating = checkpoint_as_table(
-        rows.where(speaks_of_licensing)
-        .withColumn("passages", _passages(F.col("text")))
-        .drop("text", *carried.names)
-    )
-    stated = Lookup(_stated(stating, templates, least_similarity), ["content", "is_license_file"])
-    license_files = stated.attach(stating.where("is_license_file").drop("passages"), "left")
+    passages = F.when(speaks_of_licensing, _passages(F.col("text")))
+    index = checkpoint_as_table(rows.withColumn("passages", passages).drop("text", *carried.names))
+    stated = Lookup(_stated(index, templates, least_similarity), ["content", "is_license_file"])
+    license_files = stated.attach(index.where("is_license_file").drop("passages"), "left")
     place = ["repo", "directory"]
-    inherited = _inherited(rows.select(*place).distinct(), license_files)
+    inherited = _inherited(index.select(*place).distinct(), license_files)
 
     own = F.struct(
         F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
@@ -75,8 +72,8 @@ def scan_licenses(
         F.col("path").alias("license_path"),
     )
     has_own = F.col("is_license_file") | F.col("license").isNotNull()
-    matched = stated.attach(rows.drop("text"), "left")
-    placed = Lookup(inherited, place, match_nulls=True).attach(matched, "left")
+    matched = stated.attach(rows.drop("text"), "left", skewed_like=index)
+    placed = Lookup(inherited, place, match_nulls=True).attach(matched, "left", skewed_like=index)
     found = placed.withColumn("found", F.when(has_own, own).otherwise(F.struct(*_from_above())))
     return found.select(*carried.restored, "found.*")
 
@@ -144,10 +141,10 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     return found.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _stated(stating: DataFrame, templates: DataFrame, least_similarity: float) -> DataFrame:
+def _stated(index: DataFrame, templates: DataFrame, least_similarity: float) -> DataFrame:
     """The licence that each different content states. A passage is scored once, however common."""
     keys = ["content", "is_license_file"]
-    found = stating.select(*keys, F.explode("passages").alias("text"))
+    found = index.select(*keys, F.explode("passages").alias("text"))
     found = found.withColumn("passage", digest(F.col("text")))
     scores = match_templates(found.select("passage", "text").dropDuplicates(["passage"]), templates)
     matches = Lookup(scores.where(F.col("similarity") >= least_similarity), ["passage"])

@@ -10,7 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelex.llm.columns import Carried, or_empty, shuffle_partitions, unit_interval, word_count
+from farelex.llm.columns import (
+    Carried,
+    or_empty,
+    shuffle_partitions,
+    unit_interval,
+    with_types,
+    word_count,
+)
 from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
 from farelex.operators.frames import overall
 from farelex.operators.lookup import Lookup
@@ -59,7 +66,7 @@ def mix_sources(
     if volume < 0 or most_epochs < 0:
         raise ValueError("volume and most_epochs must not be negative")
     text, carried = or_empty("text"), Carried(docs, RESULT_COLUMNS)
-    rows = docs.select(
+    rows = with_types(docs, source="string").select(
         *carried.stowed,
         "source",
         word_count(text).alias("size"),
@@ -91,7 +98,7 @@ def _segments(schedules: DataFrame) -> DataFrame:
     time, weight = F.col("time").cast("double"), F.col("weight").cast("double")
     is_valid = time.between(0, 1) & (weight >= 0) & (weight < float("inf"))
     complaint = F.raise_error("A schedule needs times from 0 to 1 and weights of 0 or more")
-    corners = schedules.select(
+    corners = with_types(schedules, source="string").select(
         "source", time.alias("start"), F.when(is_valid, weight).otherwise(complaint).alias("level")
     )
     in_time = Window.partitionBy("source").orderBy("start", "level")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from farelex.llm.columns import Carried, or_empty
+from farelex.llm.columns import Carried, or_empty, with_types
 from farelex.llm.components import merge_roots, with_components
 from farelex.operators.checkpoints import checkpoint_as_table
 from farelex.operators.frames import long_array
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     are hashed whole. Repeated rows each get a row. A row without an id links as usual but never
     names a component. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, tile_rows)
+    grouped = _grouped(_fingerprinted(docs, shingle_words), max_distance, tile_rows)
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -76,18 +76,19 @@ def drop_near_duplicates(
     The row with the smallest id stays, null ids counting as largest. If several rows have that id,
     their contents decide.
     """
-    keys = ["doc_id", "text_hash"]
-    grouped = _grouped(docs, shingle_words, max_distance, TILE_ROWS)
+    docs, keys = with_types(docs, doc_id="long"), ["doc_id", "text_hash"]
+    prints = _fingerprinted(docs, shingle_words)
+    grouped = _grouped(prints, max_distance, TILE_ROWS)
     contested = grouped.where("NOT leads OR copies > 1").groupBy(*keys, "leads").count()
     surplus = Lookup(contested.where("NOT leads OR count > 1"), keys, match_nulls=True)
     tied = surplus.table.where("leads")
 
     carried = Carried(docs)
     rows = docs.select(*carried.stowed, "doc_id", _text_hash())
-    kept = surplus.attach(rows, "left_anti").select(*carried.restored)
+    kept = surplus.attach(rows, "left_anti", skewed_like=prints).select(*carried.restored)
     if tied.isEmpty():
         return kept
-    twins = Lookup(tied, keys, match_nulls=True).attach(rows, "left_semi")
+    twins = Lookup(tied, keys, match_nulls=True).attach(rows, "left_semi", skewed_like=prints)
     by_content = Window.partitionBy(*keys).orderBy(F.struct(*carried.names).cast("string"))
     firsts = twins.withColumn("place", F.row_number().over(by_content)).where("place = 1")
     return kept.union(firsts.select(*carried.restored))
@@ -144,13 +145,14 @@ def _text_hash() -> Column:
     return F.xxhash64(or_empty("text")).alias("text_hash")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each row's fingerprint as ``node``, its component, and whether it ``leads`` that component.
-
-    The ``copies`` of a fingerprint are searched as one.
-    """
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's id and text hash, and its fingerprint as ``node``."""
     node = fingerprint(or_empty("text"), shingle_words).alias("node")
-    rows = checkpoint_as_table(docs.select("doc_id", _text_hash(), node))
+    return checkpoint_as_table(docs.select("doc_id", _text_hash(), node))
+
+
+def _grouped(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Add each row's component, and whether it ``leads`` it. All ``copies`` are searched as one."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
     nodes = checkpoint_as_table(
         rows.groupBy("node").agg(
