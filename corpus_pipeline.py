@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns they were given,
-whatever their names. The operators' docstrings say how nulls, ties and repeated rows are treated.
+whatever their names. Every stage works on whole texts of any length, and gives no rows for no rows.
 """
 
 import argparse
@@ -16,17 +16,28 @@ from farelex.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects. Null and empty texts go."""
+    """The documents that no quality rule rejects.
+
+    Null and empty texts go, nulls elsewhere do not matter, and repeated rows share one verdict.
+    """
     return quality.keep_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group: that with the smallest id, once."""
+    """One document of each SimHash group: that with the smallest id.
+
+    Null and empty texts form one group. Null ids come last, ties go by content, and of repeated
+    rows only one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it: up to twice."""
+    """The documents in training order, each as often as the mix takes it: up to twice.
+
+    Null is a source like any other, and ids may be null. Texts without words go, repeated rows
+    count as separate documents, and ties in the order go by a hash.
+    """
     carried = Carried(docs)
     mixed = queries.standard_mix(docs.select(*carried.stowed, "doc_id", "text", "source"))
     return mixed.select(*carried.restored)
@@ -36,7 +47,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The pieces of all training sequences, with their token ids.
 
     Documents that are stored together are packed together, so the sequence ids follow the
-    curriculum. A document that comes twice is packed twice.
+    curriculum. A document that comes twice is packed twice, a null or empty text is just the end
+    id, a null id stays null, and other columns are ignored.
     """
     placed = packing.with_stored_progress(docs)
     sequences = packing.pack_sequences(placed, queries.tokenizer_file(), progress=F.col("progress"))
