@@ -5,9 +5,10 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from io import BytesIO
+from io import BufferedReader, BytesIO
 from typing import BinaryIO
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from farelex.llm.records import map_records
@@ -30,12 +31,30 @@ _FIELDS = {
 _GZIP_MAGIC = b"\x1f\x8b"
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b")
 _LENGTH = re.compile(r"[0-9]{1,9}")
+_SCHEME_AND_SITE = re.compile(r"\A[^:/]+:(?://[^/]*)?")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``. A task holds one file, of at most 2 GB."""
+def read_warc(spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> DataFrame:
+    """The records of all archives under ``path``, as ``parse_archives`` gives them.
+
+    Spark lists the files and deals them out. Tasks stream through them a few records at a time,
+    whatever their size, if they lie on a mounted folder or can be opened with ``filesystem``. That
+    is an Arrow file system rooted at the bucket or host of ``path``. Any other file is fetched
+    whole by Spark's own reader, which stops at 2 GB.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return parse_archives(files)
+    listed = files.select("path")
+    if filesystem is None and not listed.where("path NOT LIKE 'file:%'").isEmpty():
+        return parse_archives(files)
+    opener = filesystem or LocalFileSystem()
+
+    def parse(names: Iterator[dict]) -> Iterator[dict]:
+        for file in names:
+            place = _SCHEME_AND_SITE.sub("", file["path"])
+            with opener.open_input_stream(place, compression=None) as stream:
+                yield from _read_archive(file["path"], stream)
+
+    return map_records(listed, parse, RECORD_SCHEMA)
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
@@ -49,17 +68,21 @@ def parse_archives(archives: DataFrame) -> DataFrame:
 
     def parse(files: Iterator[dict]) -> Iterator[dict]:
         for file in files:
-            content = file["content"] or b""
-            stream = BytesIO(content)
-            try:
-                for record in _read(gzip.open(stream) if content[:2] == _GZIP_MAGIC else stream):
-                    yield {"archive": file["path"], **record}
-            except (gzip.BadGzipFile, EOFError, zlib.error):
-                yield {"archive": file["path"], "error": "broken compression"}
+            yield from _read_archive(file["path"], BytesIO(file["content"] or b""))
 
     return map_records(archives.select("path", "content"), parse, RECORD_SCHEMA)
 
 
+def _read_archive(name: str | None, stored: BinaryIO) -> Iterator[dict]:
+    stream = BufferedReader(stored)
+    is_gzipped = stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
+    try:
+        for record in _read(gzip.open(stream) if is_gzipped else stream):
+            yield {"archive": name, **record}
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        yield {"archive": name, "error": "broken compression"}
+
+
 def _read(stream: BinaryIO) -> Iterator[dict]:
     in_damage = False
     while line := stream.readline():

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from farelex.llm import revisits, warc
@@ -57,6 +58,20 @@ def test_archives_are_read_and_resolved_across_files(spark, tmp_path):
     assert found["again"].original_fetched_at.astimezone(UTC) == START
 
 
+@pytest.mark.parametrize("filesystem", [None, SubTreeFileSystem("/", LocalFileSystem())])
+def test_files_too_large_to_fetch_whole_are_streamed(spark, setting, tmp_path, filesystem):
+    records = [written(str(n), b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * n) for n in range(300)]
+    zipped = b"".join(map(gzip.compress, records))
+    contents = {"a b%20#.warc": b"".join(records), "c.warc.gz": zipped, "cut.gz": zipped[:-40]}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    whole = warc.parse_archives(spark.read.format("binaryFile").load(str(tmp_path))).collect()
+    setting("spark.sql.sources.binaryFile.maxLength", "1000")
+    streamed = warc.read_warc(spark, str(tmp_path), filesystem).collect()
+    assert Counter(map(str, streamed)) == Counter(map(str, whole))
+    assert Counter(row.error for row in streamed) == {None: 899, "broken compression": 1}
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     sound = written("sound", b"text")
     contents = {
