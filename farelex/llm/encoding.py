@@ -1,8 +1,9 @@
 """Texts to token ids, held as little-endian unsigned 32-bit numbers."""
 
 import struct
-from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, batched, islice, pairwise
+from array import array
+from collections.abc import Callable, Sequence
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +13,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-CACHED_WORDS = 650_000
+CACHED_WORDS = 1 << 20
 
 _WORDS_PER_CALL = 200
+_SLOT_BYTES = 24
+_SLOT_IDS = 10
 
 # Words and gaps on which a tokenizer shows whether white space does more than separate words.
 _PROBE = "One two  three's\n\n4 5,\t(six)\r\n! ? \x0b-\x0c- "
@@ -25,11 +28,59 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class WordCache:
+    """The ids of recent words, in arrays whose size does not depend on the texts.
+
+    A hash gives each word two slots, and a new word takes the one that was used longer ago. Words
+    are compared in full. One with too many bytes or ids for a slot is not remembered.
+    """
+
+    def __init__(self, slots: int, largest_id: int):
+        self._words = np.zeros((slots, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, _SLOT_IDS), np.min_scalar_type(largest_id))
+        self._counts = np.full(slots, -1, np.int8)
+        self._last_used, self._now = np.zeros(slots, np.uint32), 0
+        drawn = np.random.default_rng(0).integers(0, 2**64, (_SLOT_BYTES // 8, 2), np.uint64)
+        self._factors = drawn | 1
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are remembered, and the ids of those."""
+        keys, fits, slots = self._locate(words)
+        holds = (self._words[slots] == keys[:, None]).all(axis=2) & (self._counts[slots] >= 0)
+        found = fits & holds.any(axis=1)
+        slot = np.where(holds[:, 0], *slots.T)[found]
+        self._now += 1
+        self._last_used[slot] = self._now
+        counts = self._counts[slot]
+        return found, _id_lists(self._ids[slot][_filled(counts)], np.cumsum(np.append(0, counts)))
+
+    def add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Remember the ids of the words. If several want one slot, the first gets it."""
+        keys, fits, slots = self._locate(words)
+        counts = ids.value_lengths().to_numpy()
+        fitting = np.flatnonzero(fits & (counts <= _SLOT_IDS))
+        wanted = np.where(np.less_equal(*self._last_used[slots].T), *slots.T)
+        slot, first = np.unique(wanted[fitting], return_index=True)
+        taken = fitting[first]
+        padded = np.zeros((len(taken), _SLOT_IDS), self._ids.dtype)
+        padded[_filled(counts[taken])] = ids.take(taken).flatten().to_numpy()
+        self._words[slot], self._ids[slot], self._counts[slot] = keys[taken], padded, counts[taken]
+        self._last_used[slot] = self._now
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word as numbers, padded with spaces; whether that is all of it; and its slots."""
+        padded = pc.ascii_rpad(words.view(pa.string()), _SLOT_BYTES).view(pa.binary())
+        cut = pc.binary_slice(padded, 0, _SLOT_BYTES).buffers()[2] or b""
+        keys = np.ndarray((len(words), _SLOT_BYTES // 8), np.uint64, cut)
+        slots = ((keys ^ keys >> 32) @ self._factors >> 32) * len(self._words) >> 32
+        return keys, pc.binary_length(words).to_numpy() <= _SLOT_BYTES, slots.astype(np.intp)
+
+
 class Encoder:
     """A tokenizer made from the content of a ``tokenizers`` JSON file.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each different
-    word is then encoded only once, which gives the same ids several times faster. The first
+    word is then encoded only once, which gives the same ids several times faster. Up to
     ``CACHED_WORDS`` are remembered from call to call.
     """
 
@@ -37,7 +88,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._cache = WordCache(CACHED_WORDS, max(self._tokenizer.get_vocab().values()))
         self.by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
@@ -46,23 +97,29 @@ class Encoder:
             return [self._whole(text.decode(errors="replace")) for text in texts]
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = split.flatten().view(pa.binary()).dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, different), object, len(different))
-        is_new = np.equal(ids, None)
-        ids[is_new] = np.fromiter(self._words(different[is_new]), object)
-        room = CACHED_WORDS - len(self._known)
-        self._known.update(islice(zip(different[is_new], ids[is_new]), room))
-        in_order = pa.array(ids, pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
-
-    def _words(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        in_order = self._different_words(words.dictionary).take(words.indices)
+        ids = in_order.values.to_numpy().astype("<u4", copy=False)
+        cuts = in_order.offsets.take(split.offsets).to_pylist()
+        return [ids[start:end].tobytes() for start, end in pairwise(cuts)]
+
+    def _different_words(self, words: pa.Array) -> pa.ListArray:
+        found, known = self._cache.find(words)
+        new_words = words.filter(~found)
+        new = self._new_words(new_words.to_numpy(zero_copy_only=False))
+        self._cache.add(new_words, new)
+        places = np.where(found, np.cumsum(found), len(known) + np.cumsum(~found)) - 1
+        return pa.concat_arrays([known, new]).take(places)
+
+    def _new_words(self, words: Sequence[bytes]) -> pa.ListArray:
         """The ids of each word. Many are encoded in one call, and told apart by their offsets."""
+        ids, ends = array("I"), array("I", [0])
         for some in batched((word.decode(errors="replace") for word in words), _WORDS_PER_CALL):
             encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            starts = list(accumulate((len(word) + 1 for word in some), initial=0))
-            cuts = np.searchsorted([start for start, _ in encoding.offsets], starts) * ID_BYTES
-            joined = id_bytes(encoding.ids)
-            yield from [joined[start:end] for start, end in pairwise(cuts.tolist())]
+            limits = list(accumulate(len(word) + 1 for word in some))
+            cuts = np.searchsorted([start for start, _ in encoding.offsets], limits)
+            ends.fromlist((len(ids) + cuts).tolist())
+            ids.fromlist(encoding.ids)
+        return _id_lists(np.array(ids), np.array(ends))
 
     def _whole(self, text: str) -> bytes:
         return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -79,3 +136,12 @@ def worker_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Enc
         return own_copy["encoder"]
 
     return fetch
+
+
+def _filled(counts: np.ndarray) -> np.ndarray:
+    """Which places of each slot hold an id."""
+    return np.arange(_SLOT_IDS) < counts[:, None]
+
+
+def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.uint32))

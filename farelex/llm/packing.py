@@ -28,6 +28,9 @@ POOL_BYTES = 32 << 20
 _PORTION_DOCS = 200_000
 _PORTION_ID_BYTES = 64 << 20
 
+# Splitting a text into words takes over ten times its size.
+_ENCODED_AT_ONCE = 1 << 20
+
 _SEQUENCES = """sequence_id long, token_ids binary, n_tokens long, cost double, pieces array<struct<
     doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 
@@ -171,7 +174,7 @@ def with_stored_progress(docs: DataFrame) -> DataFrame:
 
 
 def _encoded(docs: Iterator[dict], encoder: Encoder, end: bytes) -> Iterator[dict]:
-    for some in portions(docs):
+    for some in portions(docs, most_bytes=_ENCODED_AT_ONCE):
         for doc, ids in zip(some, encoder.encode([doc["text"] for doc in some])):
             yield {"doc_id": doc["doc_id"], "ids": ids + end}
 

@@ -20,6 +20,8 @@ def map_records(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(convert(_records(batches))):
             yield pa.RecordBatch.from_pylist(portion, arrow_schema)
+        # The worker outlives the task, and would keep this memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

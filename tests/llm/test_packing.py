@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelex.llm import packing, queries
-from farelex.llm.encoding import Encoder, id_bytes
+from farelex.llm.encoding import Encoder, WordCache, id_bytes
 from farelex.llm.packing import Piece, SequenceFormat
 from tests.llm import corpus
 
@@ -72,6 +73,27 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(monkeypatch, name, by_word)
         assert encoder.encode([text.encode() for text in texts]) == expected
 
 
+@pytest.mark.parametrize("slots", [1, 7, 1000])
+def test_words_that_share_a_slot_or_outgrow_one_keep_their_own_ids(monkeypatch, ids_of, slots):
+    monkeypatch.setattr("farelex.llm.encoding.CACHED_WORDS", slots)
+    encoder = Encoder(Path(queries.tokenizer_file()).read_text("utf-8"))
+    texts = [unit * n + end for unit in "a1é\x00" for n in range(30) for end in ("", "b", "\x00")]
+    for some in ([], [""], texts, *([text] for text in texts), [" ".join(texts)], texts):
+        expected = [id_bytes(ids_of(text)[:-1]) for text in some]
+        assert encoder.encode([text.encode() for text in some]) == expected
+
+
+def test_the_cache_keeps_what_fits_a_slot_and_nothing_else():
+    words = pa.array([b"short", b"x" * 10_000, b"many", b"none", b"large"])
+    ids = pa.array([[1, 2], [3], [4] * 50, [], [70_000]], pa.list_(pa.uint32()))
+    cache = WordCache(1000, largest_id=70_000)
+    assert not cache.find(words)[0].any()
+    cache.add(words, ids)
+    found, known = cache.find(words)
+    assert found.tolist() == [True, False, False, True, True]
+    assert known.to_pylist() == [[1, 2], [], [70_000]]
+
+
 def test_the_sequences_hold_every_id_of_odd_rows_once(spark, ids_of):
     rows, layout = corpus.odd_documents(), SequenceFormat(capacity=100, pad_id=7)
     docs = corpus.with_clashing(corpus.documents(spark, rows), "progress")
