@@ -3,7 +3,7 @@
 import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,8 @@ SEGMENT_CHARS = 1 << 20
 
 _SEGMENTS = """conv_id long, segment struct<block: long, piece: long>, text string, n_turns long,
     n_tokens long, loss_spans array<struct<start: long, end: long>>, attachments array<struct<
-    placeholder: string, type: string, uri: string, start: long, tokens: long>>"""
-_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    placeholder: string, type: string, uri: string, start: long, tokens: long>>, is_whole boolean"""
+_DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_tokens long, n_attachments long"""
 _LAST_BLOCK = 2**63 - 1
 
@@ -43,9 +43,9 @@ def format_conversations(
     expanded, the ``loss_spans`` of the text, and the ``attachments`` in order, each with its
     placeholder, type, URI, offset and tokens.
 
-    An ordinary conversation is one row. A long one is cut between turns, at every multiple of
-    ``segment_turns`` and after ``segment_chars`` characters, so that it is spread over tasks and
-    no row grows without bound. Its texts in the order of ``segment`` are the whole conversation.
+    An ordinary conversation is one row, marked ``is_whole``. A long one is cut between turns, at
+    every multiple of ``segment_turns`` and after ``segment_chars`` characters, so that it is spread
+    over tasks and no row grows without bound. Its texts in the order of ``segment`` make it up.
 
     Null roles, texts and parts are empty, and no text is shortened. Null turn numbers come last.
     Rows with equal numbers all count, ordered by role and content. Rows without a ``conv_id`` form
@@ -54,12 +54,16 @@ def format_conversations(
 
     def flatten(records: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, block), members in groupby(records, itemgetter("conv_id", "block")):
-            for piece, segment in enumerate(_segments(members, layout, segment_chars)):
+            segments = _segments(members, layout, segment_chars, is_whole=block == 0)
+            for piece, segment in enumerate(segments):
                 yield {"conv_id": conv_id, "segment": (block, piece), **segment}
 
     block = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(_LAST_BLOCK)).alias("block")
     role = or_empty("role").alias("role")
     rows = turns.select(F.col("conv_id").cast("long"), block, "turn", role, "parts")
+    # A row without a role tells block 0 of a conversation that it has other blocks.
+    notices = rows.where("block != 0").select("conv_id", F.lit(0).alias("block")).distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
     return map_records(ordered, flatten, _SEGMENTS)
 
@@ -68,26 +72,43 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and sum each up in a row that can be held to its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in
-    parts, so one task streams through a conversation's segments, holding a few at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask.
+
+    A whole conversation is read where it lies, so only the texts of cut ones are shuffled. SHA-256
+    cannot be computed in parts: one task streams through their segments, holding a few at a time.
     """
 
-    def read_back(records: Iterator[dict]) -> Iterator[dict]:
+    def read_whole(records: Iterator[dict]) -> Iterator[dict]:
+        for segment in records:
+            if segment["is_whole"]:
+                yield {"conv_id": segment["conv_id"], "digests": _digests([segment])}
+            else:
+                yield segment
+
+    def read_cut(records: Iterator[dict]) -> Iterator[dict]:
         for conv_id, members in groupby(records, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_digests(members)}
+            first = next(members)
+            yield {"conv_id": conv_id, **(first["digests"] or _digests(chain([first], members)))}
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return map_records(ordered, read_back, _DIGESTS)
+    reduced = map_records(segments, read_whole, f"{_SEGMENTS}, digests struct<{_DIGESTS}>")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return map_records(ordered, read_cut, f"conv_id long, {_DIGESTS}")
 
 
-def _segments(turns: Iterable[dict], layout: ChatFormat, most_chars: int) -> Iterator[dict]:
+def _segments(
+    turns: Iterable[dict], layout: ChatFormat, most_chars: int, is_whole: bool
+) -> Iterator[dict]:
     flattener = Flattener(layout)
     for turn in turns:
+        if turn["role"] is None:
+            is_whole = False
+            continue
         if flattener.n_turns and flattener.n_chars >= most_chars:
-            yield flattener.result()
-            flattener = Flattener(layout)
+            yield flattener.result() | {"is_whole": False}
+            flattener, is_whole = Flattener(layout), False
         flattener.add_turn(turn["role"], typed_parts(turn["parts"] or ()))
-    yield flattener.result()
+    if flattener.n_turns:
+        yield flattener.result() | {"is_whole": is_whole}
 
 
 def _digests(segments: Iterable[dict]) -> dict:
