@@ -28,8 +28,9 @@ THRESHOLD = 0.95
 BLOCK_VALUES = 1 << 21
 TILE_ROWS = 512
 AXES_PER_STEP = 16
+MOST_STEPS = 8
 
-# Bounds are lowered by this much, so that rounding in the rotation never loses a link.
+# The reach allows for this much less cosine, so that rounding in the rotation never loses a link.
 _SLACK = 1e-9
 
 
@@ -108,20 +109,27 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
 
 class Tile:
-    """Some vectors, as given and as turned, with the norms of what follows each step's axes."""
+    """Some vectors, as given and as turned, with the norms of what follows each step's axes.
+
+    The steps only bound the cosines, so they are in single precision. Pairs that pass them all are
+    decided in double precision, on the vectors as given.
+    """
 
     def __init__(self, start: int, given: np.ndarray, axes: np.ndarray):
         self.start, self.given = start, given
         self.norms = np.linalg.norm(given, axis=1)
         turned = _turned(given, axes)
         self.low, self.high = turned[:, 0].min(), turned[:, 0].max()
-        ends = range(AXES_PER_STEP, turned.shape[1] + AXES_PER_STEP, AXES_PER_STEP)
+        length = turned.shape[1]
+        width = max(AXES_PER_STEP, math.ceil(length / MOST_STEPS))
         self.steps = [
             np.column_stack(
-                [turned[:, end - AXES_PER_STEP : end], np.linalg.norm(turned[:, end:], axis=1)]
-            )
-            for end in ends
+                [turned[:, end - width : end], np.linalg.norm(turned[:, end:], axis=1)]
+            ).astype(np.float32)
+            for end in range(width, length + width, width)
         ]
+        # A bound is rounded once per axis and a few times per step, each by under this epsilon.
+        self.slack = (length + 8 * len(self.steps)) * float(np.finfo(np.float32).eps)
 
     def links(self, other: "Tile", threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows here and in ``other`` of all pairs whose cosine reaches the threshold."""
@@ -130,12 +138,12 @@ class Tile:
         for our_step, their_step in zip(self.steps, other.steps):
             left, right = our_step[ours], their_step[theirs]
             bounds = left @ right.T if products is None else products + left @ right.T
-            possible = bounds >= threshold - _SLACK
+            possible = bounds >= threshold - self.slack
             rows, columns = possible.any(axis=1), possible.any(axis=0)
             ours, theirs = ours[rows], theirs[columns]
             if not len(ours):
                 return ours, theirs
-            products = bounds[np.ix_(rows, columns)] - np.outer(left[rows, -1], right[columns, -1])
+            products = bounds[rows][:, columns] - np.outer(left[rows, -1], right[columns, -1])
         norms = np.outer(self.norms[ours], other.norms[theirs])
         rows, columns = np.nonzero(self.given[ours] @ other.given[theirs].T / norms >= threshold)
         return self.start + ours[rows], other.start + theirs[columns]
