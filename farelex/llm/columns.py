@@ -21,8 +21,8 @@ def with_types(rows: DataFrame, **types: str) -> DataFrame:
 
 
 def words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at a plain space is quicker than matching each of them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_count(text: Column) -> Column:
