@@ -8,6 +8,7 @@ presume English.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,21 @@ def _repeated_words(tokens: Column) -> Column:
     return F.when(last_start > 0, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
 
+def _most_repeated_words(tokens: Column) -> Column:
+    """A quick upper bound on ``_repeated_words``, which hash collisions can only raise.
+
+    At least half of a repeated phrase's occurrences come after its first.
+    """
+
+    def extend(heads: Column, tails: Column) -> Column:
+        return F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail))
+
+    n_phrases = F.greatest(F.size(tokens) - PHRASE_WORDS + 1, F.lit(0))
+    hashes = reduce(extend, (F.slice(tokens, 1 + step, n_phrases) for step in range(PHRASE_WORDS)))
+    after_first = (n_phrases - F.size(F.array_distinct(hashes))).cast("long")
+    return 2 * PHRASE_WORDS * after_first
+
+
 def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key, the leading part of their sort order, with another."""
 
@@ -74,17 +90,21 @@ def _matching(pattern: str) -> Callable[[Column], Column]:
 
 @dataclass(frozen=True)
 class Measure:
-    """A count taken on one view of a text: the whole of it, its words or its lines."""
+    """A count taken on one view of a text: the whole of it, its words or its lines.
+
+    A costly count may come with ``at_most``, a quicker one that is never smaller.
+    """
 
     name: str
     view: View
     count: Callable[[Column], Column]
+    at_most: Callable[[Column], Column] | None = None
 
 
 N_WORDS = Measure("n_words", words, F.size)
 WORD_CHARS = Measure("word_chars", words, lambda tokens: F.length(F.concat_ws("", tokens)))
 N_LETTER_WORDS = Measure("n_letter_words", words, _matching(r"\p{L}"))
-N_REPEAT_WORDS = Measure("n_repeat_words", words, _repeated_words)
+N_REPEAT_WORDS = Measure("n_repeat_words", words, _repeated_words, _most_repeated_words)
 N_SYMBOLS = Measure("n_symbols", whole, lambda text: F.regexp_count(text, F.lit("[#*$%&|<>]")))
 N_LINES = Measure("n_lines", lines, F.size)
 N_DUP_LINES = Measure("n_dup_lines", lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls)))
@@ -94,16 +114,24 @@ N_CUT_LINES = Measure("n_cut_lines", lines, _matching(r"[.…](?<=\.\.\.|…)\s*
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a document. ``rejects`` takes the values of ``measures``, in order."""
+    """A reason to reject a document. ``rejects`` takes the values of ``measures``, in order.
+
+    A ``screen`` is a quicker rule that rejects at least the same documents. Those that it lets
+    through pass without being measured further.
+    """
 
     name: str
     measures: tuple[Measure, ...]
     rejects: Callable[..., Column]
+    screen: "Rule | None" = None
 
 
 def share_rule(name: str, part: Measure, total: Measure, percent: int) -> Rule:
     """Reject a document in which ``part`` is more than ``percent`` per cent of ``total``."""
-    return Rule(name, (part, total), lambda some, every: 100 * some > percent * every)
+    screen = None
+    if part.at_most:
+        screen = share_rule(name, Measure(part.name, part.view, part.at_most), total, percent)
+    return Rule(name, (part, total), lambda some, every: 100 * some > percent * every, screen)
 
 
 TOO_SHORT = Rule("too_short", (N_WORDS,), lambda n: n < 50)
@@ -220,13 +248,17 @@ def _first_rejection(
     if not cascade:
         return F.lit(None).cast("string")
     rule, *later = cascade
+    screen = None if known.keys() >= set(rule.measures) else rule.screen
 
     def decide(views: Mapping[View, Column]) -> Column:
-        values = (known[m] if m in known else _take(m, views) for m in rule.measures)
-        rejection = F.when(rule.rejects(*values), rule.name)
+        def fails(test: Rule) -> Column:
+            values = (known[m] if m in known else _take(m, views) for m in test.measures)
+            return test.rejects(*values)
+
+        rejection = F.when(fails(screen) & fails(rule) if screen else fails(rule), rule.name)
         return rejection.otherwise(_first_rejection(later, views, known))
 
-    return _with_views(rule.measures, views, decide)
+    return _with_views([*rule.measures, *(screen.measures if screen else ())], views, decide)
 
 
 def _with_views(

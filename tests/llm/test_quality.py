@@ -41,6 +41,30 @@ def test_measures_equal_plain_python_on_odd_and_random_texts(spark):
         assert tuple(row[measure.name] for measure in REPORT) == measures_of(row.text), row.text
 
 
+def test_the_quick_bound_on_repeats_changes_no_verdict(spark):
+    draw = random.Random(2)
+    vocabulary = corpus.prose(2, 12).split()
+    texts = [" ".join(draw.choices(vocabulary[: 1 + n % 12], k=n % 41)) for n in range(500)]
+    # One phrase twice makes the bound exact: six words of twelve pass, and six of eleven do not.
+    texts += ["a b c 1 2 3 a b c 4 5 6", "a b c 1 2 3 a b c 4 5"]
+    rows = corpus.odd_documents() + [(n, text, "drawn") for n, text in enumerate(texts)]
+    kept = quality.keep_quality(corpus.documents(spark, rows), [quality.REPEATED_PHRASES])
+    expected = [row for row in rows if 2 * measures_of(row[1])[-1] <= measures_of(row[1])[0]]
+    assert 100 < len(expected) < len(rows) - 50
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
+def test_a_costly_count_is_skipped_where_its_bound_passes(spark):
+    def refuse(tokens):
+        return F.raise_error(F.concat_ws(" ", F.lit("counted"), tokens))
+
+    costly = Measure("costly", quality.N_WORDS.view, refuse, at_most=lambda tokens: F.lit(1))
+    rules = [quality.share_rule("half", costly, quality.N_WORDS, 50)]
+    assert quality.apply_cascade(corpus.documents(spark, [(1, "two words")]), rules).first().kept
+    with pytest.raises(Exception, match="counted one"):
+        quality.apply_cascade(corpus.documents(spark, [(1, "one")]), rules).collect()
+
+
 def test_each_default_rule_catches_its_kind_of_junk(spark):
     words = corpus.prose(1, 100).split()
     junk = {
