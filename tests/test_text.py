@@ -112,6 +112,35 @@ def test_similar_works_have_true_cosines_and_are_nearly_the_best(spark, request,
     assert sum(row.similarity for row in found) > 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
+def closest_by_brute_force(lines, lemmatizer, k):
+    counts = works.work_word_counts(lines, lemmatizer).toPandas()
+    matrix = counts.set_index(["work_id", "word"])["count"].unstack(fill_value=0)
+    matrix = matrix * np.log(len(matrix) / (matrix > 0).sum())
+    matrix = matrix.div(np.linalg.norm(matrix, axis=1), axis=0).fillna(0)
+    closest = {}
+    for work, cosines in (matrix @ matrix.T).items():
+        others = cosines[cosines > 0].drop(work, errors="ignore").round(works.SCORE_DECIMALS)
+        for rank, (_, other) in enumerate(sorted(zip(-others, others.index))[:k], 1):
+            closest[work, other, rank] = cosines[other]
+    return closest
+
+
+@pytest.mark.parametrize("size, seeding", [(60, {"champions": 1, "shortlist": 1}), (600, {})])
+def test_similar_works_are_exactly_the_closest(spark, lemmatizer, request, size, seeding):
+    if seeding:
+        request.getfixturevalue("as_if_large")
+    # Made up for the test: random works, eight copies that tie, a lonely pair and a lonely work.
+    rng, odds = np.random.default_rng(0), 1 / np.arange(1, 201)
+    drawn = rng.choice(len(odds), (size, 60), p=odds / odds.sum())
+    texts = [" ".join(f"w{n}" for n in numbers) for numbers in drawn]
+    texts += [texts[0]] * 8 + ["zork quux", "zork", "xyzzy"]
+    lines = text_lines(spark, *([text] for text in texts))
+    found = likeness.similar_works(lines, lemmatizer, **seeding).collect()
+    expected = closest_by_brute_force(lines, lemmatizer, 5)
+    assert sorted((work, other, rank) for work, other, _, rank in found) == sorted(expected)
+    assert all(cosine == pytest.approx(expected[*pair, rank]) for *pair, cosine, rank in found)
+
+
 def test_only_tokens_of_the_text_connect_families(spark, lemmatizer):
     def family_names(line):
         return set(rows(families.word_families(text_lines(spark, [line]), lemmatizer), "family"))
