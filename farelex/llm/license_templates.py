@@ -1,5 +1,7 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,10 +94,31 @@ https://mozilla.org/MPL/2.0/.""",
     PROPRIETARY: "All rights reserved.",
 }
 
+# The published texts of long licences. Older versions are there so as not to pass for newer ones.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((resources.files("farelex.llm") / "license_texts").iterdir(), key=str)
+    if file.name.endswith(".txt")
+}
+
+_NETWORK_CLAUSE = """Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software."""
+
+# Texts that are mostly the GPL's and would pass for it: its terms under the Affero name with the
+# clause that sets them apart, and the LGPL followed by the GPL that it supplements.
+_BUILT_ON_GPL = {
+    "AGPL-3.0": FULL_TEXTS["GPL-3.0"].replace("GNU Gen", "GNU Affero Gen") + _NETWORK_CLAUSE,
+    "LGPL-3.0": FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"],
+}
+
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """``(license, text)`` for each wording, and each licence's titles, mentions and SPDX tag."""
-    templates = list(WORDINGS.items())
+    """``(license, text)`` for each licence's wording, full text, titles, mentions and tag."""
+    templates = [*WORDINGS.items(), *FULL_TEXTS.items(), *_BUILT_ON_GPL.items()]
     for identifier, names in NAMES.items():
         templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         for name in names:

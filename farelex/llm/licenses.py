@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelex.llm.columns import Carried, digest, let, or_empty, with_types
+from farelex.llm.license_templates import PROPRIETARY
 from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
 from farelex.operators.lookup import Lookup
 
@@ -28,6 +29,14 @@ _FIRST_PARAGRAPH = r"\A\s*+(?:[^\S\n]*+\S[^\n]*+\n?)*+"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
 _TOKEN = r"\p{L}++|\d++(?:\.\d++)*+"
 
+# A licence file's opening has room for a short licence. It is the first of the file's passages,
+# before the whole text, the title and the sentences.
+_OPENING_CHARS = 1_800
+_WHOLE_TEXT, _FIRST_SENTENCE = 1, 3
+
+# A text that is this similar to a template holds no second licence.
+_VERBATIM = 0.998
+
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame, least_similarity: float = LEAST_SIMILARITY
@@ -40,6 +49,10 @@ def scan_licenses(
     that matches no template gives ``NOASSERTION``, and hides those further up all the same. Where
     nothing applies, all four columns are null.
 
+    A licence file is judged by its whole text, failing that by its title, and only then by single
+    sentences, since those may merely mention another licence. One that opens with a short licence
+    keeps it, whichever licences of bundled code are appended.
+
     Texts are searched to their end, and a null text is empty. The null repository is one like any
     other. A file without a path inherits nothing. Of several notices in a file the weightiest
     wins, and ties go by name. Repeated rows each get a row, and no rows give no rows. Other
@@ -118,16 +131,18 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _passages(text: Column) -> Column:
-    """What may state a licence: a licence file and its title, a header, and legal sentences."""
+    """What may state a licence: a licence file's blocks or a header, then legal sentences."""
 
     def legal(pieces: Column) -> Column:
         return F.filter(pieces, lambda piece: piece.rlike(_LEGAL_WORDS))
 
-    whole_and_title = F.array(text, F.regexp_extract(text, _FIRST_PARAGRAPH, 0))
+    opening = F.substring(text, 1, _OPENING_CHARS)
+    title = F.regexp_extract(text, _FIRST_PARAGRAPH, 0)
     header = F.array(F.regexp_extract(text, _COMMENT_HEADER, 0))
-    blocks = F.when(F.col("is_license_file"), whole_and_title).otherwise(legal(header))
+    of_license_file = F.when(F.col("is_license_file"), F.array(opening, text, title))
+    blocks = of_license_file.otherwise(legal(header))
     sentences = F.transform(legal(F.split(text, "\n")), lambda line: F.split(line, _SENTENCE_END))
-    return F.array_union(blocks, legal(F.flatten(sentences)))
+    return F.concat(blocks, F.array_distinct(legal(F.flatten(sentences))))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -144,11 +159,16 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 def _stated(index: DataFrame, templates: DataFrame, least_similarity: float) -> DataFrame:
     """The licence that each different content states. A passage is scored once, however common."""
     keys = ["content", "is_license_file"]
-    found = index.select(*keys, F.explode("passages").alias("text"))
+    found = index.select(*keys, F.posexplode("passages").alias("place", "text"))
     found = found.withColumn("passage", digest(F.col("text")))
     scores = match_templates(found.select("passage", "text").dropDuplicates(["passage"]), templates)
     matches = Lookup(scores.where(F.col("similarity") >= least_similarity), ["passage"])
-    best = F.min(F.struct(-F.col("weight"), "license", "similarity")).alias("best")
+    # Any licence file may open with "All rights reserved", so that is never taken for its title.
+    leads = F.col("is_license_file") & (F.col("license") != PROPRIETARY)
+    is_verbatim = (F.col("place") == _WHOLE_TEXT) & (F.col("similarity") >= _VERBATIM)
+    place = F.when(is_verbatim, -1).otherwise(F.col("place"))
+    standing = F.least(F.when(leads, place), F.lit(_FIRST_SENTENCE))
+    best = F.min(F.struct(standing, -F.col("weight"), "license", "similarity")).alias("best")
     chosen = matches.attach(found.drop("text")).groupBy(*keys).agg(best)
     return chosen.select(*keys, "best.license", "best.similarity")
 

@@ -1,4 +1,4 @@
-"""Licence matching and inheritance. All files, notices and owners are made up for the tests."""
+"""Licence matching and inheritance. All but the licence texts is made up for the tests."""
 
 import math
 import random
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from farelex.llm import license_templates, licenses
-from farelex.llm.license_templates import PROPRIETARY, WORDINGS, common_templates
+from farelex.llm.license_templates import FULL_TEXTS, PROPRIETARY, WORDINGS, common_templates
 from tests.llm import corpus
 
 FILES = pa.schema({name: pa.string() for name in ("repo", "path", "text", "expected")})
@@ -82,6 +82,36 @@ def test_headers_licence_files_and_notices_are_recognised(spark):
     assert len(found) == len(rows) and not corpus.runs_python(scanned)
 
 
+def test_full_texts_are_not_taken_for_the_licences_that_they_mention(spark):
+    assert {"GPL-3.0", "MPL-2.0"} <= FULL_TEXTS.keys()
+    owner = "Copyright (c) 2020 Some Owner. All rights reserved.\n\n"
+    gpl = FULL_TEXTS["GPL-3.0"]
+    # Made up for the test: the GPL under the Affero name, in place of the published AGPL.
+    affero = re.sub(r"(?i)GNU\s+General", "GNU Affero General", gpl).replace(
+        "13. Use with", license_templates._NETWORK_CLAUSE
+    )
+    texts = [*FULL_TEXTS.items(), ("AGPL-3.0", affero), ("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + gpl)]
+    for name, bundled in [("BSD-3-Clause", gpl), ("MIT", FULL_TEXTS["Apache-2.0"])]:
+        texts.append((name, f"{WORDINGS[name]}\n\nBundled code:\n\n{bundled}"))
+    texts += [(name, owner + text) for name, text in texts]
+    rows = []
+    for repo, (name, text) in enumerate(texts):
+        rows += [(str(repo), "COPYING", text, name), (str(repo), "src/a.c", "int x;", name)]
+    found = scan(spark, rows).collect()
+    assert [(row.expected, row.license) for row in found if row.license != row.expected] == []
+    assert len(found) == len(rows)
+
+
+def test_a_title_outranks_a_mention_but_a_copyright_line_is_no_title(spark):
+    filler = corpus.prose(1, 3_000)
+    mention = "Other parts are licensed under the GNU Affero General Public License, version 3."
+    rows = [
+        ("a", "LICENSE", f"The ISC License\n\n{filler}\n{mention}", "ISC"),
+        ("b", "LICENSE", f"All rights reserved.\n\n{filler}\n{mention}", "AGPL-3.0"),
+    ]
+    assert sorted(scan(spark, rows)["repo", "license"].collect()) == [row[::3] for row in rows]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_files_inherit_from_the_nearest_licensed_directory(spark):
     rows = [
