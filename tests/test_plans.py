@@ -126,3 +126,8 @@ def test_peak_loads_shuffle_the_trips_once_and_spread_a_busy_day(spark, plans_of
     tasks = activity.slot_peaks(busy_day).groupBy(F.spark_partition_id()).sum("trips").collect()
     assert max(trips for _, trips in tasks) < 2_800 / 4
     assert rows(activity.vendor_peak_load(busy_day)) == [(1, 2_800, 80, at(39.5))]
+
+
+def test_pairs_of_works_are_never_gathered_as_rows(plans_of):
+    plan = "".join(plans_of(words.similar_works))
+    assert not re.search(r"(Aggregate\(keys=|Exchange |Join ).*similar_work_id", plan)

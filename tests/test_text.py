@@ -141,6 +141,18 @@ def test_similar_works_are_exactly_the_closest(spark, lemmatizer, request, size,
     assert all(cosine == pytest.approx(expected[*pair, rank]) for *pair, cosine, rank in found)
 
 
+@pytest.mark.parametrize("block_works", [3, 25])
+def test_similar_works_are_exact_across_blocks(spark, lemmatizer, monkeypatch, block_works):
+    monkeypatch.setattr(likeness, "BLOCK_WORKS", block_works)
+    # Made up for the test: random works, a dozen copies that tie, and a lonely pair.
+    drawn = np.random.default_rng(1).zipf(1.3, (70, 30))
+    texts = [" ".join(f"w{n}" for n in numbers) for numbers in drawn]
+    lines = text_lines(spark, *([text] for text in texts + [texts[0]] * 12 + ["zork quux", "zork"]))
+    found = likeness.similar_works(lines, lemmatizer, champions=2, shortlist=2).collect()
+    expected = closest_by_brute_force(lines, lemmatizer, 5)
+    assert {(*pair, rank): cosine for *pair, cosine, rank in found} == pytest.approx(expected)
+
+
 def test_only_tokens_of_the_text_connect_families(spark, lemmatizer):
     def family_names(line):
         return set(rows(families.word_families(text_lines(spark, [line]), lemmatizer), "family"))
