@@ -1,22 +1,23 @@
 """The topics of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-The corpus is a table of ``(work, word, weight)``, and the model two more tables: the topic weights
-of each work and of each word. Every work and every word takes part in every step, and neither
-table has to fit on one machine.
+The corpus is a sparse matrix of works and words, and the model a table with the topic weights of
+each work and of each word. Every work and every word takes part in every step, and neither the
+matrix nor the model has to fit on one machine.
 """
 
 import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
 from farelex.operators.factorization import unit_vectors
-from farelex.operators.lookup import JoinSide, Lookup, fits_broadcast
+from farelex.operators.matrices import BlockMatrix, Step, is_item
 from farelex.operators.ranking import top_per_group
 from farelex.text.lexicon import Lemmatizer
-from farelex.text.works import with_work_frequency, work_word_counts
+from farelex.text.works import work_word_counts
 
 # Dimensions beyond one per topic in the rough map of the works from which the topics start.
 SPARE_DIMENSIONS = 4
@@ -24,6 +25,9 @@ SPARE_DIMENSIONS = 4
 # How strongly a work starts out in the topics whose anchors are closest to it.
 START_CONTRAST = 8
 
+# Added to every topic weight, so that no topic is ruled out.
+TRACE = 1e-9
+
 
 def work_topics(
     lines: DataFrame,
@@ -55,70 +59,79 @@ def fit_topics(
     """
     if topics < 1:
         raise ValueError(f"topics must be at least 1, got {topics}")
-    cells = checkpoint_as_table(_weighted_cells(lines, lemmatizer))
-    in_work, in_word = ([f"{side}_{topic}" for topic in range(topics)] for side in ("work", "word"))
-
-    works = checkpoint(_starting_mixes(cells, in_work, seed))
-    by_work = JoinSide(cells, ["work_id"], broadcast=fits_broadcast(works))
-    words = _shared_out(by_work.join(works), in_work, "word", in_word)
-    by_word = JoinSide(cells, ["word"], broadcast=fits_broadcast(words))
-
-    def refit(key: str, names: Sequence[str]) -> DataFrame:
-        totals = words.selectExpr(f"array({', '.join(f'sum({name})' for name in in_word)})")
-        rated = by_word.on(by_work.join(works)).join(words).withColumn("totals", totals.scalar())
-        affinities = [f"work_{topic} * word_{topic} / totals[{topic}]" for topic in range(topics)]
-        return _shared_out(rated, affinities, key, names)
-
+    # Repeats within a work and words that most works have count for less, but never nothing.
+    counts = checkpoint_as_table(work_word_counts(lines, lemmatizer))
+    cells = counts.select("work_id", "word", F.log1p("count")).toDF("item", "context", "weight")
+    matrix = BlockMatrix(cells)
+    all_works, all_words = matrix.margins.agg(F.count("item"), F.count_distinct("context")).first()
+    rarity = F.when(is_item(), 1.0).otherwise(F.log((all_works + 1) / F.col("cells")))
+
+    works = matrix.margins.where(is_item()).join(_starting_mixes(matrix, topics, seed), "item")
+    words = matrix.margins.where(~is_item()).withColumn("vector", F.lit([0.0] * topics))
+    model = matrix.sweep(words.unionByName(works).withColumn("scale", rarity), _refit(None))
     for _ in range(iterations):
-        works = refit("work_id", in_work)
-        words = refit("word", in_word)
-
-    shares = (F.expr(f"{name} / ({' + '.join(in_work)})") for name in in_work)
+        sums = (F.expr(f"nvl(sum(vector[{topic}]), 0)") for topic in range(topics))
+        totals = np.array(model.where(~is_item()).agg(*sums).first()) + TRACE * all_words
+        model = matrix.sweep(matrix.pooled(model, topics), _refit(totals))
+
+    total = F.aggregate("vector", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    works = model.where(is_item()).withColumns({"work_id": F.col("item"), "total": total})
+    shares = F.transform("vector", lambda weight: weight / F.col("total"))
+    weights = F.array(*(F.sum(F.col("vector")[topic]) + TRACE for topic in range(topics)))
+    by_word = model.where(~is_item()).groupBy(F.col("context").alias("word"))
+    words = by_word.agg(weights.alias("weights"))
     return (
-        works.select("work_id", F.posexplode(F.array(*shares)).alias("topic", "share")),
-        words.select("word", F.posexplode(F.array(*in_word)).alias("topic", "weight")),
+        works.select("work_id", F.posexplode(shares).alias("topic", "share")),
+        words.select("word", F.posexplode("weights").alias("topic", "weight")),
     )
 
 
-def _weighted_cells(lines: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
-    """Repeats within a work and words that most works have count for less, but never nothing."""
-    counts = with_work_frequency(work_word_counts(lines, lemmatizer))
-    weight = F.log1p("count") * F.log((F.col("all_works") + 1) / F.col("works"))
-    return counts.select("work_id", "word", "works", weight.alias("weight"))
+def _refit(totals: np.ndarray | None) -> Step:
+    """The step that refits works and then words, given each topic's total over all words.
 
+    At the start there are no totals, and the words just take after their works.
+    """
 
-def _shared_out(
-    cells: DataFrame, affinities: Sequence[str], key: str, names: Sequence[str]
-) -> DataFrame:
-    """Per ``key`` and topic, the cells' weight. A trace is added, so that no topic is ruled out."""
-    parts = [f"part_{name}" for name in names]
-    rated = cells.selectExpr(key, "weight", *map(" AS ".join, zip(affinities, parts)))
-    scaled = rated.withColumn("scale", F.expr(f"weight / ({' + '.join(parts)})"))
-    sums = (F.expr(f"sum(scale * {part}) + 1e-9 AS {name}") for part, name in zip(parts, names))
-    return checkpoint(scaled.groupBy(key).agg(*sums))
+    def step(
+        vectors: np.ndarray, works: np.ndarray, words: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        size = vectors.shape[1]
+        in_words = np.ones_like(vectors) if totals is None else (vectors + TRACE) / totals[:, None]
+
+        def shared_out(
+            ours: np.ndarray, to: np.ndarray, theirs: np.ndarray, across: np.ndarray
+        ) -> np.ndarray:
+            scale = weights / sum(own[to] * other[across] for own, other in zip(ours, theirs))
+            return ours * [np.bincount(to, scale * other[across], size) for other in theirs]
+
+        if totals is not None:
+            is_work = np.bincount(works, minlength=size) > 0
+            vectors = shared_out(vectors, works, in_words, words) + TRACE * is_work
+        return vectors + shared_out(in_words, words, vectors, works)
+
+    return step
 
 
-def _starting_mixes(cells: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+def _starting_mixes(matrix: BlockMatrix, topics: int, seed: int) -> DataFrame:
     """Map the works, and anchor each topic at the work that is least like the anchors before it.
 
     From a random start the steps would take many times as long, and often merge two subjects.
     """
-    sizes = Lookup(cells.groupBy("work_id").agg(F.count("*").alias("words")), ["work_id"])
-    usual = sizes.table.agg(F.avg("words")).scalar()
-    weight = 1 / F.sqrt((F.col("words") + usual) * (F.col("works") + len(names)))
-    matrix = sizes.attach(cells).select("work_id", "word", weight).toDF("item", "context", "weight")
-    vectors = unit_vectors(checkpoint_as_table(matrix), len(names) + SPARE_DIMENSIONS, seed)
-    works = checkpoint(vectors.withColumnRenamed("item", "work_id").join(sizes.table, "work_id"))
+    sizes = matrix.margins.where(is_item()).select("item", F.col("cells").alias("words"))
+    usual = sizes.agg(F.avg("words")).first()[0] or 0.0
+    damping = 1 / F.sqrt(F.col("cells") + F.when(is_item(), usual).otherwise(topics))
+    vectors = unit_vectors(matrix.pattern(), damping, topics + SPARE_DIMENSIONS, seed)
+    works = checkpoint(vectors.join(sizes, "item"))
 
     anchors = []
-    for _ in names:
+    for _ in range(topics):
         distance = 1 - F.coalesce(F.array_max(_cosines(anchors)), F.lit(0.0))
         # The place of a work with few words is mostly noise.
         novelty = distance * F.col("words") / (F.col("words") + usual)
-        anchors += [row["vector"] for row in works.orderBy(novelty.desc(), "work_id").head(1)]
+        anchors += [row["vector"] for row in works.orderBy(novelty.desc(), "item").head(1)]
     near = works.withColumn("cosines", _cosines(anchors))
-    starts = (F.exp(START_CONTRAST * F.get("cosines", topic)) for topic in range(len(names)))
-    return near.select("work_id", *starts).toDF("work_id", *names)
+    starts = (F.exp(START_CONTRAST * F.get("cosines", topic)) for topic in range(topics))
+    return near.select("item", F.array(*starts).alias("vector"))
 
 
 def _cosines(anchors: Sequence[Sequence[float]]) -> Column:

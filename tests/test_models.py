@@ -12,6 +12,7 @@ from farelex.functions.trips import has_plausible_amount, has_plausible_distance
 from farelex.models import cancellations, fares, payments, segments, semantics, spelling, topics
 from farelex.models.demand import forecast_zone_demand
 from farelex.models.fitting import in_training_months
+from farelex.operators import matrices
 from farelex.plans import inputs, learning, words
 from farelex.text.frequency import tagged_tokens
 from farelex.text.lexicon import Lemmatizer
@@ -187,6 +188,18 @@ def test_two_subjects_of_ten_works_each_are_told_apart_and_no_word_is_dropped(sp
     assert weights.where("weight > 0.01").select("word").distinct().count() == 8 + 1 + 20 + 1
 
 
+def test_topics_do_not_depend_on_the_number_of_blocks(three_subjects, monkeypatch):
+    def shares():
+        mixes, _ = topics.fit_topics(*three_subjects, 3, iterations=1)
+        return {(work, topic): share for work, topic, share in mixes.collect()}
+
+    monkeypatch.setattr(matrices, "LEAST_BLOCKS", 1)
+    in_one_block = shares()
+    monkeypatch.setattr(matrices, "LEAST_BLOCKS", 7)
+    monkeypatch.setattr(matrices, "CHUNK_CELLS", 100)
+    assert shares() == pytest.approx(in_one_block, abs=1e-6)
+
+
 def test_every_word_with_a_context_has_related_words(spark, small_dir):
     tokens = tagged_tokens(*inputs.corpus(spark, small_dir)).toPandas()
     in_company = tokens[tokens.duplicated(["work_id", "line_no"], keep=False)]

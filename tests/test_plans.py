@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelex.plans import (
+    learning,
     pricing,
     text_steps,
     trip_patterns,
@@ -131,3 +132,8 @@ def test_peak_loads_shuffle_the_trips_once_and_spread_a_busy_day(spark, plans_of
 def test_pairs_of_works_are_never_gathered_as_rows(plans_of):
     plan = "".join(plans_of(words.similar_works))
     assert not re.search(r"(Aggregate\(keys=|Exchange |Join ).*similar_work_id", plan)
+
+
+def test_topic_weights_are_never_joined_to_single_cells(plans_of, as_if_large):
+    plan = "".join(plans_of(learning.work_topics))
+    assert not re.search(r"Join \[(context|word|work_id)#", plan)
