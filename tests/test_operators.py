@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelex.operators import checkpoints, graphs, ranking, similarity
+from farelex.operators.factorization import unit_vectors
 from farelex.operators.lookup import Lookup, might_match
+from farelex.operators.matrices import BlockMatrix
 from tests.builders import bag, frame, rows
 
 
@@ -109,6 +111,19 @@ def test_a_bloom_filter_keeps_every_match_and_little_else(spark):
     assert kept.count() < 1_010
 
 
+def test_half_of_a_symmetric_matrix_gives_the_vectors_of_the_whole(spark):
+    def cosines(cells, symmetric):
+        matrix = BlockMatrix(frame(spark, "item int, context int, weight double", cells), symmetric)
+        found = sorted(unit_vectors(matrix, 1 / F.sqrt("total"), 3).collect())
+        vectors = np.array([vector for _, vector in found])
+        return vectors @ vectors.T
+
+    rng = random.Random(4)
+    half = [(i, j, rng.random()) for i in range(40) for j in range(i, 40) if rng.random() < 0.2]
+    whole = half + [(j, i, weight) for i, j, weight in half if i != j]
+    np.testing.assert_allclose(cosines(half, True), cosines(whole, False), atol=1e-8)
+
+
 def unit_points(spark, count):
     """Clusters, a third of all points in one place, and an outlier."""
     rng = np.random.default_rng(3)
@@ -132,6 +147,13 @@ def test_nearly_all_nearest_neighbours_are_found_among_clusters_and_copies(spark
     assert np.mean([row.similarity > fourth_best[int(row.item)] - 1e-9 for row in scattered]) > 0.95
 
 
+def test_neighbours_that_differ_only_by_rounding_rank_by_name(spark):
+    places = [("a", [1.0, 0.0]), ("b", [0.6, 0.8]), ("c", [0.6 + 1e-13, 0.8])]
+    points = frame(spark, "item string, vector array<double>", places)
+    found = similarity.nearest_neighbours(points, 2)
+    assert sorted(rows(found.where("item = 'a'"), "rank", "neighbour")) == [(1, "b"), (2, "c")]
+
+
 @pytest.mark.parametrize("count", [700, 7_000])
 def test_the_pairs_compared_grow_in_step_with_the_points(spark, count):
     blocks = similarity.hashed_blocks(unit_points(spark, count)[1], tables=3, block_points=64)

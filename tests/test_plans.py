@@ -137,3 +137,8 @@ def test_pairs_of_works_are_never_gathered_as_rows(plans_of):
 def test_topic_weights_are_never_joined_to_single_cells(plans_of, as_if_large):
     plan = "".join(plans_of(learning.work_topics))
     assert not re.search(r"Join \[(context|word|work_id)#", plan)
+
+
+def test_word_vectors_are_never_joined_to_single_pairs(plans_of, as_if_large):
+    plan = "".join(plans_of(learning.related_words))
+    assert not re.search(r"Join \[(context|word)#", plan)
