@@ -4,28 +4,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelex.functions.trips import centimiles, cents, is_moving
+from farelex.operators.checkpoints import checkpoint
 from farelex.operators.draws import poisson_count, row_position, uniform
+from farelex.operators.lookup import Lookup
+from farelex.operators.partitions import partitions_for
 from farelex.trips.cohort import vendor_averages
 from farelex.trips.totals import VENDOR_MONTH, sums, trip_totals
 
 # The standard error of a chance is at most 0.5 / sqrt(RESAMPLES).
 RESAMPLES = 200
 
+# A vendor's month with more trips than this is not gathered in one task.
+BUSY_MONTH_TRIPS = 5_000
+
 
 def cohort_confidence(trips: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
     """Per vendor with a ratio: the ``chance`` that it is above average among resampled trips.
 
-    A resample holds each trip a random number of times, one on average. All resamples are drawn
-    and summed in one scan, so only their vendor-month totals are shuffled.
+    A resample holds each trip a random number of times, one on average. A small month has fewer
+    trips than resampled totals, so its trips are brought together by vendor before they are drawn,
+    and its totals are never shuffled. The few busy months are drawn and summed where they are read.
     """
     if resamples < 1:
         raise ValueError(f"resamples must be at least 1, got {resamples}")
     identity = F.xxhash64(F.lit(seed), row_position(trips), *VENDOR_MONTH, cents(), centimiles())
-    moves = trips.where(is_moving()).withColumns(
-        {"cents": cents(), "centimiles": centimiles(), "identity": identity}
+    moves = trips.where(is_moving()).select(*VENDOR_MONTH, cents(), centimiles(), identity)
+    moves = moves.toDF(*VENDOR_MONTH, "cents", "centimiles", "identity")
+    totals = checkpoint(trip_totals(trips))
+    busy_months = totals.where(F.col("trips") > BUSY_MONTH_TRIPS).select(*VENDOR_MONTH)
+    busy = Lookup(busy_months, VENDOR_MONTH, match_nulls=True)
+    tasks = partitions_for(trips.sparkSession, totals.count() * resamples)
+    gathered = busy.attach(moves, "left_anti").repartition(tasks, "vendor_id")
+    resampled = _resampled_totals(gathered.sortWithinPartitions(*VENDOR_MONTH), resamples).union(
+        _resampled_totals(busy.attach(moves, "left_semi"), resamples)
+    )
+    chances = (
+        vendor_averages(resampled, by=["resample"])
+        .groupBy(F.col("vendor_id").alias("drawn_vendor"))
+        .agg((F.count_if("above") / resamples).alias("chance"))
     )
+    vendors = vendor_averages(totals, *sums("trips")).dropna(subset="vendor_avg")
+    rated = vendors.join(chances, F.equal_null("vendor_id", "drawn_vendor"), "left")
+    return rated.fillna({"chance": 0.0}).select(
+        "vendor_id", "trips", F.col("above").alias("above_average"), "chance"
+    )
+
+
+def _resampled_totals(moves: DataFrame, resamples: int) -> DataFrame:
+    """The vendor-month totals of each ``resample``. A trip's ``identity`` decides its draws."""
     times = F.col("times")
-    resampled = (
+    return (
         moves.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("ticket", uniform("identity", "resample"))
         .withColumn("times", poisson_count("ticket"))
@@ -36,13 +64,3 @@ def cohort_confidence(trips: DataFrame, resamples: int = RESAMPLES, seed: int =
             F.sum(times * F.col("centimiles")).alias("moving_centimiles"),
         )
     )
-    chances = (
-        vendor_averages(resampled, by=["resample"])
-        .groupBy(F.col("vendor_id").alias("drawn_vendor"))
-        .agg((F.count_if("above") / resamples).alias("chance"))
-    )
-    vendors = vendor_averages(trip_totals(trips), *sums("trips")).dropna(subset="vendor_avg")
-    rated = vendors.join(chances, F.equal_null("vendor_id", "drawn_vendor"), "left")
-    return rated.fillna({"chance": 0.0}).select(
-        "vendor_id", "trips", F.col("above").alias("above_average"), "chance"
-    )

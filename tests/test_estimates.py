@@ -134,6 +134,16 @@ def test_chances_are_close_to_those_of_a_far_larger_bootstrap(spark, data_dir):
     assert {row.vendor_id for row in found if row.above_average} == {row[0] for row in above}
 
 
+def test_chances_do_not_depend_on_which_months_are_busy(spark, monkeypatch):
+    sizes = {None: 30, 1: 60, 2: 7, 3: 1}
+    data = [trip(v, 1 + n // 25, amount=5.0 + n % 7) for v in sizes for n in range(sizes[v])]
+    trips = frame(spark, "taxi_trips", data)
+    none_busy = bag(cohort_confidence(trips))
+    for most_trips in (0, 20):
+        monkeypatch.setattr("farelex.trips.confidence.BUSY_MONTH_TRIPS", most_trips)
+        assert bag(cohort_confidence(trips)) == none_busy
+
+
 def test_a_lone_vendor_is_never_above_average(spark):
     trips = frame(spark, "taxi_trips", [trip(None, month, amount=month) for month in (1, 2, 3)])
     assert cohort_confidence(trips).collect() == [(None, 3, False, 0.0)]

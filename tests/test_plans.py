@@ -142,3 +142,9 @@ def test_topic_weights_are_never_joined_to_single_cells(plans_of, as_if_large):
 def test_word_vectors_are_never_joined_to_single_pairs(plans_of, as_if_large):
     plan = "".join(plans_of(learning.related_words))
     assert not re.search(r"Join \[(context|word)#", plan)
+
+
+def test_small_months_are_gathered_before_their_trips_are_multiplied(plans_of):
+    (plan,) = (plan for plan in plans_of(vendor_reports.cohort_confidence) if "explode" in plan)
+    gathering = re.search(r"(?s)Union(.*?)Exchange hashpartitioning\(vendor_id#\d+L, \d", plan)
+    assert gathering and "explode" in gathering[1] and "Exchange" not in gathering[1]
