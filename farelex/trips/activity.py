@@ -16,6 +16,7 @@ from farelex.functions.trips import (
     is_priced_move,
     metered_seconds,
 )
+from farelex.operators.partitions import partitions_for
 from farelex.trips.totals import sums
 
 SHIFT_GAP_MINUTES = 60
@@ -65,17 +66,20 @@ def vendor_peak_load(trips: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("vendor_id").orderBy("day", "slot")
     carried = F.sum("change").over(in_order) - F.col("change")
-    lifted = slot_peaks(trips).withColumn("load", F.col("load") + carried)
+    tasks = _load_tasks(trips)
+    slots = slot_peaks(trips, tasks).repartition(tasks, "vendor_id")
+    lifted = slots.withColumn("load", F.col("load") + carried)
     return _earliest_peak(lifted, "vendor_id").select(
         "vendor_id", "trips", F.col("load").alias("peak_trips"), F.col("ts").alias("peak_ts")
     )
 
 
-def slot_peaks(trips: DataFrame) -> DataFrame:
+def slot_peaks(trips: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per vendor and quarter hour: the trips begun, the net change of load, and its highest rise.
 
     One shuffle serves to drop repeats, to net starts and ends and to keep the running count, and
-    it spreads even a single day of one fleet over 96 groups.
+    it spreads even a single day of one fleet over 96 groups. Unless it is given, the number of
+    ``tasks`` grows with the trips, so that the memory of each does not.
     """
     slot = ["vendor_id", "day", "slot"]
     both_ends = "stack(2, pickup_ts, dropoff_ts, 1, dropoff_ts, pickup_ts, -1)"
@@ -83,7 +87,7 @@ def slot_peaks(trips: DataFrame) -> DataFrame:
         trips.where(F.isnotnull("vendor_id") & (F.col("pickup_ts") < F.col("dropoff_ts")))
         .selectExpr("vendor_id", f"{both_ends} AS (ts, other_end, change)")
         .select("*", *_clock_slot("ts", LOAD_SLOT_MINUTES))
-        .repartition(*slot)
+        .repartition(tasks or _load_tasks(trips), *slot)
         .distinct()
         .groupBy(*slot, "ts")
         .agg(F.count_if(F.col("change") > 0).alias("trips"), *sums("change"))
@@ -92,6 +96,11 @@ def slot_peaks(trips: DataFrame) -> DataFrame:
     return _earliest_peak(instants.withColumn("load", F.sum("change").over(so_far)), *slot)
 
 
+def _load_tasks(trips: DataFrame) -> int:
+    """Enough tasks for the two instants of every trip."""
+    return partitions_for(trips.sparkSession, 2 * trips.count())
+
+
 def _clock_slot(time: str, minutes: int) -> tuple[Column, Column]:
     """The ``day`` of a time, and which ``slot`` of so many minutes of that day it falls in."""
     slot = whole_quotient(F.hour(time) * 60 + F.minute(time), minutes)

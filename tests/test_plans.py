@@ -148,3 +148,15 @@ def test_small_months_are_gathered_before_their_trips_are_multiplied(plans_of):
     (plan,) = (plan for plan in plans_of(vendor_reports.cohort_confidence) if "explode" in plan)
     gathering = re.search(r"(?s)Union(.*?)Exchange hashpartitioning\(vendor_id#\d+L, \d", plan)
     assert gathering and "explode" in gathering[1] and "Exchange" not in gathering[1]
+
+
+def test_peak_loads_take_more_tasks_for_more_trips(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1")
+    trips = spark.range(600_000).selectExpr(
+        "id % 100 AS vendor_id",
+        "timestamp_seconds(id) AS pickup_ts",
+        "timestamp_seconds(id + 250) AS dropoff_ts",
+    )
+    tasks = activity.vendor_peak_load(trips).groupBy(F.spark_partition_id()).sum("trips").collect()
+    loads = [load for _, load in tasks]
+    assert sum(loads) == 600_000 and max(loads) <= 300_000
