@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelex.operators.checkpoints import checkpoint, checkpoint_as_table
-from farelex.operators.lookup import JoinSide, fits_broadcast
+from farelex.operators.lookup import JoinSide
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -20,13 +20,13 @@ def propagate(
     and the starting values. Each aggregate in ``update`` runs over a node's links, on which the
     neighbour's previous values appear, null if it has none.
 
-    The links are never reshuffled while the state is small enough to broadcast. Beyond that they
-    are shuffled once between checkpoints, with the best connected nodes salted.
+    The links are shuffled once between checkpoints, with the best connected nodes salted. The
+    state is never broadcast, which would take all of it through the driver at every step.
     """
-    side = JoinSide(links, ["neighbour"], broadcast=fits_broadcast(state))
+    side = JoinSide(links, ["neighbour"], broadcast=False)
     aggregates = [aggregate.alias(name) for name, aggregate in update.items()]
     for step in range(1, steps + 1):
-        heard = side.join(state.withColumnRenamed("node", "neighbour"), "left")
+        heard = side.join(state.withColumnRenamed("node", "neighbour"), "left", hashed=True)
         state = heard.groupBy("node").agg(*aggregates)
         if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
             state = checkpoint(state)

@@ -160,3 +160,8 @@ def test_peak_loads_take_more_tasks_for_more_trips(spark, setting):
     tasks = activity.vendor_peak_load(trips).groupBy(F.spark_partition_id()).sum("trips").collect()
     loads = [load for _, load in tasks]
     assert sum(loads) == 600_000 and max(loads) <= 300_000
+
+
+def test_scores_do_not_pass_through_the_driver_between_steps(plans_of):
+    joins = re.findall(r"(\w+Join) \[neighbour#", "".join(plans_of(words.keyword_rank)))
+    assert joins == ["ShuffledHashJoin"] * 20
