@@ -54,6 +54,22 @@ def rows_scanned(result: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a query, and count the rows that it shuffles after its last checkpoint."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def at(minute: float | None, month: int = 1) -> datetime | None:
     """A time, in minutes from the start of a month of 2022."""
     return None if minute is None else datetime(2022, month, 1) + timedelta(minutes=minute)
