vendor_peak_load: cut only large fleets into slots and shuffle a trip once

Symptom: Finding the peak loads in 53 MB of trips wrote and read 147 MB of shuffle.
Evidence: Every vendor was cut into quarter hours. Each trip was shuffled as two rows of six columns (98 MB), and the slots held so few trips that their summaries were another 2.2 million rows (48 MB).
Fix: Use the first pass to size the slots: small vendors stay whole, and fleets get the widest slot that crowds no task, down to a quarter hour. A trip is one row of three columns, or two if it ends in another slot.
Effect: at 1 GB of input CPU 572 -> 343 s, shuffle 1.48 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.71 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 117 MB; at 6 GB of input CPU 1781 -> 1069 s, shuffle 9.10 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 4.24 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 513 -> 374 s, shuffle 1.39 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.70 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 210 -> 117 MB.

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelex.functions.amounts import from_hundredths, per_mile, whole_quotient
+from farelex.functions.amounts import from_hundredths, per_mile, sum_or_zero, whole_quotient
 from farelex.functions.trips import (
     PLAUSIBLE_MILES,
     PLAUSIBLE_MINUTES,
@@ -16,12 +16,19 @@ from farelex.functions.trips import (
     is_priced_move,
     metered_seconds,
 )
+from farelex.operators.checkpoints import checkpoint
 from farelex.operators.partitions import partitions_for
 from farelex.trips.totals import sums
 
 SHIFT_GAP_MINUTES = 60
 LOAD_SLOT_MINUTES = 15
 
+# Trips are grouped so that a task gets at least this many groups, which evens out the tasks.
+TASK_GROUPS = 8
+
+# Up to this many fleets are told from the other vendors. Beyond that, all count as fleets.
+MOST_FLEETS = 2_000
+
 
 def earnings_per_hour(
     trips: DataFrame, most_miles: float = PLAUSIBLE_MILES, most_minutes: float = PLAUSIBLE_MINUTES
@@ -66,39 +73,86 @@ def vendor_peak_load(trips: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("vendor_id").orderBy("day", "slot")
     carried = F.sum("change").over(in_order) - F.col("change")
-    tasks = _load_tasks(trips)
-    slots = slot_peaks(trips, tasks).repartition(tasks, "vendor_id")
+    counts = checkpoint(_ride_counts(trips))
+    tasks = _load_tasks(counts)
+    minutes, fleets = _widest_slots(counts, tasks)
+    slots = slot_peaks(trips, tasks, minutes, fleets).repartition(tasks, "vendor_id")
     lifted = slots.withColumn("load", F.col("load") + carried)
     return _earliest_peak(lifted, "vendor_id").select(
         "vendor_id", "trips", F.col("load").alias("peak_trips"), F.col("ts").alias("peak_ts")
     )
 
 
-def slot_peaks(trips: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Per vendor and quarter hour: the trips begun, the net change of load, and its highest rise.
+def slot_peaks(
+    trips: DataFrame,
+    tasks: int | None = None,
+    minutes: int = LOAD_SLOT_MINUTES,
+    fleets: list[int] | None = None,
+) -> DataFrame:
+    """Per vendor and slot of the clock: trips begun, the net change of load, and its highest rise.
 
-    One shuffle serves to drop repeats, to net starts and ends and to keep the running count, and
-    it spreads even a single day of one fleet over 96 groups. Unless it is given, the number of
-    ``tasks`` grows with the trips, so that the memory of each does not.
+    One shuffle serves to drop repeats and to keep the running count. A trip is one row in it, or
+    two if it ends in another slot. Slots of 15 ``minutes`` spread even a single day of one fleet
+    over 96 groups. If ``fleets`` are named, any other vendor has one slot, without a day. Unless it
+    is given, the number of ``tasks`` grows with the trips, so that the memory of each does not.
     """
-    slot = ["vendor_id", "day", "slot"]
-    both_ends = "stack(2, pickup_ts, dropoff_ts, 1, dropoff_ts, pickup_ts, -1)"
-    instants = (
-        trips.where(F.isnotnull("vendor_id") & (F.col("pickup_ts") < F.col("dropoff_ts")))
-        .selectExpr("vendor_id", f"{both_ends} AS (ts, other_end, change)")
-        .select("*", *_clock_slot("ts", LOAD_SLOT_MINUTES))
-        .repartition(tasks or _load_tasks(trips), *slot)
+    keys = ["vendor_id", "day", "slot"]
+    is_fleet = F.lit(True) if fleets is None else F.col("vendor_id").isin(fleets)
+    here, there = _clock_slot("ts", minutes), _clock_slot("other_end", minutes)
+    day, slot = (F.when(is_fleet, part) for part in here)
+    spans_slots = is_fleet & (F.struct(*here) != F.struct(*there))
+    is_pickup = F.col("ts") < F.col("other_end")
+    # Without fleets the slot is a constant, and Spark cannot reuse a shuffle by a constant.
+    groups = ["vendor_id"] if fleets == [] else ["vendor_id", day, slot]
+    both_ends = "stack(2, pickup_ts, dropoff_ts, dropoff_ts, pickup_ts)"
+    ends = (
+        _rides(trips)
+        .selectExpr("vendor_id", f"{both_ends} AS (ts, other_end)")
+        .where(is_pickup | spans_slots)
+        .repartition(tasks or _load_tasks(_ride_counts(trips)), *groups)
+        .withColumns({"day": day, "slot": slot})
         .distinct()
-        .groupBy(*slot, "ts")
-        .agg(F.count_if(F.col("change") > 0).alias("trips"), *sums("change"))
     )
-    so_far = Window.partitionBy(*slot).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    return _earliest_peak(instants.withColumn("load", F.sum("change").over(so_far)), *slot)
+    this_end = F.col("ts"), F.when(is_pickup, 1).otherwise(-1)
+    dropoff_in_slot = F.when(~spans_slots, F.col("other_end")), F.lit(-1)
+    instants = (
+        ends.select(*keys, F.stack(F.lit(2), *this_end, *dropoff_in_slot).alias("ts", "change"))
+        .where(F.isnotnull("ts"))
+        .withColumn("trips", (F.col("change") > 0).cast("long"))
+    )
+    # A range takes in all starts and ends of an instant at once.
+    so_far = Window.partitionBy(*keys).orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
+    return _earliest_peak(instants.withColumn("load", F.sum("change").over(so_far)), *keys)
+
+
+def _rides(trips: DataFrame) -> DataFrame:
+    """The trips that have a vendor and were under way for some time."""
+    return trips.where(F.isnotnull("vendor_id") & (F.col("pickup_ts") < F.col("dropoff_ts")))
+
+
+def _ride_counts(trips: DataFrame) -> DataFrame:
+    """The ``count`` of rides of each vendor and, in rows without a vendor, of each quarter hour."""
+    starts = _rides(trips).select("vendor_id", *_clock_slot("pickup_ts", LOAD_SLOT_MINUTES))
+    return starts.groupingSets([["vendor_id"], ["day", "slot"]], *starts.columns).count()
+
+
+def _load_tasks(counts: DataFrame) -> int:
+    """Enough tasks for the two instants of every ride in ``_ride_counts``."""
+    (rides,) = counts.where(F.isnull("vendor_id")).agg(sum_or_zero("count")).first()
+    return partitions_for(counts.sparkSession, 2 * rides)
 
 
-def _load_tasks(trips: DataFrame) -> int:
-    """Enough tasks for the two instants of every trip."""
-    return partitions_for(trips.sparkSession, 2 * trips.count())
+def _widest_slots(counts: DataFrame, tasks: int) -> tuple[int, list[int] | None]:
+    """The minutes of the widest slot that crowds no task, and the vendors that need slots."""
+    quarters = counts.where(F.isnull("vendor_id"))
+    rides, busiest = quarters.agg(F.sum("count"), F.max("count")).first()
+    if not rides:
+        return LOAD_SLOT_MINUTES, None
+    group_rides = rides // (tasks * TASK_GROUPS)
+    large = counts.where(F.isnotnull("vendor_id") & (F.col("count") > group_rides))
+    fleets = [row.vendor_id for row in large.head(MOST_FLEETS + 1)]
+    minutes = LOAD_SLOT_MINUTES * max(1, group_rides // busiest)
+    return minutes, fleets if len(fleets) <= MOST_FLEETS else None
 
 
 def _clock_slot(time: str, minutes: int) -> tuple[Column, Column]:
